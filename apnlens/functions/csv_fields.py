@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from apnlens.functions.feed_schema import BOM, NULL_TOKENS
 
-# One field: a quoted run (doubled quotes allowed inside) or any run of non-commas,
-# introduced by the start of the record or by a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its separating comma: a quoted run (doubled quotes allowed inside) or any run
+# of non-commas. Records are matched with a comma put in front, so every match consumes at least
+# its separator and no field is ever an empty match (which the regex engine would step over).
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def quote_count(line: Column) -> Column:
@@ -23,7 +24,7 @@ def quote_count(line: Column) -> Column:
 
 def raw_fields(record: Column) -> Column:
     """The record split into fields, still quoted as in the file."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
