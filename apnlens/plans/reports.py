@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apnlens.functions.criteria import with_request_criteria
 from apnlens.operators import access, report_quality
-from apnlens.operators.request_matching import match_counts, request_outcomes
+from apnlens.operators.request_matching import key_counts, match_counts, request_outcomes
 from apnlens.session import run_dir
 from apnlens.sinks.csv_export import write_bom_csv
 from apnlens.sources.tables import read_table
@@ -158,7 +158,7 @@ def approx_request_match_counts_job(spark: SparkSession, tables_dir: str) -> Dat
     requests, reports = _tables(spark, tables_dir, "report_requests", "apn_reports")
     typed = with_request_criteria(requests)
     no_grants = spark.createDataFrame([], "user_name string, economic_code_n bigint")
-    counts = match_counts(typed, reports, no_grants)
+    counts = match_counts(typed, key_counts(reports), no_grants)
     return (typed.where("valid").select("request_id")
             .join(counts, "request_id", "left")
             .select("request_id",

@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution (runtime broadcast
-# conversion behind a size check, partition coalescing and skew-join splitting).
+# conversion behind a size check, partition coalescing and skew-join splitting), and streaming
+# state kept in RocksDB so it can outgrow executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
