@@ -6,8 +6,8 @@ Two access rules exist:
 * ``entitled_rows`` - the row filter: only report rows whose code the user holds.
 * ``gated_rows``    - the gate: *every* row matching the criteria, released as soon as one
   matching row of the gate table carries a code the user holds. One entitled match therefore
-  exposes rows of other companies too. This reproduces the original web report on purpose;
-  ``entitled_rows`` is the safe default for exports.
+  exposes rows of other companies too. This is how the web report's permission check has always
+  behaved, kept for its users on purpose; ``entitled_rows`` is the safe default for exports.
 """
 
 from __future__ import annotations

@@ -90,7 +90,7 @@ def gated_report_export_job(spark: SparkSession, tables_dir: str, user: str = DE
                             criteria: Mapping[str, str | None] = DEFAULT_CRITERIA,
                             dest: str | None = None) -> DataFrame:
     """Export every matching row once the gate opens for the user - including rows of codes
-    the user holds no grant for, as the original report did; returns them."""
+    the user holds no grant for, as the web report's check does; returns them."""
     reports, gate, ent = _tables(spark, tables_dir, "apn_reports", "gate_reports", "entitlements")
     rows = access.gated_rows(reports, gate, ent, user, criteria)
     write_bom_csv(rows, dest or run_dir(spark, "gated_report_export"))

@@ -8,7 +8,7 @@ import pytest
 from apnlens.functions.feed_schema import DEFAULT_LABEL, FEED_COLUMNS, STAGING_COLUMNS
 from apnlens.plans import feed
 from tests.compare import multiset
-from tests.feed_reference import history, label_of, read_files, staging_rows
+from tests.feed_brute_force import history, label_of, read_files, staging_rows
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 
