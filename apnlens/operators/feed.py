@@ -37,9 +37,19 @@ class ParsedFeed:
 
 
 def parse_feed(lines: DataFrame) -> ParsedFeed:
-    records = assemble_records(lines)
-    headers = file_headers(records)
-    return ParsedFeed(landing_files(lines), headers, parsed_records(records, headers))
+    headers = file_headers(lines)
+    return ParsedFeed(landing_files(lines), headers, parsed_records(assemble_records(lines), headers))
+
+
+def delivery_headers(lines: DataFrame) -> DataFrame:
+    """Per delivery, oldest first when sorted by (modified_second, path): path, modified_at,
+    modified_second, header, missing (feed columns absent from the header). Reads only the
+    listing columns and line 0, never parses records."""
+    headers = file_headers(lines).select("path", "header")
+    return (landing_files(lines).join(headers, "path", "left")
+            .select("path", "modified_at", "modified_second",
+                    F.coalesce("header", F.array().cast("array<string>")).alias("header"))
+            .withColumn("missing", missing_feed_columns(F.col("header"))))
 
 
 def header_report(feed: ParsedFeed) -> DataFrame:
@@ -100,7 +110,7 @@ def null_profile(feed: ParsedFeed) -> DataFrame:
                     .cast("bigint").alias("nulls")))
 
 
-def latest_per_subscriber(history: DataFrame) -> DataFrame:
+def latest_per_subscriber(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per msisdn: its record from the newest delivery holding it (modified second,
     then path), and within that delivery the record with the greatest line_no.
 
@@ -108,9 +118,10 @@ def latest_per_subscriber(history: DataFrame) -> DataFrame:
     costs one partial row per task.
     """
     order = F.struct("modified_second", "path", "line_no")
+    columns = list(keep) + list(STAGING_COLUMNS)
     return (history.groupBy("msisdn")
-            .agg(F.max_by(F.struct(*STAGING_COLUMNS), order).alias("r"))
-            .select(*[F.col("r." + c).alias(c) for c in STAGING_COLUMNS]))
+            .agg(F.max_by(F.struct(*columns), order).alias("r"))
+            .select(*[F.col("r." + c).alias(c) for c in columns]))
 
 
 def status_changes(history: DataFrame) -> DataFrame:

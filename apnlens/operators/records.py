@@ -80,14 +80,18 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     return singles.unionByName(multi)
 
 
-def file_headers(records: DataFrame) -> DataFrame:
-    """One row per file with a header record: path, header (names), header_count, has_bom."""
-    head = records.where(F.col("line_no") == 0)
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: path, header (names on line 0), header_count, has_bom.
+
+    Reads line 0 of each file only (a filter pushed into the scan), so it is cheap to compute
+    on its own, and small enough for the adaptive planner to broadcast.
+    """
+    head = lines.where(F.col("line_no") == 0)
     return head.select(
         "path",
-        header_names(F.col("record")).alias("header"),
-        F.size(header_names(F.col("record"))).alias("header_count"),
-        F.col("record").startswith(BOM).alias("has_bom"))
+        header_names(F.col("line")).alias("header"),
+        F.size(header_names(F.col("line"))).alias("header_count"),
+        F.col("line").startswith(BOM).alias("has_bom"))
 
 
 def parsed_records(records: DataFrame, headers: DataFrame) -> DataFrame:

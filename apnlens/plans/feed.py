@@ -20,8 +20,8 @@ from apnlens.operators import feed as ops
 from apnlens.operators.landing_files import delivery_order, landing_files, newest_file
 from apnlens.operators.records import dropped_records, feed_values, value_at
 from apnlens.session import run_dir
-from apnlens.sinks.committed import (current_version, logged_keys, read_log, replace_table,
-                                     write_once)
+from apnlens.sinks.committed import (current_version, partition_values, read_log,
+                                     replace_table, write_once)
 from apnlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,13 @@ def _newest_feed(lines: DataFrame) -> tuple[ops.ParsedFeed, list[str]]:
     return feed, (list(head["header"]) if head else [])
 
 
+def _delivery_list(lines: DataFrame) -> list:
+    """Metadata of every delivery, oldest first (one small row per file)."""
+    return (ops.delivery_headers(lines)
+            .orderBy("modified_second", "path")
+            .select("path", "modified_at", "header", "missing").collect())
+
+
 def snapshot_rows(lines: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
     """Cleaned rows of the newest delivery; raises ``FeedHeaderError`` if its header lacks a
     feed column (before anything is written)."""
@@ -113,46 +120,63 @@ def null_token_profile(lines: DataFrame) -> DataFrame:
     return ops.null_profile(ops.parse_feed(lines))
 
 
-def _deliveries(lines: DataFrame) -> list:
-    """Metadata of every delivery, oldest first: path, modified_at, modified_second, missing."""
-    feed = ops.parse_feed(lines)
-    report = ops.header_report(feed).select("path", "missing_columns", "column_count")
-    return (feed.files.join(report, "path", "left")
-            .orderBy(*delivery_order(feed.files))
-            .select("path", "modified_at", "modified_second", "missing_columns", "column_count")
-            .collect())
-
-
 def _delivery_key(row) -> str:
+    """Stable id of one delivery: its path and modification time."""
     return hashlib.sha1(f"{row['path']}|{row['modified_at'].isoformat()}".encode()).hexdigest()[:20]
 
 
-def append_history(lines: DataFrame, history_log: str) -> tuple[list[str], list[str]]:
-    """Append every delivery not yet in the history, oldest first, each stamped with the dates
-    in its own file name; repeated rows stay. A delivery (path and modification time) is written
-    at most once, also across restarts. Deliveries lacking feed columns are skipped and reported.
-    Returns (appended paths, skipped paths)."""
+def _run_key(keys: list[str]) -> str:
+    return hashlib.sha1("|".join(sorted(keys)).encode()).hexdigest()[:20]
+
+
+def _loadable(row) -> bool:
+    return bool(row["header"]) and not row["missing"]
+
+
+def _pending(lines: DataFrame, log: str) -> tuple[list, list[str]]:
+    """(loadable deliveries not yet in ``log``, oldest first; paths of unloadable ones)."""
+    deliveries = _delivery_list(lines)
     spark = lines.sparkSession
-    done = set(logged_keys(spark, history_log, "d"))
-    appended, skipped = [], []
-    for row in _deliveries(lines):
-        if row["column_count"] == 0 or row["missing_columns"]:
-            skipped.append(row["path"])
-            log.warning("skipping %s: missing feed columns %s", row["path"], row["missing_columns"])
-            continue
-        key = _delivery_key(row)
-        if key in done:
-            continue
-        one = ops.parse_feed(lines.where(F.col("path") == F.lit(row["path"])))
-        rows = ops.staging_rows(one.surviving.select("path", "fields", "header"), None)
-        rows = rows.select(F.lit(row["path"]).alias("path"), *STAGING_COLUMNS)
-        if write_once(rows, history_log, "d", key):
-            appended.append(row["path"])
-    return appended, skipped
+    done = set(partition_values(spark, log, "r", "delivery")) | set(
+        partition_values(spark, log, "m", "delivery"))
+    pending = [r for r in deliveries if _loadable(r) and _delivery_key(r) not in done]
+    return pending, [r["path"] for r in deliveries if not _loadable(r)]
+
+
+def _with_delivery(rows: DataFrame, pending: list) -> DataFrame:
+    """Add the delivery key of each row's path (a literal map over the pending deliveries)."""
+    keys = F.create_map(*[x for r in pending for x in (F.lit(r["path"]), F.lit(_delivery_key(r)))])
+    return rows.withColumn("delivery", F.element_at(keys, F.col("path")))
+
+
+def append_history(lines: DataFrame, history_log: str) -> tuple[list[str], list[str]]:
+    """Append every delivery not yet in the history, each stamped with the dates in its own
+    file name; repeated rows stay. One commit per run, partitioned by delivery key; keys
+    already committed are skipped, so each delivery (path and modification time) is written
+    once, also across restarts. Deliveries lacking feed columns are skipped and reported.
+    Returns (appended paths oldest first, skipped paths)."""
+    pending, skipped = _pending(lines, history_log)
+    for path in skipped:
+        log.warning("history skips %s: feed columns missing", path)
+    if pending:
+        mine = lines.where(F.col("path").isin([r["path"] for r in pending]))
+        rows = ops.history_rows(ops.parse_feed(mine)).select("path", *STAGING_COLUMNS)
+        keys = [_delivery_key(r) for r in pending]
+        write_once(_with_delivery(rows, pending), history_log, "r", _run_key(keys),
+                   partition_by=("delivery",))
+        _mark_done(lines.sparkSession, history_log, keys)
+    return [r["path"] for r in pending], skipped
+
+
+def _mark_done(spark: SparkSession, log: str, keys: list[str]) -> None:
+    """Record deliveries as handled, including those that contributed no rows."""
+    marks = spark.createDataFrame([(k, 1) for k in keys], "delivery string, done int")
+    write_once(marks, log, "m", _run_key(keys), partition_by=("delivery",))
 
 
 def read_history(spark: SparkSession, history_log: str) -> DataFrame:
-    return read_log(spark, history_log, "d", HISTORY_SCHEMA)
+    schema = StructType(HISTORY_SCHEMA.fields + [StructField("delivery", StringType())])
+    return read_log(spark, history_log, "r", schema).select(*HISTORY_SCHEMA.fieldNames())
 
 
 def history(lines: DataFrame) -> DataFrame:
@@ -162,8 +186,7 @@ def history(lines: DataFrame) -> DataFrame:
 
 def delivery_changes(lines: DataFrame) -> DataFrame:
     """Subscribers added or removed between the two newest loadable deliveries."""
-    loadable = [r["path"] for r in _deliveries(lines)
-                if r["column_count"] > 0 and not r["missing_columns"]]
+    loadable = [r["path"] for r in _delivery_list(lines) if _loadable(r)]
     if not loadable:
         raise FileNotFoundError("no loadable delivery")
     newest = loadable[-1]
@@ -173,33 +196,28 @@ def delivery_changes(lines: DataFrame) -> DataFrame:
     return ops.delivery_diff(rows, newest, previous)
 
 
+ORDER_COLUMNS = ("modified_second", "path", "line_no")
+
+
 def merge_latest_subscribers(lines: DataFrame, current_table: str, applied_log: str) -> str:
     """Merge every delivery not yet applied into the per-msisdn current table; returns the
     current version. The table keeps each row's delivery order (modified second, path,
-    line_no), so merging is a ``max_by`` per msisdn and re-applying a delivery changes nothing.
+    line_no), so merging is a ``max_by`` per msisdn, and re-applying a delivery (after a crash
+    between the merge and its record in ``applied_log``) changes nothing.
     """
     spark = lines.sparkSession
-    done = set(logged_keys(spark, applied_log, "d"))
-    pending = [r for r in _deliveries(lines)
-               if r["column_count"] > 0 and not r["missing_columns"] and _delivery_key(r) not in done]
+    pending, _ = _pending(lines, applied_log)
     existing = current_version(spark, current_table)
     if not pending:
         if existing is None:
             raise FileNotFoundError("no loadable delivery to merge")
         return existing
-    rows = history(lines.where(F.col("path").isin([r["path"] for r in pending])))
-    order_cols = ["modified_second", "path", "line_no"]
-    candidates = rows.select(*order_cols, *STAGING_COLUMNS)
+    mine = lines.where(F.col("path").isin([r["path"] for r in pending]))
+    candidates = history(mine).select(*ORDER_COLUMNS, *STAGING_COLUMNS)
     if existing:
         candidates = candidates.unionByName(spark.read.parquet(existing))
-    order = F.struct(*order_cols)
-    merged = (candidates.groupBy("msisdn")
-              .agg(F.max_by(F.struct(*order_cols, *STAGING_COLUMNS), order).alias("r"))
-              .select(*[F.col("r." + c).alias(c) for c in order_cols + list(STAGING_COLUMNS)]))
-    version = replace_table(merged, current_table)
-    for r in pending:
-        write_once(spark.createDataFrame([(r["path"],)], "path string"), applied_log, "d",
-                   _delivery_key(r))
+    version = replace_table(ops.latest_per_subscriber(candidates, keep=ORDER_COLUMNS), current_table)
+    _mark_done(spark, applied_log, [_delivery_key(r) for r in pending])
     return version
 
 

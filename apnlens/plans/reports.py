@@ -19,10 +19,6 @@ from apnlens.sources.tables import read_table
 DEFAULT_USER = "ebr.ops"
 DEFAULT_CRITERIA: Mapping[str, str] = {"actual_apn_v": "internet"}
 
-# Spread of one user's export over write tasks (bounds files per user folder).
-EXPORT_SPREAD = 8
-
-
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 
@@ -101,13 +97,13 @@ def per_user_entitled_export_job(spark: SparkSession, tables_dir: str,
                                  dest: str | None = None) -> DataFrame:
     """One CSV folder per user with all report rows under the user's codes; returns the rows.
 
-    Rows are spread over ``EXPORT_SPREAD`` tasks per user, so one user holding a hot code
-    does not end up in a single task, and each user folder holds at most that many files.
+    Rows are range-partitioned on (user, phone, day) before writing: partitions are balanced
+    from a sample, a user with many rows (one holding a hot code) spans as many write tasks as
+    its size needs, and a task holds few users, so each user folder gets few files.
     """
     reports, ent = _tables(spark, tables_dir, "apn_reports", "entitlements")
     rows = report_quality.user_export_rows(reports, ent)
-    spread = F.pmod(F.xxhash64(*reports.columns), F.lit(EXPORT_SPREAD))
-    out = rows.repartition("user_name", spread)
+    out = rows.repartitionByRange("user_name", "msisdn_nsk", "usage_day")
     write_bom_csv(out, dest or run_dir(spark, "per_user_entitled_export"),
                   partition_by=("user_name",))
     return rows
