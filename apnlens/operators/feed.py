@@ -124,11 +124,23 @@ def latest_per_subscriber(history: DataFrame, keep: tuple[str, ...] = ()) -> Dat
             .select(*[F.col("r." + c).alias(c) for c in columns]))
 
 
+def delivery_statuses(history: DataFrame) -> DataFrame:
+    """msisdn, path, modified_second, mvpn_status: each subscriber's status in each delivery
+    holding it (the record with the greatest line_no)."""
+    return (history.groupBy("msisdn", "path", "modified_second")
+            .agg(F.max_by("mvpn_status", "line_no").alias("mvpn_status")))
+
+
 def status_changes(history: DataFrame) -> DataFrame:
     """msisdn, path, valid_from, mvpn_status, previous_status: one row per change of a
     subscriber's mvpn_status between consecutive deliveries holding it (the first counts)."""
-    per_delivery = (history.groupBy("msisdn", "path", "modified_second")
-                    .agg(F.max_by("mvpn_status", "line_no").alias("mvpn_status")))
+    return changes_from_statuses(delivery_statuses(history))
+
+
+def changes_from_statuses(per_delivery: DataFrame) -> DataFrame:
+    """The change history from ``delivery_statuses`` rows. After the reduction to one row per
+    (msisdn, delivery), a window per msisdn holds at most one row per delivery, even for a hot
+    msisdn such as '0' (filled nulls)."""
     by_subscriber = Window.partitionBy("msisdn").orderBy("modified_second", "path")
     return (per_delivery
             .withColumn("previous_status", F.lag("mvpn_status").over(by_subscriber))

@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from apnlens.functions.feed_schema import (DEFAULT_LABEL, FEED_COLUMNS, STAGING_COLUMNS)
 from apnlens.operators import feed as ops
@@ -175,8 +175,7 @@ def _mark_done(spark: SparkSession, log: str, keys: list[str]) -> None:
 
 
 def read_history(spark: SparkSession, history_log: str) -> DataFrame:
-    schema = StructType(HISTORY_SCHEMA.fields + [StructField("delivery", StringType())])
-    return read_log(spark, history_log, "r", schema).select(*HISTORY_SCHEMA.fieldNames())
+    return read_log(spark, history_log, "r", HISTORY_SCHEMA)
 
 
 def history(lines: DataFrame) -> DataFrame:
@@ -221,6 +220,31 @@ def merge_latest_subscribers(lines: DataFrame, current_table: str, applied_log:
     return version
 
 
+STATUS_SCHEMA = StructType([StructField("msisdn", StringType()), StructField("path", StringType()),
+                            StructField("modified_second", TimestampType()),
+                            StructField("mvpn_status", StringType())])
+
+
+def append_delivery_statuses(lines: DataFrame, status_log: str) -> list[str]:
+    """Record each new delivery's per-subscriber mvpn_status, once per delivery (also across
+    restarts); returns the paths applied."""
+    pending, _ = _pending(lines, status_log)
+    if pending:
+        mine = lines.where(F.col("path").isin([r["path"] for r in pending]))
+        keys = [_delivery_key(r) for r in pending]
+        write_once(_with_delivery(ops.delivery_statuses(history(mine)), pending), status_log, "r",
+                   _run_key(keys), partition_by=("delivery",))
+        _mark_done(lines.sparkSession, status_log, keys)
+    return [r["path"] for r in pending]
+
+
+def read_status_changes(spark: SparkSession, status_log: str) -> DataFrame:
+    """The change history over every delivery recorded so far. Being a view over the
+    per-delivery statuses, it stays right when a late delivery with an older mtime arrives."""
+    statuses = read_log(spark, status_log, "r", STATUS_SCHEMA)
+    return ops.changes_from_statuses(statuses)
+
+
 # Jobs over the feed_lines table ------------------------------------------------------------------
 
 def latest_feed_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,6 +305,9 @@ def subscriber_latest_upsert_job(spark: SparkSession, tables_dir: str, current_t
     return spark.read.parquet(version).select(*STAGING_COLUMNS)
 
 
-def subscriber_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each subscriber's mvpn_status changes across deliveries."""
-    return ops.status_changes(history(feed_lines(spark, tables_dir)))
+def subscriber_status_history_job(spark: SparkSession, tables_dir: str,
+                                  status_log: str | None = None) -> DataFrame:
+    """Record every delivery's statuses (each once) and return the mvpn_status changes."""
+    log_dir = status_log or run_dir(spark, "subscriber_statuses")
+    append_delivery_statuses(feed_lines(spark, tables_dir), log_dir)
+    return read_status_changes(spark, log_dir)

@@ -121,4 +121,29 @@ def test_latest_upsert_and_status_history(spark, case, scratch):
         if msisdn not in last or last[msisdn] != status:
             changes.append((msisdn, path, second, status, last.get(msisdn)))
         last[msisdn] = status
-    assert multiset(feed.subscriber_status_history_job(spark, tables_dir).collect()) == multiset(changes)
+    status_log = os.path.join(scratch, "statuses")
+    got = feed.subscriber_status_history_job(spark, tables_dir, status_log)
+    assert multiset(got.collect()) == multiset(changes)
+    assert feed.append_delivery_statuses(feed.feed_lines(spark, tables_dir), status_log) == []
+    assert multiset(feed.read_status_changes(spark, status_log).collect()) == multiset(changes)
+
+
+def test_late_delivery_lands_in_order(spark, scratch):
+    # Made-up deliveries: b is newer than a but is applied first.
+    header = ",".join(FEED_COLUMNS)
+
+    def row(msisdn, status):
+        values = {c: "x" for c in FEED_COLUMNS}
+        values.update(msisdn=msisdn, mvpn_status=status)
+        return ",".join(values[c] for c in FEED_COLUMNS)
+
+    from tests.lines import lines_df
+    a = {"d/f_20260101_20260102.csv": (f"{header}\n{row('1', 'ACTIVE')}\n", 1_700_000_000)}
+    b = {"d/f_20260102_20260103.csv": (f"{header}\n{row('1', 'SUSPENDED')}\n", 1_700_086_400)}
+    log = os.path.join(scratch, "statuses")
+    feed.append_delivery_statuses(lines_df(spark, b), log)
+    feed.append_delivery_statuses(lines_df(spark, {**a, **b}), log)
+    got = sorted((r["path"], r["mvpn_status"], r["previous_status"])
+                 for r in feed.read_status_changes(spark, log).collect())
+    assert got == [("d/f_20260101_20260102.csv", "ACTIVE", None),
+                   ("d/f_20260102_20260103.csv", "SUSPENDED", "ACTIVE")]
