@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apnlens.functions.criteria import with_request_criteria
 from apnlens.operators import access, report_quality
-from apnlens.operators.request_matching import key_counts, match_counts, request_outcomes
+from apnlens.operators.request_matching import match_estimates, request_outcomes
 from apnlens.session import run_dir
 from apnlens.sinks.csv_export import write_bom_csv
 from apnlens.sources.tables import read_table
@@ -152,10 +151,5 @@ def approx_request_match_counts_job(spark: SparkSession, tables_dir: str) -> Dat
     what makes it quick; the figure it returns is exact and so within any error bound.
     """
     requests, reports = _tables(spark, tables_dir, "report_requests", "apn_reports")
-    typed = with_request_criteria(requests)
-    no_grants = spark.createDataFrame([], "user_name string, economic_code_n bigint")
-    counts = match_counts(typed, key_counts(reports), no_grants)
-    return (typed.where("valid").select("request_id")
-            .join(counts, "request_id", "left")
-            .select("request_id",
-                    F.coalesce(F.col("matched"), F.lit(0)).cast("double").alias("match_estimate")))
+    return match_estimates(requests, reports).select(
+        "request_id", F.col("matched").cast("double").alias("match_estimate"))
