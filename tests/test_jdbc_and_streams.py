@@ -56,3 +56,17 @@ def test_arrival_targets_with_ties_and_carry(spark):
     carried = {r["path"]: r["became_target"]
                for r in mark_targets(arrivals, (t(6), "z")).collect()}
     assert carried == {"a": False, "b": False, "c": False, "d": False}
+
+
+def test_command_line_load(spark, scratch):
+    import os
+    from apnlens.__main__ import main
+    from apnlens.sinks.committed import read_current
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    header = ",".join(FEED_COLUMNS)
+    with open(os.path.join(landing, "mvpn_20260101_20260102.csv"), "w", encoding="utf-8") as handle:
+        handle.write(header + "\n" + ",".join(["7"] * 20) + "\n" + ",".join(["8"] * 21) + "\n")
+    assert main(["load-snapshot", "--landing", landing, "--staging", os.path.join(scratch, "staging")]) == 0
+    rows = read_current(spark, os.path.join(scratch, "staging")).collect()
+    assert [r["msisdn"] for r in rows] == ["7"]
