@@ -4,9 +4,10 @@ A record starts on a line that is neither inside a quoted value nor blank; a quo
 open at the end of a line continues on the next one. "Inside a quoted value" is the parity of
 the quotes on all earlier lines of the file, a prefix sum. Prefix sums are computed in two
 levels so no file is ever funnelled through one task: lines are cut into blocks of
-``block_lines``, each block's total is summed over the (few) earlier blocks, and the running sum
-inside a block is a window over that block alone. The same scheme finds the first line of the
-record each continuation line belongs to (a running maximum).
+``block_lines``; the quote parity of each block's earlier blocks comes from one small row per
+block, and the running sum inside a block is a window over that block alone. The same scheme
+finds the first line of the record each continuation line belongs to (a running maximum); its
+carry across blocks is only computed when some block starts inside a quoted value.
 
 Single-line records - nearly all of them - are emitted where they are; only the lines of
 multi-line records are grouped to be joined.
@@ -34,22 +35,46 @@ def _earlier_blocks(blocks: DataFrame, value: str, how: str) -> DataFrame:
     return blocks.select("path", "block", agg.over(earlier).alias("carry"))
 
 
+def _open_blocks(lines: DataFrame, block: Column) -> list[tuple[str, int]]:
+    """Blocks that start inside a quoted value: (path, block) pairs whose earlier blocks of the
+    same file hold an odd number of quotes. One small row per block reaches the driver."""
+    stats = (lines.select("path", block.alias("block"),
+                          (quote_count(F.col("line")) % 2).alias("odd"))
+             .groupBy("path", "block").agg(F.sum("odd").alias("odd")).collect())
+    per_file: dict[str, list[tuple[int, int]]] = {}
+    for row in stats:
+        per_file.setdefault(row["path"], []).append((row["block"], row["odd"]))
+    opened = []
+    for path, blocks in per_file.items():
+        total = 0
+        for number, odd in sorted(blocks):
+            if total % 2:
+                opened.append((path, number))
+            total += odd
+    return opened
+
+
 def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """path, line_no (of the record's first line), record (its lines joined by '\\n')."""
-    base = lines.select(
-        "path", "line_no", "line",
-        (quote_count(F.col("line")) % 2).alias("odd"),
-        (F.col("line_no") / F.lit(block_lines)).cast("long").alias("block"))
-    in_block = Window.partitionBy("path", "block").orderBy("line_no")
+    """path, line_no (of the record's first line), record (its lines joined by '\\n').
 
-    parity_carry = _earlier_blocks(
-        base.groupBy("path", "block").agg(F.sum("odd").alias("odd_total")), "odd_total", "sum")
-    scanned = (base.join(parity_carry, ["path", "block"], "left")
-               .withColumn("quotes_before",
-                           F.coalesce(F.col("carry"), F.lit(0))
-                           + F.coalesce(F.sum("odd").over(in_block.rowsBetween(
-                               Window.unboundedPreceding, -1)), F.lit(0)))
-               .drop("carry"))
+    Block statistics are computed eagerly (one small row per block); the records themselves
+    are lazy.
+    """
+    block = (F.col("line_no") / F.lit(block_lines)).cast("long")
+    opened = _open_blocks(lines, block)
+    if opened:
+        keys = F.create_map(*[x for p, b in opened for x in (F.lit(f"{p}\u0000{b}"), F.lit(1))])
+        carry = F.coalesce(F.element_at(keys, F.concat_ws("\u0000", "path", F.col("block").cast("string"))),
+                           F.lit(0))
+    else:
+        carry = F.lit(0)
+    base = lines.select("path", "line_no", "line",
+                        (quote_count(F.col("line")) % 2).alias("odd"), block.alias("block"))
+    in_block = Window.partitionBy("path", "block").orderBy("line_no")
+    scanned = base.withColumn(
+        "quotes_before",
+        carry + F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)))
     open_before = (F.col("quotes_before") % 2) == 1
     open_after = ((F.col("quotes_before") + F.col("odd")) % 2) == 1
     blank = F.col("line").rlike(r"^[ \t]*$")
@@ -63,21 +88,25 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
                .select("path", "line_no", F.col("line").alias("record")))
 
     start_no = F.when(F.col("is_start"), F.col("line_no"))
-    start_carry = _earlier_blocks(
-        starts.groupBy("path", "block").agg(F.max(start_no).alias("last_start")),
-        "last_start", "max")
-    multi = (starts.where((F.col("is_start") & F.col("stays_open")) | F.col("continues"))
-             .join(start_carry, ["path", "block"], "left")
-             .withColumn("record_no", F.coalesce(
-                 F.max(start_no).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
-                 F.col("carry")))
-             .where(F.col("record_no").isNotNull())
-             .groupBy("path", "record_no")
-             .agg(F.array_join(F.transform(
-                 F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                 lambda s: s["line"]), "\n").alias("record"))
-             .select("path", F.col("record_no").cast("int").alias("line_no"), "record"))
-    return singles.unionByName(multi)
+    multi = starts.where((F.col("is_start") & F.col("stays_open")) | F.col("continues"))
+    running = F.max(start_no).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    if opened:
+        # Some block starts inside a quoted value: its first lines belong to a record that
+        # began in an earlier block, whose start is carried in per block.
+        start_carry = _earlier_blocks(
+            starts.groupBy("path", "block").agg(F.max(start_no).alias("last_start")),
+            "last_start", "max")
+        multi = (multi.join(start_carry, ["path", "block"], "left")
+                 .withColumn("record_no", F.coalesce(running, F.col("carry"))))
+    else:
+        multi = multi.withColumn("record_no", running)
+    grouped = (multi.where(F.col("record_no").isNotNull())
+               .groupBy("path", "record_no")
+               .agg(F.array_join(F.transform(
+                   F.array_sort(F.collect_list(F.struct("line_no", "line"))),
+                   lambda s: s["line"]), "\n").alias("record"))
+               .select("path", F.col("record_no").cast("int").alias("line_no"), "record"))
+    return singles.unionByName(grouped)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
