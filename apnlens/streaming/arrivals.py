@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from apnlens.sinks.committed import read_log, write_once
-from apnlens.streaming.triggers import apply_trigger
+from apnlens.sinks.committed import read_log
+from apnlens.streaming.triggers import BatchSink, apply_trigger
 
 ARRIVAL_SCHEMA = "path string, arrived_at timestamp, modified_second timestamp, became_target boolean"
 
@@ -49,12 +49,13 @@ def start_arrival_log(arrivals: DataFrame, sink_log: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """``arrivals`` is a stream of (path, arrived_at, modified_at), one row per new file."""
     spark = arrivals.sparkSession
+    sink = BatchSink(spark, sink_log, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         logged = read_arrival_log(spark, sink_log)
         top = logged.agg(F.max(_key()).alias("k")).first()["k"]
         before = (top["modified_second"], top["path"]) if top else None
-        write_once(mark_targets(batch, before), sink_log, "b", f"{batch_id:012d}")
+        sink.write(mark_targets(batch, before), batch_id)
 
     writer = arrivals.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()

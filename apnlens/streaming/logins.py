@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from apnlens.operators.credentials import credential_keys, flag_attempts
-from apnlens.sinks.committed import read_log, write_once
-from apnlens.streaming.triggers import apply_trigger
+from apnlens.sinks.committed import read_log
+from apnlens.streaming.triggers import BatchSink, apply_trigger
 
 AUDIT_SCHEMA = "attempt_id bigint, attempted_at timestamp, user_name string, matched boolean"
 BURST_SCHEMA = ("user_name string, window_start timestamp, window_end timestamp, failed bigint, "
@@ -25,11 +25,12 @@ def start_login_audit(attempts: DataFrame, credentials: DataFrame, sink_log: str
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Flag every distinct attempt against the directory as it arrives."""
     directory = credentials.select("user_name", "secret_digest")
+    sink = BatchSink(attempts.sparkSession, sink_log, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_attempts(batch, directory).select(
             "attempt_id", "attempted_at", "user_name", "matched")
-        write_once(flagged, sink_log, "b", f"{batch_id:012d}")
+        sink.write(flagged, batch_id)
 
     writer = (attempts.dropDuplicates(["attempt_id"]).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
@@ -53,11 +54,13 @@ def start_failed_bursts(attempts: DataFrame, credentials: DataFrame, sink_log: s
     counts = (failed.groupBy("user_name", F.window("attempted_at", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("failed")))
 
+    sink = BatchSink(attempts.sparkSession, sink_log, checkpoint)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("user_name", F.col("w.start").alias("window_start"),
                            F.col("w.end").alias("window_end"), "failed",
                            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        write_once(out, sink_log, "b", f"{batch_id:012d}")
+        sink.write(out, batch_id)
 
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from apnlens.operators.access import granted_codes
 from apnlens.operators.request_matching import key_counts, outcomes_from_counts
-from apnlens.sinks.committed import read_log, write_once
-from apnlens.streaming.triggers import apply_trigger
+from apnlens.sinks.committed import read_log
+from apnlens.streaming.triggers import BatchSink, apply_trigger
 
 STATUS_SCHEMA = "request_id bigint, user_name string, status string"
 
@@ -26,11 +26,12 @@ def start_request_status(requests: DataFrame, reports: DataFrame, gate: DataFram
     report_counts = key_counts(reports).checkpoint()
     gate_counts = key_counts(gate).checkpoint()
     grants = granted_codes(entitlements).checkpoint()
+    sink = BatchSink(requests.sparkSession, sink_log, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         out = outcomes_from_counts(batch, report_counts, gate_counts, grants).select(
             "request_id", "user_name", "status")
-        write_once(out, sink_log, "b", f"{batch_id:012d}")
+        sink.write(out, batch_id)
 
     writer = (requests.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))

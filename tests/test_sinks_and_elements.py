@@ -105,3 +105,14 @@ def test_upsert_updates_known_and_inserts_new(spark):
     assert (out[1]["net_name"], out[1]["name"], out[1]["city_name"], out[1]["ne_type"]) == \
         ("n2", "new1", "c", "x")
     assert out[2]["name"] == "r2" and out[3]["ne_type"] is None
+
+
+def test_batch_sink_belongs_to_one_checkpoint(spark, scratch):
+    from apnlens.streaming.triggers import BatchSink
+    log = os.path.join(scratch, "sink")
+    df = spark.createDataFrame([(1,)], "n int")
+    sink = BatchSink(spark, log, "/ck/one")
+    assert sink.write(df, 0) is True
+    assert BatchSink(spark, log, "/ck/one").write(df, 0) is False
+    with pytest.raises(ValueError):
+        BatchSink(spark, log, "/ck/two")
