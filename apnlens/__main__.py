@@ -54,17 +54,17 @@ def main(argv: list[str] | None = None) -> int:
                                        label=args.label, interval=args.interval)
         spark.streams.awaitAnyTermination()
         return 0
-    lines = read_landing_lines(spark, args.landing)
+    landing = feed.Landing.from_folder(spark, args.landing)
     if args.command == "load-snapshot":
-        print(feed.load_snapshot(lines, args.staging, args.label))
+        print(feed.load_snapshot(landing, args.staging, args.label))
     elif args.command == "convert":
-        print(feed.convert_newest_to_parquet(lines, args.dest))
+        print(feed.convert_newest_to_parquet(landing, args.dest))
     elif args.command == "append-history":
-        appended, skipped = feed.append_history(lines, args.history)
+        appended, skipped = feed.append_history(landing, args.history)
         print("appended:", *appended, sep="\n  ")
         print("skipped (missing feed columns):", *skipped, sep="\n  ")
     elif args.command == "quarantine":
-        print(feed.quarantine_bad_lines(lines, args.dest))
+        print(feed.quarantine_bad_lines(read_landing_lines(spark, args.landing), args.dest))
     return 0
 
 

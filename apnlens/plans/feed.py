@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,12 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from apnlens.functions.feed_schema import (DEFAULT_LABEL, FEED_COLUMNS, STAGING_COLUMNS)
 from apnlens.operators import feed as ops
-from apnlens.operators.landing_files import delivery_order, landing_files, newest_file
-from apnlens.operators.records import dropped_records, feed_values, value_at
+from apnlens.operators.landing_files import landing_files, modified_second, newest_file
+from apnlens.operators.records import dropped_records, feed_values, file_headers, value_at
 from apnlens.session import run_dir
 from apnlens.sinks.committed import (current_version, partition_values, read_log,
                                      replace_table, write_once)
+from apnlens.sources.landing import list_landing_files, read_landing_lines
 from apnlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -34,6 +37,49 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 
 
+@dataclass(frozen=True)
+class Landing:
+    """A landing folder as a listing (path, modified_at) plus a reader of numbered lines for
+    chosen deliveries, so jobs that need one or a few files read only those."""
+
+    files: DataFrame
+    read: Callable[[list[str] | None], DataFrame]
+
+    def lines(self, paths: list[str] | None = None) -> DataFrame:
+        return self.read(paths)
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> "Landing":
+        """Deliveries kept as a table of numbered lines."""
+        files = lines.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
+        return cls(files, lambda paths: lines if paths is None
+                   else lines.where(F.col("path").isin(paths)))
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
+        """A folder of files: the listing reads no contents; paths are full URIs."""
+        files = list_landing_files(spark, folder).select("path", "modified_at")
+        return cls(files, lambda paths: read_landing_lines(spark, folder, paths=paths))
+
+
+def as_landing(source: "Landing | DataFrame") -> "Landing":
+    return source if isinstance(source, Landing) else Landing.from_lines(source)
+
+
+def _listing(landing: Landing) -> list:
+    """Every delivery, oldest first: path, modified_at (one small row per file)."""
+    return (landing.files.withColumn("modified_second", modified_second())
+            .orderBy("modified_second", "path").select("path", "modified_at").collect())
+
+
+def _headers(lines: DataFrame) -> dict[str, list[str]]:
+    return {r["path"]: list(r["header"]) for r in file_headers(lines).select("path", "header").collect()}
+
+
+def _missing(header: list[str] | None) -> list[str]:
+    return [c for c in FEED_COLUMNS if c not in (header or [])]
+
+
 # The newest delivery --------------------------------------------------------------------------
 
 def latest_file(lines: DataFrame) -> DataFrame:
@@ -42,28 +88,23 @@ def latest_file(lines: DataFrame) -> DataFrame:
         "path", "modified_at", "modified_second", "line_count")
 
 
-def _newest_path(lines: DataFrame) -> str:
-    row = newest_file(landing_files(lines)).select("path").first()
+def _newest_path(landing: Landing) -> str:
+    files = landing.files.withColumn("modified_second", modified_second())
+    row = newest_file(files).select("path").first()
     if row is None:
         raise FileNotFoundError("the landing folder holds no delivery")
     return row["path"]
 
 
-def _newest_feed(lines: DataFrame) -> tuple[ops.ParsedFeed, list[str]]:
-    one = lines.where(F.col("path") == F.lit(_newest_path(lines)))
-    feed = ops.parse_feed(one)
+def _newest_feed(source: "Landing | DataFrame") -> tuple[ops.ParsedFeed, list[str]]:
+    landing = as_landing(source)
+    newest = _newest_path(landing)
+    feed = ops.parse_feed(landing.lines([newest]))
     head = feed.headers.select("header").first()
     return feed, (list(head["header"]) if head else [])
 
 
-def _delivery_list(lines: DataFrame) -> list:
-    """Metadata of every delivery, oldest first (one small row per file)."""
-    return (ops.delivery_headers(lines)
-            .orderBy("modified_second", "path")
-            .select("path", "modified_at", "header", "missing").collect())
-
-
-def snapshot_rows(lines: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
+def snapshot_rows(lines: "Landing | DataFrame", label: str = DEFAULT_LABEL) -> DataFrame:
     """Cleaned rows of the newest delivery; raises ``FeedHeaderError`` if its header lacks a
     feed column (before anything is written)."""
     feed, header = _newest_feed(lines)
@@ -73,7 +114,7 @@ def snapshot_rows(lines: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
     return ops.staging_rows(feed.surviving, label)
 
 
-def load_snapshot(lines: DataFrame, staging_table: str, label: str = DEFAULT_LABEL) -> str:
+def load_snapshot(lines: "Landing | DataFrame", staging_table: str, label: str = DEFAULT_LABEL) -> str:
     """Replace the staging table with the cleaned newest delivery; returns the new version.
 
     The header is validated before anything is written, and the new version becomes current
@@ -83,7 +124,7 @@ def load_snapshot(lines: DataFrame, staging_table: str, label: str = DEFAULT_LAB
     return replace_table(snapshot_rows(lines, label), staging_table)
 
 
-def convert_newest_to_parquet(lines: DataFrame, dest_table: str) -> str:
+def convert_newest_to_parquet(lines: "Landing | DataFrame", dest_table: str) -> str:
     """Write the newest delivery as Parquet with all its columns, as named in its header and
     in file order, values as text and nulls kept; returns the committed version folder."""
     feed, header = _newest_feed(lines)
@@ -129,18 +170,19 @@ def _run_key(keys: list[str]) -> str:
     return hashlib.sha1("|".join(sorted(keys)).encode()).hexdigest()[:20]
 
 
-def _loadable(row) -> bool:
-    return bool(row["header"]) and not row["missing"]
-
-
-def _pending(lines: DataFrame, log: str) -> tuple[list, list[str]]:
-    """(loadable deliveries not yet in ``log``, oldest first; paths of unloadable ones)."""
-    deliveries = _delivery_list(lines)
-    spark = lines.sparkSession
+def _pending(source: "Landing | DataFrame", log: str) -> tuple[list, list[str], DataFrame]:
+    """Deliveries not yet recorded in ``log``, chosen from the listing alone and then read:
+    (loadable ones oldest first, paths of those lacking feed columns, their numbered lines)."""
+    landing = as_landing(source)
+    spark = landing.files.sparkSession
     done = set(partition_values(spark, log, "r", "delivery")) | set(
         partition_values(spark, log, "m", "delivery"))
-    pending = [r for r in deliveries if _loadable(r) and _delivery_key(r) not in done]
-    return pending, [r["path"] for r in deliveries if not _loadable(r)]
+    todo = [r for r in _listing(landing) if _delivery_key(r) not in done]
+    lines = landing.lines([r["path"] for r in todo])
+    headers = _headers(lines) if todo else {}
+    pending = [r for r in todo if headers.get(r["path"]) and not _missing(headers[r["path"]])]
+    skipped = [r["path"] for r in todo if r not in pending]
+    return pending, skipped, lines
 
 
 def _with_delivery(rows: DataFrame, pending: list) -> DataFrame:
@@ -149,22 +191,22 @@ def _with_delivery(rows: DataFrame, pending: list) -> DataFrame:
     return rows.withColumn("delivery", F.element_at(keys, F.col("path")))
 
 
-def append_history(lines: DataFrame, history_log: str) -> tuple[list[str], list[str]]:
+def append_history(lines: "Landing | DataFrame", history_log: str) -> tuple[list[str], list[str]]:
     """Append every delivery not yet in the history, each stamped with the dates in its own
     file name; repeated rows stay. One commit per run, partitioned by delivery key; keys
     already committed are skipped, so each delivery (path and modification time) is written
     once, also across restarts. Deliveries lacking feed columns are skipped and reported.
     Returns (appended paths oldest first, skipped paths)."""
-    pending, skipped = _pending(lines, history_log)
+    pending, skipped, read = _pending(lines, history_log)
     for path in skipped:
         log.warning("history skips %s: feed columns missing", path)
     if pending:
-        mine = lines.where(F.col("path").isin([r["path"] for r in pending]))
+        mine = read.where(F.col("path").isin([r["path"] for r in pending]))
         rows = ops.history_rows(ops.parse_feed(mine)).select("path", *STAGING_COLUMNS)
         keys = [_delivery_key(r) for r in pending]
         write_once(_with_delivery(rows, pending), history_log, "r", _run_key(keys),
                    partition_by=("delivery",))
-        _mark_done(lines.sparkSession, history_log, keys)
+        _mark_done(read.sparkSession, history_log, keys)
     return [r["path"] for r in pending], skipped
 
 
@@ -183,35 +225,42 @@ def history(lines: DataFrame) -> DataFrame:
     return ops.history_rows(ops.parse_feed(lines))
 
 
-def delivery_changes(lines: DataFrame) -> DataFrame:
-    """Subscribers added or removed between the two newest loadable deliveries."""
-    loadable = [r["path"] for r in _delivery_list(lines) if _loadable(r)]
+def delivery_changes(source: "Landing | DataFrame", probe: int = 4) -> DataFrame:
+    """Subscribers added or removed between the two newest loadable deliveries. Headers are
+    read newest first, ``probe`` files at a time, until two loadable deliveries are found."""
+    landing = as_landing(source)
+    newest_first = [r["path"] for r in reversed(_listing(landing))]
+    loadable: list[str] = []
+    for start in range(0, len(newest_first), probe):
+        batch = newest_first[start:start + probe]
+        headers = _headers(landing.lines(batch))
+        loadable += [p for p in batch if headers.get(p) and not _missing(headers[p])]
+        if len(loadable) >= 2:
+            break
     if not loadable:
         raise FileNotFoundError("no loadable delivery")
-    newest = loadable[-1]
-    previous = loadable[-2] if len(loadable) > 1 else None
-    wanted = [p for p in (newest, previous) if p]
-    rows = history(lines.where(F.col("path").isin(wanted)))
-    return ops.delivery_diff(rows, newest, previous)
+    wanted = loadable[:2]
+    rows = history(landing.lines(wanted))
+    return ops.delivery_diff(rows, wanted[0], wanted[1] if len(wanted) > 1 else None)
 
 
 ORDER_COLUMNS = ("modified_second", "path", "line_no")
 
 
-def merge_latest_subscribers(lines: DataFrame, current_table: str, applied_log: str) -> str:
+def merge_latest_subscribers(lines: "Landing | DataFrame", current_table: str, applied_log: str) -> str:
     """Merge every delivery not yet applied into the per-msisdn current table; returns the
     current version. The table keeps each row's delivery order (modified second, path,
     line_no), so merging is a ``max_by`` per msisdn, and re-applying a delivery (after a crash
     between the merge and its record in ``applied_log``) changes nothing.
     """
-    spark = lines.sparkSession
-    pending, _ = _pending(lines, applied_log)
+    pending, _, read = _pending(lines, applied_log)
+    spark = read.sparkSession
     existing = current_version(spark, current_table)
     if not pending:
         if existing is None:
             raise FileNotFoundError("no loadable delivery to merge")
         return existing
-    mine = lines.where(F.col("path").isin([r["path"] for r in pending]))
+    mine = read.where(F.col("path").isin([r["path"] for r in pending]))
     candidates = history(mine).select(*ORDER_COLUMNS, *STAGING_COLUMNS)
     if existing:
         candidates = candidates.unionByName(spark.read.parquet(existing))
@@ -225,16 +274,16 @@ STATUS_SCHEMA = StructType([StructField("msisdn", StringType()), StructField("pa
                             StructField("mvpn_status", StringType())])
 
 
-def append_delivery_statuses(lines: DataFrame, status_log: str) -> list[str]:
+def append_delivery_statuses(lines: "Landing | DataFrame", status_log: str) -> list[str]:
     """Record each new delivery's per-subscriber mvpn_status, once per delivery (also across
     restarts); returns the paths applied."""
-    pending, _ = _pending(lines, status_log)
+    pending, _, read = _pending(lines, status_log)
     if pending:
-        mine = lines.where(F.col("path").isin([r["path"] for r in pending]))
+        mine = read.where(F.col("path").isin([r["path"] for r in pending]))
         keys = [_delivery_key(r) for r in pending]
         write_once(_with_delivery(ops.delivery_statuses(history(mine)), pending), status_log, "r",
                    _run_key(keys), partition_by=("delivery",))
-        _mark_done(lines.sparkSession, status_log, keys)
+        _mark_done(read.sparkSession, status_log, keys)
     return [r["path"] for r in pending]
 
 
