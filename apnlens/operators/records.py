@@ -12,7 +12,7 @@ carry across blocks is only computed when some block starts inside a quoted valu
 Single-line records - nearly all of them - are emitted where they are; only the lines of
 multi-line records are grouped to be joined.
 
-Parsing rules: line 0, minus a leading U+FEFF, is the header; blank lines outside quotes are
+Parsing rules: a line may end in CRLF or LF; line 0, minus a leading U+FEFF, is the header; blank lines outside quotes are
 skipped; a record with more fields than its file's header is dropped (see ``dropped_records``);
 missing trailing fields are null; empty fields and the null tokens are null; values stay text.
 """
@@ -35,6 +35,11 @@ def _earlier_blocks(blocks: DataFrame, value: str, how: str) -> DataFrame:
     return blocks.select("path", "block", agg.over(earlier).alias("carry"))
 
 
+def without_cr(line: Column) -> Column:
+    """The line without a carriage return before its newline (CRLF files)."""
+    return F.regexp_replace(line, "\r$", "")
+
+
 def _open_blocks(lines: DataFrame, block: Column) -> list[tuple[str, int]]:
     """Blocks that start inside a quoted value: (path, block) pairs whose earlier blocks of the
     same file hold an odd number of quotes. One small row per block reaches the driver."""
@@ -61,6 +66,7 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     are lazy.
     """
     block = (F.col("line_no") / F.lit(block_lines)).cast("long")
+    lines = lines.withColumn("line", without_cr(F.col("line")))
     opened = _open_blocks(lines, block)
     if opened:
         keys = F.create_map(*[x for p, b in opened for x in (F.lit(f"{p}\u0000{b}"), F.lit(1))])
@@ -115,7 +121,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     Reads line 0 of each file only (a filter pushed into the scan), so it is cheap to compute
     on its own, and small enough for the adaptive planner to broadcast.
     """
-    head = lines.where(F.col("line_no") == 0)
+    head = lines.where(F.col("line_no") == 0).withColumn("line", without_cr(F.col("line")))
     return head.select(
         "path",
         header_names(F.col("line")).alias("header"),
