@@ -116,3 +116,13 @@ def test_batch_sink_belongs_to_one_checkpoint(spark, scratch):
     assert BatchSink(spark, log, "/ck/one").write(df, 0) is False
     with pytest.raises(ValueError):
         BatchSink(spark, log, "/ck/two")
+
+
+def test_unknown_user_export_is_the_header(spark, data_root, scratch):
+    from apnlens.plans import reports
+    dest = os.path.join(scratch, "export")
+    rows = reports.entitled_report_export_job(spark, os.path.join(data_root, "sf0.001"),
+                                              user="nobody", dest=dest)
+    assert rows.count() == 0
+    (data,) = _csv_bytes(dest)
+    assert data == ("﻿" + ",".join(rows.columns) + "\n").encode()
