@@ -4,7 +4,6 @@ import datetime
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from apnlens.functions.feed_schema import FEED_COLUMNS, STAGING_COLUMNS
 from apnlens.operators.feed import FeedHeaderError
