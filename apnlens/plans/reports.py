@@ -96,16 +96,16 @@ def per_user_entitled_export_job(spark: SparkSession, tables_dir: str,
                                  dest: str | None = None) -> DataFrame:
     """One CSV folder per user with all report rows under the user's codes; returns the rows.
 
-    Rows are range-partitioned on (user, phone, day) before writing: partitions are balanced
-    from a sample, a user with many rows (one holding a hot code) spans as many write tasks as
-    its size needs, and a task holds few users, so each user folder gets few files.
+    The report table is range-partitioned on (code, phone) before the join with the grants:
+    the shuffle moves each report row once rather than once per entitled user, a hot code is
+    split over as many tasks as its size needs, and a user's folder gets one file per task
+    holding one of the user's codes.
     """
     reports, ent = _tables(spark, tables_dir, "apn_reports", "entitlements")
-    rows = report_quality.user_export_rows(reports, ent)
-    out = rows.repartitionByRange("user_name", "msisdn_nsk", "usage_day")
-    write_bom_csv(out, dest or run_dir(spark, "per_user_entitled_export"),
-                  partition_by=("user_name",))
-    return rows
+    spread = reports.repartitionByRange("economic_code_n", "msisdn_nsk")
+    write_bom_csv(report_quality.user_export_rows(spread, ent),
+                  dest or run_dir(spark, "per_user_entitled_export"), partition_by=("user_name",))
+    return report_quality.user_export_rows(reports, ent)
 
 
 # Logged requests ------------------------------------------------------------------------------
