@@ -126,3 +126,22 @@ def test_unknown_user_export_is_the_header(spark, data_root, scratch):
     assert rows.count() == 0
     (data,) = _csv_bytes(dest)
     assert data == ("﻿" + ",".join(rows.columns) + "\n").encode()
+
+
+def test_per_user_export_round_trip(spark, data_root, scratch):
+    from collections import Counter
+
+    from apnlens.plans import reports
+    dest = os.path.join(scratch, "per_user")
+    rows = reports.per_user_entitled_export_job(spark, os.path.join(data_root, "sf0.001"), dest=dest)
+    data_schema = rows.drop("user_name").schema
+    back = (spark.read.schema(data_schema).option("header", "true").option("multiLine", "true")
+            .option("escape", '"').csv(dest))
+    for path in glob.glob(os.path.join(dest, "user_name=*", "part-*.csv")):
+        assert open(path, "rb").read(3) == b"\xef\xbb\xbf"
+
+    def canon(row):
+        return tuple(None if v == "" else v for v in row)
+
+    got = Counter(canon(r) for r in back.select("user_name", *data_schema.fieldNames()).collect())
+    assert got == Counter(canon(r) for r in rows.collect())
