@@ -1,9 +1,10 @@
 """Feed jobs: snapshot loads, conversion, history and per-delivery audits.
 
-Every function takes *numbered lines* of the landing folder (``path, modified_at, line_no,
-line``): from ``apnlens.sources.landing.read_landing_lines`` for a folder of files, or an
-archive of lines kept as a table (``feed_lines``), which the ``*_job`` functions read.
-Only metadata reaches the driver: the newest path, one header, the list of deliveries.
+Deliveries come as *numbered lines* (``path, modified_at, line_no, line``) - an archive of
+lines kept as a table (``feed_lines``, which the ``*_job`` functions read), or a folder read with
+``apnlens.sources.landing.read_landing_lines`` - or as a ``Landing``, whose listing lets jobs
+that need only some deliveries (the newest, the ones not yet loaded) read just those files.
+Only metadata reaches the driver: the listing, the newest path, a few headers.
 """
 
 from __future__ import annotations
