@@ -96,13 +96,15 @@ def per_user_entitled_export_job(spark: SparkSession, tables_dir: str,
                                  dest: str | None = None) -> DataFrame:
     """One CSV folder per user with all report rows under the user's codes; returns the rows.
 
-    The report table is range-partitioned on (code, phone) before the join with the grants:
-    the shuffle moves each report row once rather than once per entitled user, a hot code is
-    split over as many tasks as its size needs, and a user's folder gets one file per task
-    holding one of the user's codes.
+    The report table is range-partitioned on (code, phone, row id) before the join with the
+    grants: the shuffle moves each report row once rather than once per entitled user, a hot
+    code - or even a run of identical rows - is split over as many tasks as its size needs
+    (the row id breaks ties), and a user's folder gets one file per task holding one of the
+    user's codes.
     """
     reports, ent = _tables(spark, tables_dir, "apn_reports", "entitlements")
-    spread = reports.repartitionByRange("economic_code_n", "msisdn_nsk")
+    spread = (reports.withColumn("_row", F.monotonically_increasing_id())
+              .repartitionByRange("economic_code_n", "msisdn_nsk", "_row").drop("_row"))
     write_bom_csv(report_quality.user_export_rows(spread, ent),
                   dest or run_dir(spark, "per_user_entitled_export"), partition_by=("user_name",))
     return report_quality.user_export_rows(reports, ent)
