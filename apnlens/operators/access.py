@@ -40,9 +40,11 @@ def user_codes(entitlements: DataFrame, user: str) -> DataFrame:
             .select(CODE).distinct())
 
 
-def filter_criteria(reports: DataFrame, criteria: Mapping[str, str | None]) -> DataFrame:
-    """Rows matching every supplied criterion; raises ``CriteriaError`` on bad criteria."""
-    return reports.where(criteria_predicate(parse_criteria(criteria)))
+def filter_criteria(reports: DataFrame, criteria: Mapping[str, str | None],
+                    collation: str | None = None) -> DataFrame:
+    """Rows matching every supplied criterion; raises ``CriteriaError`` on bad criteria.
+    ``collation`` loosens text comparisons (see ``criteria_predicate``)."""
+    return reports.where(criteria_predicate(parse_criteria(criteria), collation))
 
 
 def entitled_rows(reports: DataFrame, entitlements: DataFrame, user: str,

@@ -65,3 +65,13 @@ def test_bad_criteria(criteria):
 def test_criteria_keep_text_exactly():
     assert parse_criteria({"actual_apn_v": " corp ", "economic_code_n": " 007 "}) == {
         "actual_apn_v": " corp ", "economic_code_n": 7}
+
+
+def test_optional_collation_loosens_text_only(spark, tables):
+    reports, _ = tables
+    loose = access.filter_criteria(reports, {"actual_apn_v": "CORP  "}, collation="UTF8_LCASE_RTRIM")
+    assert loose.count() == 4
+    assert access.filter_criteria(reports, {"actual_apn_v": "CORP  "}).count() == 0
+    both = access.filter_criteria(reports, {"actual_apn_v": "Corp", "msisdn_nsk": "1"},
+                                  collation="UTF8_LCASE_RTRIM")
+    assert both.count() == 2

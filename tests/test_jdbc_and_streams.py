@@ -69,3 +69,14 @@ def test_command_line_load(spark, scratch):
     assert main(["load-snapshot", "--landing", landing, "--staging", os.path.join(scratch, "staging")]) == 0
     rows = read_current(spark, os.path.join(scratch, "staging")).collect()
     assert [r["msisdn"] for r in rows] == ["7"]
+
+
+def test_append_keeps_repeats_and_named_columns(spark):
+    from apnlens.sinks.jdbc import append_rows
+    url = _url()
+    spark.createDataFrame([(0, "seed")], "k bigint, v string").write.jdbc(url, "A", mode="errorifexists")
+    extra = spark.createDataFrame([("x", 1, "ignored"), ("x", 1, "ignored")], "v string, k bigint, z string")
+    assert append_rows(extra, url, "A", columns=["k", "v"]) == 2
+    assert append_rows(extra, url, "A", columns=["k", "v"]) == 2
+    got = sorted(tuple(r) for r in read_jdbc_table(spark, url, "A").collect())
+    assert got == [(0, "seed")] + [(1, "x")] * 4
