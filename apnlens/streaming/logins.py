@@ -21,24 +21,25 @@ BURST_SCHEMA = ("user_name string, window_start timestamp, window_end timestamp,
                 "batch_id bigint")
 
 
-def start_login_audit(attempts: DataFrame, credentials: DataFrame, sink_log: str,
+def start_login_audit(attempts: DataFrame, credentials: DataFrame, sink_path: str,
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Flag every distinct attempt against the directory as it arrives."""
-    directory = credentials.select("user_name", "secret_digest")
-    sink = BatchSink(attempts.sparkSession, sink_log, checkpoint)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_attempts(batch, directory).select(
-            "attempt_id", "attempted_at", "user_name", "matched")
-        sink.write(flagged, batch_id)
-
-    writer = (attempts.dropDuplicates(["attempt_id"]).writeStream
-              .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
+    """Flag every distinct attempt against the directory as it arrives.
+
+    Append-only, so it writes through Spark's Parquet file sink, which commits each micro-batch
+    exactly once in its own metadata log (compacted by Spark as it grows); read the result with
+    ``read_login_audit``. Use one sink path per checkpoint.
+    """
+    flagged = flag_attempts(attempts.dropDuplicates(["attempt_id"]),
+                            credentials.select("user_name", "secret_digest"))
+    writer = (flagged.select("attempt_id", "attempted_at", "user_name", "matched")
+              .writeStream.format("parquet").outputMode("append")
+              .option("path", sink_path).option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
 
 
-def read_login_audit(spark: SparkSession, sink_log: str) -> DataFrame:
-    return read_log(spark, sink_log, "b", StructType.fromDDL(AUDIT_SCHEMA))
+def read_login_audit(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The committed rows of the audit sink (files of unfinished batches are ignored)."""
+    return spark.read.schema(StructType.fromDDL(AUDIT_SCHEMA)).parquet(sink_path)
 
 
 def start_failed_bursts(attempts: DataFrame, credentials: DataFrame, sink_log: str,
