@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from apnlens.functions.feed_schema import (FEED_COLUMNS, FILE_DATE, STAGING_COLUMNS,
                                            delivery_label, filled)
-from apnlens.operators.landing_files import landing_files, modified_second
+from apnlens.operators.landing_files import landing_files
 from apnlens.operators.records import (assemble_records, extra_columns, file_headers,
                                        missing_feed_columns, parsed_records, surviving_records,
                                        value_by_name)
@@ -41,17 +41,6 @@ def parse_feed(lines: DataFrame) -> ParsedFeed:
     return ParsedFeed(landing_files(lines), headers, parsed_records(assemble_records(lines), headers))
 
 
-def delivery_headers(lines: DataFrame) -> DataFrame:
-    """Per delivery, oldest first when sorted by (modified_second, path): path, modified_at,
-    modified_second, header, missing (feed columns absent from the header). Reads only the
-    listing columns and line 0, never parses records."""
-    headers = file_headers(lines).select("path", "header")
-    return (landing_files(lines).join(headers, "path", "left")
-            .select("path", "modified_at", "modified_second",
-                    F.coalesce("header", F.array().cast("array<string>")).alias("header"))
-            .withColumn("missing", missing_feed_columns(F.col("header"))))
-
-
 def header_report(feed: ParsedFeed) -> DataFrame:
     """Per file: has_bom, column_count, missing_columns, extra_columns, record_count, loadable."""
     counts = feed.surviving.groupBy("path").agg(F.count(F.lit(1)).alias("record_count"))
@@ -163,7 +152,7 @@ def delivery_diff(history: DataFrame, newest: str, previous: str | None) -> Data
 
 
 __all__ = [
-    "FeedHeaderError", "ParsedFeed", "delivery_diff", "header_report", "history_rows",
-    "latest_per_subscriber", "loadable_files", "modified_second", "null_profile",
-    "parse_feed", "staging_rows", "status_changes",
+    "FeedHeaderError", "ParsedFeed", "changes_from_statuses", "delivery_diff",
+    "delivery_statuses", "header_report", "history_rows", "latest_per_subscriber",
+    "loadable_files", "null_profile", "parse_feed", "staging_rows", "status_changes",
 ]

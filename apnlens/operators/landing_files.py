@@ -26,7 +26,3 @@ def newest_file(files: DataFrame) -> DataFrame:
     """The single newest file (a top-1, planned as TakeOrderedAndProject)."""
     return files.orderBy(F.col("modified_second").desc(), F.col("path").desc()).limit(1)
 
-
-def delivery_order(files: DataFrame) -> list[Column]:
-    """Sort expressions putting deliveries oldest first."""
-    return [F.col("modified_second").asc(), F.col("path").asc()]
