@@ -34,15 +34,16 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_values(record: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """Unquoted field values; empty fields and null tokens (exact match) become null."""
-    tokens = F.array(*[F.lit(t) for t in null_tokens])
+def clean_value(field: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """One raw field as a value: unquoted; empty fields and null tokens (exact match) are null.
+    Plain expressions, so it compiles into the surrounding generated code."""
+    text = unquote(field)
+    return F.when((text == "") | text.isin(*null_tokens), F.lit(None)).otherwise(text)
 
-    def value(field: Column) -> Column:
-        text = unquote(field)
-        return F.when((text == "") | F.array_contains(tokens, text), F.lit(None)).otherwise(text)
 
-    return F.transform(raw_fields(record), value)
+def field_values(record: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """All field values of a record as an array (see ``clean_value``)."""
+    return F.transform(raw_fields(record), lambda f: clean_value(f, null_tokens))
 
 
 def header_names(record: Column) -> Column:

@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apnlens.functions.csv_fields import field_values, header_names, quote_count, raw_fields
+from apnlens.functions.csv_fields import (clean_value, field_values, header_names, quote_count,
+                                          raw_fields)
 from apnlens.functions.feed_schema import BOM, FEED_COLUMNS
 
 BLOCK_LINES = 1 << 20
@@ -130,11 +131,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def parsed_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data records with fields: path, line_no, record, fields, field_count, header, header_count."""
-    data = records.where(F.col("line_no") > 0).select(
-        "path", "line_no", "record",
-        field_values(F.col("record")).alias("fields"),
-        F.size(raw_fields(F.col("record"))).alias("field_count"))
+    """Data records with fields: path, line_no, record, raw (fields as in the file), fields
+    (values), field_count, header, header_count. Picking columns with ``value_by_name`` or
+    ``value_at`` reads ``raw`` and cleans only the fields picked."""
+    data = (records.where(F.col("line_no") > 0)
+            .withColumn("raw", raw_fields(F.col("record")))
+            .select("path", "line_no", "record", "raw",
+                    field_values(F.col("record")).alias("fields"),
+                    F.size("raw").alias("field_count")))
     return data.join(headers.select("path", "header", "header_count"), "path")
 
 
@@ -151,12 +155,12 @@ def dropped_records(parsed: DataFrame) -> DataFrame:
 def value_by_name(name: str) -> Column:
     """The record's value for header column ``name``; null if absent or beyond a short record."""
     position = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    return F.when(position > 0, F.try_element_at(F.col("fields"), position))
+    return clean_value(F.when(position > 0, F.try_element_at(F.col("raw"), position)))
 
 
 def value_at(index: int) -> Column:
     """The record's value at 0-based ``index``; null beyond a short record."""
-    return F.try_element_at(F.col("fields"), F.lit(index + 1))
+    return clean_value(F.try_element_at(F.col("raw"), F.lit(index + 1)))
 
 
 def feed_values(parsed: DataFrame, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
