@@ -117,17 +117,21 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: path, header (names on line 0), header_count, has_bom.
+    """One row per file: path, header (names on line 0), header_count, has_bom, and
+    feed_positions (1-based position of each feed column in the header, 0 if absent).
 
     Reads line 0 of each file only (a filter pushed into the scan), so it is cheap to compute
     on its own, and small enough for the adaptive planner to broadcast.
     """
     head = lines.where(F.col("line_no") == 0).withColumn("line", without_cr(F.col("line")))
+    header = header_names(F.col("line"))
+    positions = F.array(*[F.array_position(header, F.lit(c)).cast("int") for c in FEED_COLUMNS])
     return head.select(
         "path",
-        header_names(F.col("line")).alias("header"),
-        F.size(header_names(F.col("line"))).alias("header_count"),
-        F.col("line").startswith(BOM).alias("has_bom"))
+        header.alias("header"),
+        F.size(header).alias("header_count"),
+        F.col("line").startswith(BOM).alias("has_bom"),
+        positions.alias("feed_positions"))
 
 
 def parsed_records(records: DataFrame, headers: DataFrame) -> DataFrame:
@@ -139,7 +143,7 @@ def parsed_records(records: DataFrame, headers: DataFrame) -> DataFrame:
             .select("path", "line_no", "record", "raw",
                     field_values(F.col("record")).alias("fields"),
                     F.size("raw").alias("field_count")))
-    return data.join(headers.select("path", "header", "header_count"), "path")
+    return data.join(headers.select("path", "header", "header_count", "feed_positions"), "path")
 
 
 def surviving_records(parsed: DataFrame) -> DataFrame:
@@ -153,8 +157,12 @@ def dropped_records(parsed: DataFrame) -> DataFrame:
 
 
 def value_by_name(name: str) -> Column:
-    """The record's value for header column ``name``; null if absent or beyond a short record."""
-    position = F.array_position(F.col("header"), F.lit(name)).cast("int")
+    """The record's value for header column ``name``; null if absent or beyond a short record.
+    Feed columns use the positions computed once per file with the header."""
+    if name in FEED_COLUMNS:
+        position = F.col("feed_positions")[FEED_COLUMNS.index(name)]
+    else:
+        position = F.array_position(F.col("header"), F.lit(name)).cast("int")
     return clean_value(F.when(position > 0, F.try_element_at(F.col("raw"), position)))
 
 
