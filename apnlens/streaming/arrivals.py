@@ -49,7 +49,7 @@ def start_arrival_log(arrivals: DataFrame, sink_log: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """``arrivals`` is a stream of (path, arrived_at, modified_at), one row per new file."""
     spark = arrivals.sparkSession
-    sink = BatchSink(spark, sink_log, checkpoint)
+    sink = BatchSink(spark, sink_log, checkpoint, StructType.fromDDL(ARRIVAL_SCHEMA))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         logged = read_arrival_log(spark, sink_log)

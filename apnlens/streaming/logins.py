@@ -55,7 +55,7 @@ def start_failed_bursts(attempts: DataFrame, credentials: DataFrame, sink_log: s
     counts = (failed.groupBy("user_name", F.window("attempted_at", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("failed")))
 
-    sink = BatchSink(attempts.sparkSession, sink_log, checkpoint)
+    sink = BatchSink(attempts.sparkSession, sink_log, checkpoint, StructType.fromDDL(BURST_SCHEMA))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("user_name", F.col("w.start").alias("window_start"),

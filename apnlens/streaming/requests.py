@@ -26,7 +26,7 @@ def start_request_status(requests: DataFrame, reports: DataFrame, gate: DataFram
     report_counts = key_counts(reports).checkpoint()
     gate_counts = key_counts(gate).checkpoint()
     grants = granted_codes(entitlements).checkpoint()
-    sink = BatchSink(requests.sparkSession, sink_log, checkpoint)
+    sink = BatchSink(requests.sparkSession, sink_log, checkpoint, StructType.fromDDL(STATUS_SCHEMA))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         out = outcomes_from_counts(batch, report_counts, gate_counts, grants).select(

@@ -145,3 +145,19 @@ def test_per_user_export_round_trip(spark, data_root, scratch):
 
     got = Counter(canon(r) for r in back.select("user_name", *data_schema.fieldNames()).collect())
     assert got == Counter(canon(r) for r in rows.collect())
+
+
+def test_folded_log_reads_every_batch_once(spark, scratch):
+    from apnlens.sinks.committed import fold_log, read_log
+    from apnlens.streaming.triggers import BatchSink
+    log = os.path.join(scratch, "sink")
+    schema = spark.createDataFrame([], "n int").schema
+    sink = BatchSink(spark, log, "/ck/one", schema, fold_every=2)
+    for n in range(5):
+        assert sink.write(spark.createDataFrame([(n,)], "n int"), n) is True
+    assert sink.write(spark.createDataFrame([(99,)], "n int"), 1) is False     # replay skipped
+    folds = [d for d in os.listdir(log) if d.startswith("foldb")]
+    assert len(folds) == 2
+    assert sorted(r["n"] for r in read_log(spark, log, "b", schema).collect()) == [0, 1, 2, 3, 4]
+    fold_log(spark, log, "b", schema)
+    assert sorted(r["n"] for r in read_log(spark, log, "b", schema).collect()) == [0, 1, 2, 3, 4]
