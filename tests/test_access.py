@@ -75,3 +75,24 @@ def test_optional_collation_loosens_text_only(spark, tables):
     both = access.filter_criteria(reports, {"actual_apn_v": "Corp", "msisdn_nsk": "1"},
                                   collation="UTF8_LCASE_RTRIM")
     assert both.count() == 2
+
+
+TRICKY = ["", " ", "0", "007", " 42 ", "+5", "-3", "x12", "1.0", "1e3", "12 3", "9223372036854775807",
+          "9223372036854775808", "-9223372036854775808", "\t7"]
+
+
+def test_single_and_logged_criteria_agree(spark):
+    from apnlens.functions.criteria import with_request_criteria
+    rows = [(i, "u", value, "", value, "") for i, value in enumerate(TRICKY)]
+    logged = with_request_criteria(spark.createDataFrame(
+        rows, "request_id int, user_name string, msisdn_nsk string, actual_apn_v string, "
+              "economic_code_n string, kit_number_v string"))
+    got = {r["request_id"]: (r["valid"], r["m_msisdn_nsk"]) for r in logged.collect()}
+    for i, value in enumerate(TRICKY):
+        try:
+            parsed = parse_criteria({"msisdn_nsk": value, "economic_code_n": value})
+            expected = (True, parsed["msisdn_nsk"])
+        except CriteriaError:
+            expected = (False, None)
+        valid, number = got[i]
+        assert (valid, number if valid else None) == expected, value
