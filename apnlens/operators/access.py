@@ -22,6 +22,7 @@ from apnlens.functions.criteria import criteria_predicate, parse_criteria
 CODE = "economic_code_n"
 USER = "user_name"
 
+# The message the report screen shows for each search outcome, word for word.
 STATUS_MESSAGES = {
     "found": "Some records were found!",
     "no_record": "There was no record!",
