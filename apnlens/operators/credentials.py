@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apnlens.functions.time import utc_day
+
 USER, DIGEST = "user_name", "secret_digest"
 
 
@@ -49,7 +51,7 @@ def grants_without_credentials(entitlements: DataFrame, credentials: DataFrame)
 def daily_login_summary(flagged: DataFrame) -> DataFrame:
     """Per UTC day: attempts, matched, unmatched and distinct users, one count per attempt_id."""
     return (distinct_attempts(flagged)
-            .groupBy(F.to_date("attempted_at").alias("day"))
+            .groupBy(utc_day(F.col("attempted_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.count_if("matched").alias("matched"),
                  F.count_if(~F.col("matched")).alias("unmatched"),

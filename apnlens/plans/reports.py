@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apnlens.functions.time import utc_day
 from apnlens.operators import access, report_quality
 from apnlens.operators.request_matching import match_estimates, request_outcomes
 from apnlens.session import run_dir
@@ -132,7 +133,7 @@ def request_result_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def request_outcomes_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per UTC day and outcome, with distinct users."""
     return (_outcomes(spark, tables_dir)
-            .groupBy(F.to_date("requested_at").alias("day"), "status")
+            .groupBy(utc_day(F.col("requested_at")).alias("day"), "status")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.countDistinct("user_name").alias("users")))
 

@@ -96,3 +96,16 @@ def test_single_and_logged_criteria_agree(spark):
             expected = (False, None)
         valid, number = got[i]
         assert (valid, number if valid else None) == expected, value
+
+
+def test_utc_day_ignores_the_session_time_zone(spark):
+    import datetime
+
+    from apnlens.functions.time import utc_day
+    late = datetime.datetime(2026, 6, 1, 23, 30, tzinfo=datetime.timezone.utc)
+    df = spark.createDataFrame([(late,)], "t timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tehran")
+    try:
+        assert df.select(utc_day(df["t"]).alias("d")).first()["d"] == datetime.date(2026, 6, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
