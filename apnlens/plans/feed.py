@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -41,10 +43,14 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass(frozen=True)
 class Landing:
     """A landing folder as a listing (path, modified_at) plus a reader of numbered lines for
-    chosen deliveries, so jobs that need one or a few files read only those."""
+    chosen deliveries, so jobs that need one or a few files read only those.
+
+    ``persist_reads`` marks sources whose lines are costly to recompute (text files, numbered
+    on every read); jobs keep such lines persisted while they work on them."""
 
     files: DataFrame
     read: Callable[[list[str] | None], DataFrame]
+    persist_reads: bool = False
 
     def lines(self, paths: list[str] | None = None) -> DataFrame:
         return self.read(paths)
@@ -60,7 +66,22 @@ class Landing:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
         """A folder of files: the listing reads no contents; paths are full URIs."""
         files = list_landing_files(spark, folder).select("path", "modified_at")
-        return cls(files, lambda paths: read_landing_lines(spark, folder, paths=paths))
+        return cls(files, lambda paths: read_landing_lines(spark, folder, paths=paths),
+                   persist_reads=True)
+
+
+@contextmanager
+def _held(lines: DataFrame, landing: Landing) -> Iterator[DataFrame]:
+    """``lines``, persisted (memory, then disk) for the duration of a job when the source is
+    costly to re-read; released afterwards. Lost blocks are recomputed from the lineage."""
+    if not landing.persist_reads:
+        yield lines
+        return
+    held = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
 
 
 def as_landing(source: "Landing | DataFrame") -> "Landing":
@@ -97,24 +118,27 @@ def _newest_path(landing: Landing) -> str:
     return row["path"]
 
 
-def _newest_feed(source: "Landing | DataFrame") -> tuple[ops.ParsedFeed, list[str]]:
-    landing = as_landing(source)
-    newest = _newest_path(landing)
-    feed = ops.parse_feed(landing.lines([newest]))
+def _parsed_with_header(lines: DataFrame) -> tuple[ops.ParsedFeed, list[str]]:
+    feed = ops.parse_feed(lines)
     head = feed.headers.select("header").first()
     return feed, (list(head["header"]) if head else [])
 
 
-def snapshot_rows(lines: "Landing | DataFrame", label: str = DEFAULT_LABEL) -> DataFrame:
-    """Cleaned rows of the newest delivery; raises ``FeedHeaderError`` if its header lacks a
-    feed column (before anything is written)."""
-    feed, header = _newest_feed(lines)
+def _snapshot_from(lines: DataFrame, label: str) -> DataFrame:
+    feed, header = _parsed_with_header(lines)
     missing = [c for c in FEED_COLUMNS if c not in header]
     if missing:
         raise ops.FeedHeaderError(f"newest delivery lacks feed columns {missing}")
     return ops.staging_rows(feed.surviving, label)
 
 
+def snapshot_rows(lines: "Landing | DataFrame", label: str = DEFAULT_LABEL) -> DataFrame:
+    """Cleaned rows of the newest delivery; raises ``FeedHeaderError`` if its header lacks a
+    feed column (before anything is written)."""
+    landing = as_landing(lines)
+    return _snapshot_from(landing.lines([_newest_path(landing)]), label)
+
+
 def load_snapshot(lines: "Landing | DataFrame", staging_table: str, label: str = DEFAULT_LABEL) -> str:
     """Replace the staging table with the cleaned newest delivery; returns the new version.
 
@@ -122,17 +146,21 @@ def load_snapshot(lines: "Landing | DataFrame", staging_table: str, label: str =
     only once fully committed, so an unreadable or incomplete delivery leaves staging as it was.
     A header-only delivery empties staging.
     """
-    return replace_table(snapshot_rows(lines, label), staging_table)
+    landing = as_landing(lines)
+    with _held(landing.lines([_newest_path(landing)]), landing) as newest:
+        return replace_table(_snapshot_from(newest, label), staging_table)
 
 
 def convert_newest_to_parquet(lines: "Landing | DataFrame", dest_table: str) -> str:
     """Write the newest delivery as Parquet with all its columns, as named in its header and
     in file order, values as text and nulls kept; returns the committed version folder."""
-    feed, header = _newest_feed(lines)
-    if not header or any(not name for name in header) or len(set(header)) != len(header):
-        raise ops.FeedHeaderError(f"header {header!r} cannot name Parquet columns")
-    rows = feed.surviving.select(*[value_at(i).alias(name) for i, name in enumerate(header)])
-    return replace_table(rows, dest_table)
+    landing = as_landing(lines)
+    with _held(landing.lines([_newest_path(landing)]), landing) as newest:
+        feed, header = _parsed_with_header(newest)
+        if not header or any(not name for name in header) or len(set(header)) != len(header):
+            raise ops.FeedHeaderError(f"header {header!r} cannot name Parquet columns")
+        rows = feed.surviving.select(*[value_at(i).alias(name) for i, name in enumerate(header)])
+        return replace_table(rows, dest_table)
 
 
 # Every delivery ----------------------------------------------------------------------------------
@@ -171,19 +199,21 @@ def _run_key(keys: list[str]) -> str:
     return hashlib.sha1("|".join(sorted(keys)).encode()).hexdigest()[:20]
 
 
-def _pending(source: "Landing | DataFrame", log: str) -> tuple[list, list[str], DataFrame]:
+@contextmanager
+def _pending(source: "Landing | DataFrame", log: str) -> Iterator[tuple[list, list[str], DataFrame]]:
     """Deliveries not yet recorded in ``log``, chosen from the listing alone and then read:
-    (loadable ones oldest first, paths of those lacking feed columns, their numbered lines)."""
+    yields (loadable ones oldest first, paths of those lacking feed columns, their numbered
+    lines, held for the duration of the block)."""
     landing = as_landing(source)
     spark = landing.files.sparkSession
     done = set(partition_values(spark, log, "r", "delivery")) | set(
         partition_values(spark, log, "m", "delivery"))
     todo = [r for r in _listing(landing) if _delivery_key(r) not in done]
-    lines = landing.lines([r["path"] for r in todo])
-    headers = _headers(lines) if todo else {}
-    pending = [r for r in todo if headers.get(r["path"]) and not _missing(headers[r["path"]])]
-    skipped = [r["path"] for r in todo if r not in pending]
-    return pending, skipped, lines
+    with _held(landing.lines([r["path"] for r in todo]), landing) as lines:
+        headers = _headers(lines) if todo else {}
+        pending = [r for r in todo if headers.get(r["path"]) and not _missing(headers[r["path"]])]
+        skipped = [r["path"] for r in todo if r not in pending]
+        yield pending, skipped, lines
 
 
 def _with_delivery(rows: DataFrame, pending: list) -> DataFrame:
@@ -198,17 +228,17 @@ def append_history(lines: "Landing | DataFrame", history_log: str) -> tuple[list
     already committed are skipped, so each delivery (path and modification time) is written
     once, also across restarts. Deliveries lacking feed columns are skipped and reported.
     Returns (appended paths oldest first, skipped paths)."""
-    pending, skipped, read = _pending(lines, history_log)
-    for path in skipped:
-        log.warning("history skips %s: feed columns missing", path)
-    if pending:
-        mine = read.where(F.col("path").isin([r["path"] for r in pending]))
-        rows = ops.history_rows(ops.parse_feed(mine)).select("path", *STAGING_COLUMNS)
-        keys = [_delivery_key(r) for r in pending]
-        write_once(_with_delivery(rows, pending), history_log, "r", _run_key(keys),
-                   partition_by=("delivery",))
-        _mark_done(read.sparkSession, history_log, keys)
-    return [r["path"] for r in pending], skipped
+    with _pending(lines, history_log) as (pending, skipped, read):
+        for path in skipped:
+            log.warning("history skips %s: feed columns missing", path)
+        if pending:
+            mine = read.where(F.col("path").isin([r["path"] for r in pending]))
+            rows = ops.history_rows(ops.parse_feed(mine)).select("path", *STAGING_COLUMNS)
+            keys = [_delivery_key(r) for r in pending]
+            write_once(_with_delivery(rows, pending), history_log, "r", _run_key(keys),
+                       partition_by=("delivery",))
+            _mark_done(read.sparkSession, history_log, keys)
+        return [r["path"] for r in pending], skipped
 
 
 def _mark_done(spark: SparkSession, log: str, keys: list[str]) -> None:
@@ -254,20 +284,21 @@ def merge_latest_subscribers(lines: "Landing | DataFrame", current_table: str, a
     line_no), so merging is a ``max_by`` per msisdn, and re-applying a delivery (after a crash
     between the merge and its record in ``applied_log``) changes nothing.
     """
-    pending, _, read = _pending(lines, applied_log)
-    spark = read.sparkSession
-    existing = current_version(spark, current_table)
-    if not pending:
-        if existing is None:
-            raise FileNotFoundError("no loadable delivery to merge")
-        return existing
-    mine = read.where(F.col("path").isin([r["path"] for r in pending]))
-    candidates = history(mine).select(*ORDER_COLUMNS, *STAGING_COLUMNS)
-    if existing:
-        candidates = candidates.unionByName(spark.read.parquet(existing))
-    version = replace_table(ops.latest_per_subscriber(candidates, keep=ORDER_COLUMNS), current_table)
-    _mark_done(spark, applied_log, [_delivery_key(r) for r in pending])
-    return version
+    with _pending(lines, applied_log) as (pending, _, read):
+        spark = read.sparkSession
+        existing = current_version(spark, current_table)
+        if not pending:
+            if existing is None:
+                raise FileNotFoundError("no loadable delivery to merge")
+            return existing
+        mine = read.where(F.col("path").isin([r["path"] for r in pending]))
+        candidates = history(mine).select(*ORDER_COLUMNS, *STAGING_COLUMNS)
+        if existing:
+            candidates = candidates.unionByName(spark.read.parquet(existing))
+        version = replace_table(ops.latest_per_subscriber(candidates, keep=ORDER_COLUMNS),
+                                current_table)
+        _mark_done(spark, applied_log, [_delivery_key(r) for r in pending])
+        return version
 
 
 STATUS_SCHEMA = StructType([StructField("msisdn", StringType()), StructField("path", StringType()),
@@ -278,14 +309,14 @@ STATUS_SCHEMA = StructType([StructField("msisdn", StringType()), StructField("pa
 def append_delivery_statuses(lines: "Landing | DataFrame", status_log: str) -> list[str]:
     """Record each new delivery's per-subscriber mvpn_status, once per delivery (also across
     restarts); returns the paths applied."""
-    pending, _, read = _pending(lines, status_log)
-    if pending:
-        mine = read.where(F.col("path").isin([r["path"] for r in pending]))
-        keys = [_delivery_key(r) for r in pending]
-        write_once(_with_delivery(ops.delivery_statuses(history(mine)), pending), status_log, "r",
-                   _run_key(keys), partition_by=("delivery",))
-        _mark_done(read.sparkSession, status_log, keys)
-    return [r["path"] for r in pending]
+    with _pending(lines, status_log) as (pending, _, read):
+        if pending:
+            mine = read.where(F.col("path").isin([r["path"] for r in pending]))
+            keys = [_delivery_key(r) for r in pending]
+            write_once(_with_delivery(ops.delivery_statuses(history(mine)), pending), status_log,
+                       "r", _run_key(keys), partition_by=("delivery",))
+            _mark_done(read.sparkSession, status_log, keys)
+        return [r["path"] for r in pending]
 
 
 def read_status_changes(spark: SparkSession, status_log: str) -> DataFrame:
