@@ -26,6 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True)
     load.add_argument("--staging", required=True)
     load.add_argument("--label", default=DEFAULT_LABEL)
+    load.add_argument("--quarantine", help="also store the skipped records in this table")
     refresh = sub.add_parser("refresh")
     refresh.add_argument("--landing", required=True)
     refresh.add_argument("--staging", required=True)
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     landing = feed.Landing.from_folder(spark, args.landing)
     if args.command == "load-snapshot":
-        print(feed.load_snapshot(landing, args.staging, args.label))
+        print(feed.load_snapshot(landing, args.staging, args.label, args.quarantine))
     elif args.command == "convert":
         print(feed.convert_newest_to_parquet(landing, args.dest))
     elif args.command == "append-history":

@@ -139,16 +139,21 @@ def snapshot_rows(lines: "Landing | DataFrame", label: str = DEFAULT_LABEL) -> D
     return _snapshot_from(landing.lines([_newest_path(landing)]), label)
 
 
-def load_snapshot(lines: "Landing | DataFrame", staging_table: str, label: str = DEFAULT_LABEL) -> str:
+def load_snapshot(lines: "Landing | DataFrame", staging_table: str, label: str = DEFAULT_LABEL,
+                  quarantine_table: str | None = None) -> str:
     """Replace the staging table with the cleaned newest delivery; returns the new version.
 
     The header is validated before anything is written, and the new version becomes current
     only once fully committed, so an unreadable or incomplete delivery leaves staging as it was.
-    A header-only delivery empties staging.
+    A header-only delivery empties staging. With ``quarantine_table``, the records the load
+    skips (more fields than the header) are stored there too, as a new version.
     """
     landing = as_landing(lines)
     with _held(landing.lines([_newest_path(landing)]), landing) as newest:
-        return replace_table(_snapshot_from(newest, label), staging_table)
+        version = replace_table(_snapshot_from(newest, label), staging_table)
+        if quarantine_table:
+            replace_table(bad_lines(newest), quarantine_table)
+        return version
 
 
 def convert_newest_to_parquet(lines: "Landing | DataFrame", dest_table: str) -> str:

@@ -66,9 +66,12 @@ def test_command_line_load(spark, scratch):
     header = ",".join(FEED_COLUMNS)
     with open(os.path.join(landing, "mvpn_20260101_20260102.csv"), "w", encoding="utf-8") as handle:
         handle.write(header + "\n" + ",".join(["7"] * 20) + "\n" + ",".join(["8"] * 21) + "\n")
-    assert main(["load-snapshot", "--landing", landing, "--staging", os.path.join(scratch, "staging")]) == 0
+    assert main(["load-snapshot", "--landing", landing, "--staging", os.path.join(scratch, "staging"),
+                 "--quarantine", os.path.join(scratch, "quarantine")]) == 0
     rows = read_current(spark, os.path.join(scratch, "staging")).collect()
     assert [r["msisdn"] for r in rows] == ["7"]
+    skipped = read_current(spark, os.path.join(scratch, "quarantine")).collect()
+    assert [(r["line_no"], r["field_count"], r["header_count"]) for r in skipped] == [(2, 21, 20)]
 
 
 def test_append_keeps_repeats_and_named_columns(spark):
