@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--checkpoint", required=True)
     refresh.add_argument("--label", default=DEFAULT_LABEL)
     refresh.add_argument("--interval", default="600 seconds")
+    refresh.add_argument("--quarantine", help="also store each load's skipped records here")
     convert = sub.add_parser("convert")
     convert.add_argument("--landing", required=True)
     convert.add_argument("--dest", required=True)
@@ -52,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     from apnlens.streaming import refresh
     if args.command == "refresh":
         refresh.start_snapshot_refresh(spark, args.landing, args.staging, args.checkpoint,
-                                       label=args.label, interval=args.interval)
+                                       label=args.label, interval=args.interval,
+                                       quarantine_table=args.quarantine)
         spark.streams.awaitAnyTermination()
         return 0
     landing = feed.Landing.from_folder(spark, args.landing)
