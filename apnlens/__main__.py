@@ -6,6 +6,8 @@ Commands:
   convert         write the newest delivery as Parquet with its own columns
   append-history  append every delivery not yet in the history table
   quarantine      store over-long records of every delivery for audit
+  export          export one user's search from report tables as BOM CSV (entitled rows, or
+                  with --gate every matching row once a gate row carries a user-held code)
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from apnlens.functions.criteria import REPORT_KEYS
 from apnlens.functions.feed_schema import DEFAULT_LABEL
 from apnlens.session import build_session
 from apnlens.sources.landing import read_landing_lines
@@ -43,14 +46,27 @@ def _parser() -> argparse.ArgumentParser:
     quarantine = sub.add_parser("quarantine")
     quarantine.add_argument("--landing", required=True)
     quarantine.add_argument("--dest", required=True)
+    export = sub.add_parser("export")
+    export.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
+    export.add_argument("--user", required=True)
+    for key in REPORT_KEYS:
+        export.add_argument("--" + key, default="")
+    export.add_argument("--gate", action="store_true")
+    export.add_argument("--dest", required=True)
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"apnlens-{args.command}")
-    from apnlens.plans import feed
+    from apnlens.plans import feed, reports
     from apnlens.streaming import refresh
+    if args.command == "export":
+        criteria = {key: getattr(args, key) for key in REPORT_KEYS}
+        job = reports.gated_report_export_job if args.gate else reports.entitled_report_export_job
+        job(spark, args.tables, user=args.user, criteria=criteria, dest=args.dest)
+        print(args.dest)
+        return 0
     if args.command == "refresh":
         refresh.start_snapshot_refresh(spark, args.landing, args.staging, args.checkpoint,
                                        label=args.label, interval=args.interval,

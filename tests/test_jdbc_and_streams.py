@@ -83,3 +83,18 @@ def test_append_keeps_repeats_and_named_columns(spark):
     assert append_rows(extra, url, "A", columns=["k", "v"]) == 2
     got = sorted(tuple(r) for r in read_jdbc_table(spark, url, "A").collect())
     assert got == [(0, "seed")] + [(1, "x")] * 4
+
+
+def test_command_line_export(spark, data_root, scratch):
+    import glob
+    import os
+
+    from apnlens.__main__ import main
+    dest = os.path.join(scratch, "export")
+    assert main(["export", "--tables", os.path.join(data_root, "sf0.001"), "--user", "ebr.ops",
+                 "--actual_apn_v", "internet", "--dest", dest]) == 0
+    data = b"".join(open(p, "rb").read() for p in glob.glob(os.path.join(dest, "part-*.csv")))
+    assert data.startswith(b"\xef\xbb\xbfmsisdn_nsk,")
+    with pytest.raises(ValueError):
+        main(["export", "--tables", os.path.join(data_root, "sf0.001"), "--user", "ebr.ops",
+              "--dest", os.path.join(scratch, "none")])
