@@ -1,6 +1,7 @@
 """Command line: ``spark-submit -m apnlens <command> ...`` or ``python -m apnlens <command> ...``.
 
 Commands:
+  latest          name the newest delivery of a landing folder, with its line count
   load-snapshot   replace staging with the cleaned newest delivery of a landing folder (once)
   refresh         keep staging current on file arrivals and every --interval (runs until stopped)
   convert         write the newest delivery as Parquet with its own columns
@@ -25,6 +26,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="apnlens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
+    latest = sub.add_parser("latest")
+    latest.add_argument("--landing", required=True)
     load = sub.add_parser("load-snapshot")
     load.add_argument("--landing", required=True)
     load.add_argument("--staging", required=True)
@@ -74,7 +77,10 @@ def main(argv: list[str] | None = None) -> int:
         spark.streams.awaitAnyTermination()
         return 0
     landing = feed.Landing.from_folder(spark, args.landing)
-    if args.command == "load-snapshot":
+    if args.command == "latest":
+        row = feed.latest_file(landing).first()
+        print(row["path"], row["modified_at"].isoformat(), row["line_count"])
+    elif args.command == "load-snapshot":
         print(feed.load_snapshot(landing, args.staging, args.label, args.quarantine))
     elif args.command == "convert":
         print(feed.convert_newest_to_parquet(landing, args.dest))

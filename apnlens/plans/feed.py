@@ -104,8 +104,11 @@ def _missing(header: list[str] | None) -> list[str]:
 
 # The newest delivery --------------------------------------------------------------------------
 
-def latest_file(lines: DataFrame) -> DataFrame:
-    """path, modified_at, modified_second, line_count of the newest delivery."""
+def latest_file(lines: "Landing | DataFrame") -> DataFrame:
+    """path, modified_at, modified_second, line_count of the newest delivery. From a folder,
+    the newest file is chosen from the listing and only that file is read to count lines."""
+    if isinstance(lines, Landing):
+        lines = lines.lines([_newest_path(lines)])
     return newest_file(landing_files(lines)).select(
         "path", "modified_at", "modified_second", "line_count")
 
