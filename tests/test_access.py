@@ -26,7 +26,7 @@ def tables(spark):
     ("u1", {"kit_number_v": "K9"}, 0, 0, "denied"),
     ("u9", {"msisdn_nsk": "1"}, 2, 0, "denied"),
     ("u1", {"msisdn_nsk": " 1 ", "actual_apn_v": ""}, 2, 2, "found"),
-    ("u1", {"kit_number_v": "x' OR '1'='1"}, 0, 0, "denied"),
+    ("u1", {"kit_number_v": "x' OR '1'='1"}, 0, 0, "denied"),   # made-up injection attempt
     ("u1", {"actual_apn_v": "corp "}, 0, 0, "denied"),
 ])
 def test_search(spark, tables, user, criteria, filtered, entitled, status):

@@ -35,6 +35,7 @@ def test_reload_replaces_rows_and_refuses_bad_input_first(spark):
     header = ",".join(FEED_COLUMNS)
     good = lines_df(spark, {"d/a.csv": (header + "\n" + ",".join(["1"] * 20) + "\n", 100)})
     assert truncate_reload(snapshot_rows(good), url, "STAGING", num_partitions=2) == 1
+    # A made-up delivery whose header misnames a feed column.
     broken = lines_df(spark, {"d/b.csv": (header.replace("msisdn", "msisdn_no") + "\n1\n", 200)})
     with pytest.raises(FeedHeaderError):
         truncate_reload(snapshot_rows(broken), url, "STAGING")

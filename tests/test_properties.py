@@ -37,7 +37,7 @@ def _requests():
     values = {"msisdn_nsk": ["", "3", " 7 ", "x12", "+5", "99999999999999999999"],
               "actual_apn_v": ["", "corp", "corp ", "nope"],
               "economic_code_n": ["", "90", "10", " ", "1.0"],
-              "kit_number_v": ["", "K1", "K2", "x' OR '1'='1"]}
+              "kit_number_v": ["", "K1", "K2", "x' OR '1'='1"]}   # last one: made-up injection
     out = []
     for i, combo in enumerate(itertools.product(*values.values())):
         user = ["u1", "u2", "U1", "u3 ", "u4", "nobody"][i % 6]
