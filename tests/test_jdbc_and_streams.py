@@ -42,6 +42,9 @@ def test_reload_replaces_rows_and_refuses_bad_input_first(spark):
     assert table_row_count(spark, url, "STAGING") == 1
     kept = read_jdbc_table(spark, url, "STAGING").first()
     assert kept["msisdn"] == "1" and kept["FileDate"] == "20230810_20230811"
+    too_long = lines_df(spark, {"d/c.csv": (header + "\n" + ",".join(["9" * 300] * 20) + "\n", 300)})
+    with pytest.raises(Exception):
+        truncate_reload(snapshot_rows(too_long), url, "STAGING")   # VARCHAR(200) still enforced
 
 
 def test_arrival_targets_with_ties_and_carry(spark):
