@@ -7,6 +7,7 @@ Commands:
   convert         write the newest delivery as Parquet with its own columns
   append-history  append every delivery not yet in the history table
   quarantine      store over-long records of every delivery for audit
+  status          the outcome message of one user's search (found, no record, denied)
   export          export one user's search from report tables as BOM CSV (entitled rows, or
                   with --gate every matching row once a gate row carries a user-held code)
 """
@@ -50,10 +51,12 @@ def _parser() -> argparse.ArgumentParser:
     quarantine.add_argument("--landing", required=True)
     quarantine.add_argument("--dest", required=True)
     export = sub.add_parser("export")
-    export.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
-    export.add_argument("--user", required=True)
-    for key in REPORT_KEYS:
-        export.add_argument("--" + key, default="")
+    status = sub.add_parser("status")
+    for search in (export, status):
+        search.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
+        search.add_argument("--user", required=True)
+        for key in REPORT_KEYS:
+            search.add_argument("--" + key, default="")
     export.add_argument("--gate", action="store_true")
     export.add_argument("--dest", required=True)
     return parser
@@ -64,6 +67,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"apnlens-{args.command}")
     from apnlens.plans import feed, reports
     from apnlens.streaming import refresh
+    if args.command == "status":
+        criteria = {key: getattr(args, key) for key in REPORT_KEYS}
+        row = reports.report_status_check_job(spark, args.tables, user=args.user,
+                                              criteria=criteria).first()
+        print(row["status"], row["message"], sep="\t")
+        return 0
     if args.command == "export":
         criteria = {key: getattr(args, key) for key in REPORT_KEYS}
         job = reports.gated_report_export_job if args.gate else reports.entitled_report_export_job

@@ -102,3 +102,12 @@ def test_command_line_export(spark, data_root, scratch):
     with pytest.raises(ValueError):
         main(["export", "--tables", os.path.join(data_root, "sf0.001"), "--user", "ebr.ops",
               "--dest", os.path.join(scratch, "none")])
+
+
+def test_command_line_status(data_root, capsys):
+    import os
+
+    from apnlens.__main__ import main
+    assert main(["status", "--tables", os.path.join(data_root, "sf0.001"), "--user", "nobody",
+                 "--actual_apn_v", "internet"]) == 0
+    assert capsys.readouterr().out.strip().split("\t")[0] == "denied"
