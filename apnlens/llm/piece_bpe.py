@@ -6,14 +6,13 @@ import codecs
 import hashlib
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from apnlens.llm.words import WordTable, slices
+from apnlens.llm.words import WordTable, slices, split_at_spaces
 
 SPACE = "▁"
 #: Symbols are piece ids, or this plus the code point for characters that are no piece.
@@ -140,7 +139,14 @@ class Pieces:
         return hits[~(later & np.isin(word[hits], word[own[low]]))] if low.any() else hits
 
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
-        """The ids of each word with a space put before it, as little-endian 32-bit integers."""
+        """The ids of each word with a space put before it, as little-endian 32-bit integers.
+
+        Words are merged some thousands at a time, so that their arrays stay in the processor's
+        cache.
+        """
+        return [ids for i in range(0, len(words), 8192) for ids in self._encode_some(words[i:i + 8192])]
+
+    def _encode_some(self, words: list[str]) -> list[bytes]:
         text = "".join([SPACE + word for word in words]).replace(" ", SPACE)
         symbols = self.first[np.frombuffer(text.encode("utf-32-le"), np.uint32)].astype(np.int64)
         ids, word = self.merge(symbols, np.fromiter(map(len, words), np.int64, len(words)) + 1)
@@ -156,17 +162,10 @@ class Pieces:
         ends = (np.cumsum(np.bincount(word, minlength=len(words))) * 4).tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, word by word: no piece runs from one word into the next."""
-        encoded = []
-        for run in slices(texts):
-            parts = [_split(text) for text in run]
-            ids = self.words.of(list(chain.from_iterable(parts)))
-            at = 0
-            for own in parts:
-                encoded.append(b"".join(ids[at:at + len(own)]))
-                at += len(own)
-        return encoded
+        return [ids for run in slices(texts)
+                for ids in self.words.joined(split_at_spaces(run, f"^ |  | $|^$|{SPACE}", _split))]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, without the space that encoding puts first."""
@@ -201,7 +200,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     """The ids of each text as little-endian unsigned 32-bit integers; nothing for null or empty."""
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(pieces(model).encode([t or "" for t in texts.to_pylist()]), pa.binary())
+        return pa.array(pieces(model).encode(texts), pa.binary())
     return encode(text)
 
 

@@ -91,11 +91,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     return learn(table, np.array([row["label"] for row in rows]), dimensions, neighbours)
 
 
-def vote(texts: list[str], votes: Votes) -> np.ndarray:
+def vote(texts: pa.Array, votes: Votes) -> np.ndarray:
     """The share of label 1 among each text's nearest labelled documents by cosine, each weighted
     by the fourth power of its similarity. Every text is compared with all of them, in blocks."""
     scores = []
-    for run in slices(texts):
+    for run in map(pa.Array.to_pylist, slices(texts)):
         for start in range(0, len(run), 512):
             own = unit_vectors(term_table(run[start:start + 512]), votes.mean, votes.scale, votes.directions)
             cosine = own @ votes.vectors.T
@@ -113,5 +113,5 @@ def quality_score(text: Column, votes: Votes | None) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(vote([t or "" for t in texts.to_pylist()], votes), pa.float64())
+        return pa.array(vote(texts, votes), pa.float64())
     return score(text)

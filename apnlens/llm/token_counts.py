@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,7 +80,7 @@ def word_counts(model: bytes) -> WordTable:
     whole = math.log(sum(1 / n for n in range(1, len(pieces) + 1)))
     scores = {piece: -math.log(n) - whole for n, piece in enumerate(pieces, 1)}
     trie = ForwardTrie(scores, min(scores.values()) - 10)
-    return WordTable(lambda words: [trie.tokens(SPACE + word) for word in words])
+    return WordTable(lambda words: [trie.tokens(SPACE + word) if word else 0 for word in words])
 
 
 def token_count(text: Column, model: bytes) -> Column:
@@ -91,11 +91,11 @@ def token_count(text: Column, model: bytes) -> Column:
     """
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        table, totals = word_counts(model), []
-        for run in slices([t or "" for t in texts.to_pylist()]):
-            words = [text.split() for text in run]
-            counts = np.array([0, *table.of(list(chain.from_iterable(words)))], np.int64).cumsum()
-            ends = np.cumsum([0, *map(len, words)])
-            totals.append(counts[ends[1:]] - counts[ends[:-1]])
-        return pa.array(np.concatenate(totals) if totals else np.zeros(0, np.int64))
+        table, totals = word_counts(model), [np.zeros(0, np.int64)]
+        for run in slices(texts):
+            words = pc.utf8_split_whitespace(run)
+            results, numbers = table.of(words.flatten())
+            before = np.concatenate(([0], np.cumsum(np.array(results, np.int64)[numbers])))
+            totals.append(np.diff(before[words.offsets.to_numpy()]))
+        return pa.array(np.concatenate(totals))
     return count(text)

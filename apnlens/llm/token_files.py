@@ -6,20 +6,26 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apnlens.llm.ordering import in_order, part_totals, size_before
 from apnlens.llm.storage import written
-from apnlens.llm.words import WordTable, slices
+from apnlens.llm.words import WordTable, slices, split_at_spaces
 
 #: A space that a visible character follows always begins a token of byte-level models.
 WORD_SPACE = re.compile(r" (?=\S)")
-SPACE_BEFORE_SPACE = re.compile(r" (?:\s|$)")
+
+#: Spaces that the other pattern leaves, in the syntax of Arrow, whose white space is ASCII only.
+SPACE_BEFORE_SPACE = r" (?:$|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}])"
+
+#: How byte-level tokenizers cut texts before they merge bytes.
+TOKEN_RUN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+LINE = re.compile(r" ?\S+")
 
 #: For each control byte, the bytes that each of its four values has.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)
@@ -27,30 +33,60 @@ BYTES = np.arange(4, dtype=np.uint8)
 
 
 class ByteTokenizer:
-    """Encodes texts word by word with a byte-level tokenizer of the tokenizers library."""
+    """Encodes texts with a byte-level tokenizer of the tokenizers library, each token run once.
+
+    Such tokenizers cut texts by ``TOKEN_RUN`` and encode every run by itself. The library encodes
+    runs that are new, some hundred at a time as lines of one text, since a line end between two
+    runs is always a token of its own. Words that hold an added token, which is found before texts
+    are cut, and runs of white space are encoded by themselves.
+    """
 
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition.decode())
-        self._first = WordTable(self._ids)
-        self._spaced = WordTable(lambda words: self._ids([" " + word for word in words]))
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self._added = regex.compile("|".join(regex.escape(token.content) for token in
+                                             self._tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        self._line_end, = self._library("\n")
+        self._runs: dict[str, bytes] = {}
+        self._first = WordTable(self._words, limit=100_000)
+        self._spaced = WordTable(lambda words: self._words([" " + word for word in words]), limit=400_000)
+
+    def _library(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        return [ids for i in range(0, len(words), 4096) for ids in self._some_words(words[i:i + 4096])]
+
+    def _some_words(self, words: list[str]) -> list[bytes]:
+        cut = [[word] if self._added.search(word) else TOKEN_RUN.findall(word) for word in words]
+        if len(self._runs) > 500_000:
+            self._runs.clear()
+        new = list({run for runs in cut for run in runs}.difference(self._runs))
+        lines = [run for run in new if LINE.fullmatch(run) and not self._added.search(run)]
+        for i in range(0, len(lines), 256):
+            some = lines[i:i + 256]
+            own = np.array(self._library("\n".join(some)), "<u4")
+            ends, data = np.flatnonzero(own == self._line_end).tolist(), own.tobytes()
+            self._runs.update((run, data[4 * a + 4:4 * b]) for run, a, b in zip(some, [-1, *ends], [*ends, len(own)]))
+        self._runs.update((run, np.array(self._library(run), "<u4").tobytes()) for run in new if run not in self._runs)
+        return [b"".join(map(self._runs.__getitem__, runs)) for runs in cut]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         encoded = []
         for run in slices(texts):
-            words = [WORD_SPACE.split(t) if SPACE_BEFORE_SPACE.search(t) else t.split(" ") for t in run]
-            first = self._first.of([own[0] for own in words])
-            ids = self._spaced.of(list(chain.from_iterable(own[1:] for own in words)))
-            at = 0
-            for start, own in zip(first, words):
-                encoded.append(start + b"".join(ids[at:at + len(own) - 1]))
-                at += len(own) - 1
+            words = split_at_spaces(run, SPACE_BEFORE_SPACE, WORD_SPACE.split)
+            starts = words.offsets[:-1]
+            first, number = self._first.of(words.values.take(starts))
+            rest = np.ones(len(words.values), bool)
+            rest[starts.to_numpy()] = False
+            spaced = pa.ListArray.from_arrays(
+                pa.array(words.offsets.to_numpy() - np.arange(len(words) + 1, dtype=np.int32)),
+                words.values.filter(pa.array(rest)))
+            encoded += [first[n] + ids for n, ids in zip(number.tolist(), self._spaced.joined(spaced))]
         return encoded
 
 
@@ -65,7 +101,7 @@ def token_ids(text: Column, definition: bytes, end: int = 0) -> Column:
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         closing = np.array([end], "<u4").tobytes()
-        return pa.array([x + closing for x in byte_tokenizer(definition).encode([t or "" for t in texts.to_pylist()])], pa.binary())
+        return pa.array([x + closing for x in byte_tokenizer(definition).encode(texts)], pa.binary())
     return ids(text)
 
 

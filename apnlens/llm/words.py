@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 
 class WordTable(dict):
     """What ``compute`` gives for each word, computed once for all new words of a call.
@@ -17,28 +21,43 @@ class WordTable(dict):
         self._compute = compute
         self._limit = limit
 
-    def of(self, words: list[str]) -> list:
-        """The results of ``words``, in their order."""
-        missing = set(words).difference(self)
-        if missing:
+    def of(self, words: pa.Array) -> tuple[list, np.ndarray]:
+        """The results of the different words, and for each word the number of its result."""
+        coded = words.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        results = list(map(self.get, different))
+        new = [word for word, known in zip(different, results) if known is None]
+        if new:
             if len(self) > self._limit:
                 self.clear()
-                missing = set(words)
-            new = sorted(missing)
+                new = different
             self.update(zip(new, self._compute(new)))
-        return list(map(self.__getitem__, words))
-
-
-def slices(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
-    """Runs of texts of about ``characters`` together, so that memory follows neither the batch
-    size nor the row count. A single longer text makes a run of its own."""
-    run: list[str] = []
-    size = 0
-    for text in texts:
-        if run and size + len(text) > characters:
-            yield run
-            run, size = [], 0
-        run.append(text)
-        size += len(text)
-    if run:
-        yield run
+            results = list(map(self.__getitem__, different))
+        return results, coded.indices.to_numpy()
+
+    def joined(self, words: pa.ListArray) -> list[bytes]:
+        """For each list of words, their results joined."""
+        results, numbers = self.of(words.flatten())
+        numbers, ends = numbers.tolist(), words.offsets.to_pylist()
+        return [b"".join(map(results.__getitem__, numbers[a:b])) for a, b in zip(ends, ends[1:])]
+
+
+def slices(texts: pa.Array, size: int = 16_000_000) -> Iterator[pa.Array]:
+    """Runs of texts of about ``size`` bytes together, nulls as empty texts, so that memory follows
+    neither the batch size nor the row count. A single longer text makes a run of its own."""
+    texts = pc.fill_null(texts, "")
+    run = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(start, end - start)
+
+
+def split_at_spaces(texts: pa.Array, special: str, split: Callable[[str], list[str]]) -> pa.ListArray:
+    """Each text cut at its spaces, or by ``split`` where it matches the pattern ``special``."""
+    odd = pc.match_substring_regex(texts, special).to_numpy(zero_copy_only=False)
+    if not odd.any():
+        return pc.split_pattern(texts, " ")
+    plain = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
+    careful = pa.array([split(text) for text in texts.filter(pa.array(odd)).to_pylist()], plain.type)
+    order = np.argsort(np.argsort(odd, kind="stable"), kind="stable")
+    return pa.concat_arrays([plain, careful]).take(pa.array(order))
