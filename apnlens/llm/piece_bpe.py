@@ -45,7 +45,7 @@ class Pieces:
         values = {i: bytes([b]) for b, i in self.bytes.items()}
         self.surfaces = [values.get(i, b"") if i in special else names[i].replace(SPACE, " ").encode() for i in ids]
         self.surfaces[self.unknown] = " ⁇ ".encode()
-        self.digits = [str(i) for i in ids]
+        self.digits = np.array([f"{i}," for i in ids], "S").view(np.uint8).reshape(len(names), -1)
         self._pairs(vocabulary)
         self.words = WordTable(self.encode_words)
 
@@ -144,7 +144,7 @@ class Pieces:
         Words are merged some thousands at a time, so that their arrays stay in the processor's
         cache.
         """
-        return [ids for i in range(0, len(words), 8192) for ids in self._encode_some(words[i:i + 8192])]
+        return [ids for i in range(0, len(words), 4096) for ids in self._encode_some(words[i:i + 4096])]
 
     def _encode_some(self, words: list[str]) -> list[bytes]:
         text = "".join([SPACE + word for word in words]).replace(" ", SPACE)
@@ -172,6 +172,11 @@ class Pieces:
         text = b"".join(map(self.surfaces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
         return text.removeprefix(b" ").decode("utf-8", "each_byte")
 
+    def digest(self, ids: bytes) -> str:
+        """SHA-256 of the decimal ids joined by commas."""
+        padded = self.digits[np.frombuffer(ids, "<u4")].ravel()
+        return hashlib.sha256(padded[padded > 0][:-1]).hexdigest()
+
 
 def _split(text: str) -> list[str]:
     """A text cut at its spaces; further spaces are put before the word that follows them."""
@@ -217,7 +222,5 @@ def ids_digest(ids: Column, model: bytes) -> Column:
     """SHA-256 of the decimal ids joined by commas, in lower-case hex."""
     @F.arrow_udf("string")
     def digest(batch: pa.Array) -> pa.Array:
-        digits = pieces(model).digits
-        return pa.array([hashlib.sha256(",".join(map(digits.__getitem__, np.frombuffer(x or b"", "<u4").tolist())).encode()).hexdigest()
-                         for x in batch.to_pylist()], pa.string())
+        return pa.array([pieces(model).digest(x or b"") for x in batch.to_pylist()], pa.string())
     return digest(ids)

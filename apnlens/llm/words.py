@@ -16,7 +16,7 @@ class WordTable(dict):
     when it holds more than ``limit`` words; that costs time, never a result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 800_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 600_000):
         super().__init__()
         self._compute = compute
         self._limit = limit
@@ -42,7 +42,7 @@ class WordTable(dict):
         return [b"".join(map(results.__getitem__, numbers[a:b])) for a, b in zip(ends, ends[1:])]
 
 
-def slices(texts: pa.Array, size: int = 16_000_000) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int = 8_000_000) -> Iterator[pa.Array]:
     """Runs of texts of about ``size`` bytes together, nulls as empty texts, so that memory follows
     neither the batch size nor the row count. A single longer text makes a run of its own."""
     texts = pc.fill_null(texts, "")
