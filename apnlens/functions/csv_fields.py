@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 
 from apnlens.functions.feed_schema import BOM, NULL_TOKENS
 
-# One field after its separating comma: a quoted run (doubled quotes allowed inside) or any run
-# of non-commas. Records are matched with a comma put in front, so every match consumes at least
-# its separator and no field is ever an empty match (which the regex engine would step over).
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# A quoted run (doubled quotes allowed inside), without backtracking, so length is no limit.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
+# One field after its separating comma: a quoted run with any text up to the next comma, or any
+# run of non-commas. Records are matched with a comma put in front, so every match consumes at
+# least its separator and no field is ever an empty match (which the regex engine would step over).
+FIELD_PATTERN = rf',({QUOTED}[^,]*+|[^,]*+)'
 
-def quote_count(line: Column) -> Column:
-    """Number of double-quote characters in ``line``."""
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+# Whole fields only: a quote opens a value at the start of a field and is text anywhere else.
+CLOSED_LINE = rf'^(?:,(?:{QUOTED}[^,]*+|(?!")[^,]*+))*+\z'
+
+
+def open_after(line: Column, inside: bool) -> Column:
+    """Whether a quoted value is open at the end of ``line``, if the line begins ``inside`` one."""
+    text = F.concat(F.lit(',"' if inside else ","), line)
+    return F.when(F.contains(line, F.lit('"')), ~text.rlike(CLOSED_LINE)).otherwise(F.lit(inside))
 
 
 def raw_fields(record: Column) -> Column:
@@ -28,10 +35,11 @@ def raw_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Strip enclosing quotes and undo doubled quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Strip the quotes around a value and undo doubled quotes; text after the closing quote stays."""
+    parts = rf'(?s)^({QUOTED})(.*)$'
+    run, rest = F.regexp_extract(field, parts, 1), F.regexp_extract(field, parts, 2)
+    inner = F.replace(F.substring(run, F.lit(2), F.length(run) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & (run != ""), F.concat(inner, rest)).otherwise(field)
 
 
 def clean_value(field: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

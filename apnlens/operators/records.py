@@ -1,13 +1,15 @@
 """CSV records from numbered lines, and the feed's per-file headers.
 
 A record starts on a line that is neither inside a quoted value nor blank; a quoted value left
-open at the end of a line continues on the next one. "Inside a quoted value" is the parity of
-the quotes on all earlier lines of the file, a prefix sum. Prefix sums are computed in two
-levels so no file is ever funnelled through one task: lines are cut into blocks of
-``block_lines``; the quote parity of each block's earlier blocks comes from one small row per
-block, and the running sum inside a block is a window over that block alone. The same scheme
-finds the first line of the record each continuation line belongs to (a running maximum); its
-carry across blocks is only computed when some block starts inside a quoted value.
+open at the end of a line continues on the next one. A quote opens a value only at the start of a
+field; elsewhere it is text. Whether a line leaves a value open depends on whether it began inside
+one, so each line has two answers. Lines with one answer for both settle the state; between them it
+flips with every line whose answers are the opposite of its beginning. The state before a line thus
+follows from the last settling line and a running count of flips. It is found in two levels, so no
+file is ever funnelled through one task: within blocks of ``block_lines`` by a window over the
+block, and across blocks, only for files that have several, from one small row per block. The same
+scheme finds the first line of the record each continuation line belongs to (a running maximum);
+its carry across blocks is only computed when some block starts inside a quoted value.
 
 Single-line records - nearly all of them - are emitted where they are; only the lines of
 multi-line records are grouped to be joined.
@@ -22,8 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apnlens.functions.csv_fields import (clean_value, field_values, header_names, quote_count,
-                                          raw_fields)
+from apnlens.functions.csv_fields import clean_value, field_values, header_names, open_after, raw_fields
 from apnlens.functions.feed_schema import BOM, FEED_COLUMNS
 
 BLOCK_LINES = 1 << 20
@@ -38,25 +39,40 @@ def _earlier_blocks(blocks: DataFrame, value: str, how: str) -> DataFrame:
 
 def without_cr(line: Column) -> Column:
     """The line without a carriage return before its newline (CRLF files)."""
-    return F.regexp_replace(line, "\r$", "")
-
-
-def _open_blocks(lines: DataFrame, block: Column) -> list[tuple[str, int]]:
-    """Blocks that start inside a quoted value: (path, block) pairs whose earlier blocks of the
-    same file hold an odd number of quotes. One small row per block reaches the driver."""
-    stats = (lines.select("path", block.alias("block"),
-                          (quote_count(F.col("line")) % 2).alias("odd"))
-             .groupBy("path", "block").agg(F.sum("odd").alias("odd")).collect())
-    per_file: dict[str, list[tuple[int, int]]] = {}
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def _with_flips(lines: DataFrame) -> DataFrame:
+    """Add what the state before each line follows from, within its block: ``settled``, the state
+    that the last settling line implies for the block's start, and ``flips`` since that start.
+    ``settled_after`` and ``flips_after`` include the line itself."""
+    outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
+    order = Window.partitionBy("path", "block").orderBy("line_no")
+    up_to, before = (order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    counted = lines.withColumn("flips_after", F.sum((outside & ~inside).cast("int")).over(up_to))
+    settles = F.when(outside == inside, F.struct(
+        "line_no", ((outside.cast("int") + F.col("flips_after")) % 2).alias("state")))
+    return counted.select(
+        "*", F.max(settles).over(before)["state"].alias("settled"),
+        F.max(settles).over(up_to)["state"].alias("settled_after"),
+        (F.col("flips_after") - (outside & ~inside).cast("int")).alias("flips"))
+
+
+def _open_blocks(lines: DataFrame) -> list[tuple[str, int]]:
+    """Blocks that start inside a quoted value, as (path, block), of files with several blocks.
+    One small row per block reaches the driver."""
+    last = F.max_by(F.struct("settled_after", "flips_after"), "line_no")
+    several = lines.where(F.col("block") > 0).select("path").distinct()
+    stats = (_with_flips(lines.join(several, "path", "left_semi"))
+             .groupBy("path", "block").agg(last.alias("last")).orderBy("path", "block").collect())
+    opened, path, state = [], None, 0
     for row in stats:
-        per_file.setdefault(row["path"], []).append((row["block"], row["odd"]))
-    opened = []
-    for path, blocks in per_file.items():
-        total = 0
-        for number, odd in sorted(blocks):
-            if total % 2:
-                opened.append((path, number))
-            total += odd
+        if row["path"] != path:
+            path, state = row["path"], 0
+        if state:
+            opened.append((path, row["block"]))
+        settled, flips = row["last"]
+        state = ((state if settled is None else settled) + flips) % 2
     return opened
 
 
@@ -66,33 +82,31 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     Block statistics are computed eagerly (one small row per block); the records themselves
     are lazy.
     """
-    block = (F.col("line_no") / F.lit(block_lines)).cast("long")
-    lines = lines.withColumn("line", without_cr(F.col("line")))
-    opened = _open_blocks(lines, block)
+    line = F.col("line")
+    base = lines.select("path", "line_no", "line", (F.col("line_no") / F.lit(block_lines)).cast("long").alias("block"),
+                        open_after(line, False).alias("open_from_outside"),
+                        open_after(line, True).alias("open_from_inside"))
+    opened = []
+    if not lines.where(F.col("line_no") >= block_lines).isEmpty():
+        opened = _open_blocks(base.drop("line"))
+    carry = F.lit(0)
     if opened:
         keys = F.create_map(*[x for p, b in opened for x in (F.lit(f"{p}\u0000{b}"), F.lit(1))])
         carry = F.coalesce(F.element_at(keys, F.concat_ws("\u0000", "path", F.col("block").cast("string"))),
                            F.lit(0))
-    else:
-        carry = F.lit(0)
-    base = lines.select("path", "line_no", "line",
-                        (quote_count(F.col("line")) % 2).alias("odd"), block.alias("block"))
     in_block = Window.partitionBy("path", "block").orderBy("line_no")
-    scanned = base.withColumn(
-        "quotes_before",
-        carry + F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)))
-    open_before = (F.col("quotes_before") % 2) == 1
-    open_after = ((F.col("quotes_before") + F.col("odd")) % 2) == 1
-    blank = F.col("line").rlike(r"^[ \t]*$")
+    scanned = _with_flips(base)
+    open_before = (F.coalesce("settled", carry) + F.col("flips")) % 2 == 1
+    open_after_line = F.when(open_before, F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
+    blank = line.rlike(r"^[ \t]*\r?\z")
     starts = scanned.select(
         "path", "block", "line_no", "line",
         (~open_before & ~blank).alias("is_start"),
         open_before.alias("continues"),
-        open_after.alias("stays_open"))
+        open_after_line.alias("stays_open"))
 
     singles = (starts.where(F.col("is_start") & ~F.col("stays_open"))
-               .select("path", "line_no", F.col("line").alias("record")))
+               .select("path", "line_no", without_cr(F.col("line")).alias("record")))
 
     start_no = F.when(F.col("is_start"), F.col("line_no"))
     multi = starts.where((F.col("is_start") & F.col("stays_open")) | F.col("continues"))
@@ -109,9 +123,9 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
         multi = multi.withColumn("record_no", running)
     grouped = (multi.where(F.col("record_no").isNotNull())
                .groupBy("path", "record_no")
-               .agg(F.array_join(F.transform(
+               .agg(without_cr(F.array_join(F.transform(
                    F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                   lambda s: s["line"]), "\n").alias("record"))
+                   lambda s: s["line"]), "\n")).alias("record"))
                .select("path", F.col("record_no").cast("int").alias("line_no"), "record"))
     return singles.unionByName(grouped)
 

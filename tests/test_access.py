@@ -78,7 +78,7 @@ def test_optional_collation_loosens_text_only(spark, tables):
 
 
 TRICKY = ["", " ", "0", "007", " 42 ", "+5", "-3", "x12", "1.0", "1e3", "12 3", "9223372036854775807",
-          "9223372036854775808", "-9223372036854775808", "\t7"]
+          "9223372036854775808", "-9223372036854775808", "\t7", "12345678901234567890", "1\n"]
 
 
 def test_single_and_logged_criteria_agree(spark):
@@ -91,7 +91,8 @@ def test_single_and_logged_criteria_agree(spark):
     for i, value in enumerate(TRICKY):
         try:
             parsed = parse_criteria({"msisdn_nsk": value, "economic_code_n": value})
-            expected = (True, parsed["msisdn_nsk"])
+            number = parsed["msisdn_nsk"]
+            expected = (True, number if -2 ** 63 <= number < 2 ** 63 else None)
         except CriteriaError:
             expected = (False, None)
         valid, number = got[i]

@@ -50,8 +50,7 @@ def _integer(text):
     body = text[1:] if text[:1] in "+-" else text
     if not body.isdigit():
         return None
-    value = int(text)
-    return value if -(2 ** 63) <= value < 2 ** 63 else None
+    return int(text)
 
 
 def _brute(rows, gate, grants, request):
