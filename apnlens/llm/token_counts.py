@@ -15,53 +15,89 @@ from apnlens.llm.words import WordTable, slices
 
 SPACE = "▁"
 
+#: More than any character's code, to number a state and a character together.
+CHARACTERS = 0x110000
+
 
 class ForwardTrie:
-    """A trie of words whose nodes hold the best score of the prefix that ends there.
+    """Counts the pieces of words in a trie, whose nodes hold the best score of their prefix.
 
     ``scores`` gives the logarithmic probability of each piece. A character that no piece covers
     counts one token for each of its UTF-8 bytes, at ``unknown`` each. Of equally good cuts the
-    one with fewer tokens counts. The trie starts anew once it has ``limit`` nodes, which costs
-    time and changes no count.
+    one with fewer tokens counts.
     """
 
-    def __init__(self, scores: dict[str, float], unknown: float, limit: int = 500_000):
-        self._scores = scores
+    def __init__(self, scores: dict[str, float], unknown: float):
         self._unknown = unknown
-        self._limit = limit
-        self._longest = max(map(len, scores), default=1)
-        self._clear()
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._best: list[tuple[float, int]] = [(0.0, 0)]
-
-    def tokens(self, word: str) -> int:
-        """Insert a word; only prefixes that no earlier word had are scored."""
-        if len(self._best) > self._limit:
-            self._clear()
-        node, path, children = 0, [0], self._children
-        for end, character in enumerate(word, 1):
-            branch = node * 0x110000 + ord(character)
-            node = children.get(branch, -1)
-            if node < 0:
-                node = children[branch] = len(self._best)
-                self._best.append(self._forward(word, end, path))
-            path.append(node)
-        return -self._best[node][1]
-
-    def _forward(self, word: str, end: int, path: list[int]) -> tuple[float, int]:
-        """The best score of ``word[:end]`` and its tokens, negated so that fewer are better."""
-        best, scores = self._best, self._scores
-        score, tokens = best[path[end - 1]]
-        spelt = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        top = (score + spelt * self._unknown, tokens - spelt)
-        for start in range(max(0, end - self._longest), end):
-            piece = scores.get(word[start:end])
-            if piece is not None:
-                score, tokens = best[path[start]]
-                top = max(top, (score + piece, tokens - 1))
-        return top
+        steps, ends = {}, [-np.inf]
+        for piece, score in scores.items():
+            state = 0
+            for character in piece:
+                state = steps.setdefault(state * CHARACTERS + ord(character), len(ends))
+                if state == len(ends):
+                    ends.append(-np.inf)
+            ends[state] = score
+        self._steps = np.array(sorted(steps), np.int64)
+        self._states = np.array([steps[step] for step in sorted(steps)], np.int64)
+        self._scores = np.array(ends)
+
+    def tokens(self, words: list[str]) -> list[int]:
+        """The tokens of each word.
+
+        Sorted words put those with a common prefix side by side, so the trie is built and scored
+        level by level, one node for each different prefix. Every node keeps the pieces that are
+        begun but not finished there, with the score and tokens before them.
+        """
+        order = sorted(range(len(words)), key=words.__getitem__)
+        text = "".join([words[i] for i in order]).encode("utf-32-le", "surrogatepass")
+        characters = np.frombuffer(text, "<u4")
+        lengths = np.array([len(words[i]) for i in order], np.int64)
+        starts = np.cumsum(lengths) - lengths
+        counts = np.zeros(len(words), np.int64)
+        longer = np.flatnonzero(lengths)
+        node = np.zeros(len(longer), np.int64)
+        best, fewest = np.zeros(1), np.zeros(1, np.int64)
+        begun, bounds = (np.zeros(1, np.int64), best, fewest), np.array([0, 1])
+        depth = 0
+        while len(longer):
+            character = characters[starts[longer] + depth].astype(np.int64)
+            fresh = np.concatenate(([True], (node[1:] != node[:-1]) | (character[1:] != character[:-1])))
+            parent, character, node = node[fresh], character[fresh], np.cumsum(fresh) - 1
+            best, fewest, begun, bounds = self._level(parent, character, best, fewest, begun, bounds)
+            depth += 1
+            ended = lengths[longer] == depth
+            counts[longer[ended]] = fewest[node[ended]]
+            longer, node = longer[~ended], node[~ended]
+        result = np.empty_like(counts)
+        result[order] = counts
+        return result.tolist()
+
+    def _level(self, parent: np.ndarray, character: np.ndarray, best: np.ndarray, fewest: np.ndarray,
+               begun: tuple[np.ndarray, ...], bounds: np.ndarray) -> tuple:
+        """Scores, tokens and begun pieces of the nodes that add ``character`` to ``parent``."""
+        number = bounds[parent + 1] - bounds[parent]
+        owner = np.repeat(np.arange(len(parent)), number)
+        entry = np.arange(len(owner)) + np.repeat(bounds[parent] - np.cumsum(number) + number, number)
+        step = begun[0][entry] * CHARACTERS + character[owner]
+        at = np.searchsorted(self._steps, step) % max(len(self._steps), 1)
+        fits = self._steps[at] == step if len(self._steps) else np.zeros(len(step), bool)
+        owner, entry, state = owner[fits], entry[fits], self._states[at[fits]]
+        score, tokens = begun[1][entry], begun[2][entry]
+
+        spelt = 1 + (character > 0x7F) + (character > 0x7FF) + (character > 0xFFFF)
+        by_bytes = best[parent] + spelt * self._unknown
+        best = by_bytes.copy()
+        total = score + self._scores[state]
+        np.maximum.at(best, owner, total)
+        fewest = np.where(best > by_bytes, np.iinfo(np.int64).max, fewest[parent] + spelt)
+        equal = total == best[owner]
+        np.minimum.at(fewest, owner[equal], tokens[equal] + 1)
+
+        owner = np.concatenate((owner, np.arange(len(parent))))
+        by_owner = np.argsort(owner, kind="stable")
+        begun = tuple(np.concatenate(pair)[by_owner] for pair in
+                      ((state, np.zeros(len(parent), np.int64)), (score, best), (tokens, fewest)))
+        return best, fewest, begun, np.concatenate(([0], np.cumsum(np.bincount(owner))))
 
 
 @lru_cache(maxsize=2)
@@ -80,7 +116,7 @@ def word_counts(model: bytes) -> WordTable:
     whole = math.log(sum(1 / n for n in range(1, len(pieces) + 1)))
     scores = {piece: -math.log(n) - whole for n, piece in enumerate(pieces, 1)}
     trie = ForwardTrie(scores, min(scores.values()) - 10)
-    return WordTable(lambda words: [trie.tokens(SPACE + word) if word else 0 for word in words])
+    return WordTable(lambda words: trie.tokens([SPACE + word if word else "" for word in words]))
 
 
 def token_count(text: Column, model: bytes) -> Column:

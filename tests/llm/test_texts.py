@@ -65,7 +65,7 @@ def test_packed_ranks_come_back(values):
 
 def test_forward_scores_equal_all_cuts():
     scores = {"a": -1.0, "b": -1.5, "ab": -2.0, "ba": -2.2, "aba": -2.9, "bb": -2.9}
-    trie = ForwardTrie(scores, -20.0, limit=40)
+    trie = ForwardTrie(scores, -20.0)
 
     def brute(word: str) -> int:
         cuts = []
@@ -78,8 +78,9 @@ def test_forward_scores_equal_all_cuts():
                              -sum(n or 1 for n in spelt)))
         return -max((round(score, 9), tokens) for score, tokens in cuts)[1]
 
-    for word in ["a", "é", *mixed(["a", "b", "é"], 300, 9)]:
-        assert trie.tokens(word) == brute(word), word
+    words = ["a", "é", *mixed(["a", "b", "é"], 300, 9)]
+    assert trie.tokens(words) == [brute(word) for word in words]
+    assert trie.tokens([]) == [] and trie.tokens(["", "ab", "", "a" * 5000]) == [0, 1, 0, 5000]
 
 
 def test_word_table_forgets_without_changing_results():
