@@ -7,7 +7,7 @@ matches either digest. Digests are opaque: nothing here hashes or compares secre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apnlens.functions.time import utc_day
@@ -66,3 +66,27 @@ def failed_bursts(flagged: DataFrame, window: str = "10 minutes", threshold: int
             .where(F.col("failed") >= threshold)
             .select(USER, F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "failed"))
+
+
+def last_logins(requests: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Every request with its user's last successful login at or before it.
+
+    ``request_id, user_name, last_login_at`` (null if there is none) and ``logged_in``. Logins of
+    the request's own day are searched in time order, earlier days by their last login alone, so
+    even a user with very many attempts is spread over as many tasks as there are days.
+    """
+    day = utc_day(F.col("at")).alias("day")
+    logins = flagged.where("matched").select(USER, F.col("attempted_at").alias("at"))
+    events = (requests.select(USER, F.col("requested_at").alias("at"), "request_id", F.lit(True).alias("request"),
+                              F.lit(None).cast("timestamp").alias("login_at"))
+              .unionByName(logins.withColumns({"login_at": F.col("at"), "request": F.lit(False)}),
+                           allowMissingColumns=True)
+              .select("*", day))
+    earlier_days = Window.partitionBy(USER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = (events.groupBy(USER, "day").agg(F.max("login_at").alias("last"))
+              .select(USER, "day", F.max("last").over(earlier_days).alias("before")))
+    so_far = Window.partitionBy(USER, "day").orderBy("at")  # logins of the same instant count
+    return (events.withColumn("same_day", F.max("login_at").over(so_far)).where("request")
+            .join(before, [USER, "day"], "left")
+            .select("request_id", USER, F.coalesce("same_day", "before").alias("last_login_at"))
+            .withColumn("logged_in", F.col("last_login_at").isNotNull()))

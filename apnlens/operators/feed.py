@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apnlens.functions.feed_schema import (FEED_COLUMNS, FILE_DATE, STAGING_COLUMNS,
+from apnlens.functions.feed_schema import (FEED_COLUMNS, FILE_DATE, NULL_TOKENS, STAGING_COLUMNS,
                                            delivery_label, filled)
 from apnlens.operators.landing_files import landing_files
 from apnlens.operators.records import (assemble_records, extra_columns, file_headers,
@@ -120,12 +120,6 @@ def delivery_statuses(history: DataFrame) -> DataFrame:
             .agg(F.max_by("mvpn_status", "line_no").alias("mvpn_status")))
 
 
-def status_changes(history: DataFrame) -> DataFrame:
-    """msisdn, path, valid_from, mvpn_status, previous_status: one row per change of a
-    subscriber's mvpn_status between consecutive deliveries holding it (the first counts)."""
-    return changes_from_statuses(delivery_statuses(history))
-
-
 def changes_from_statuses(per_delivery: DataFrame) -> DataFrame:
     """The change history from ``delivery_statuses`` rows. After the reduction to one row per
     (msisdn, delivery), a window per msisdn holds at most one row per delivery, even for a hot
@@ -139,6 +133,26 @@ def changes_from_statuses(per_delivery: DataFrame) -> DataFrame:
                     "mvpn_status", "previous_status"))
 
 
+def company_moves(feed: ParsedFeed) -> DataFrame:
+    """msisdn, path, moved_at, old_code, new_code: one row per delivery that shows a subscriber under
+    another company code than the last earlier delivery that has the subscriber.
+
+    Records without msisdn or code are left out, since a missing code is no move. Within a delivery
+    a subscriber's last record counts.
+    """
+    code = F.trim(value_by_name("economic_code_"))
+    rows = (feed.surviving.join(loadable_files(feed).select("path", "modified_second"), "path")
+            .select("path", "line_no", F.col("modified_second").alias("moved_at"),
+                    value_by_name("msisdn").alias("msisdn"),
+                    F.when((code != "") & ~code.isin(*NULL_TOKENS), code).alias("code"))
+            .where(F.col("msisdn").isNotNull() & F.col("code").isNotNull()))
+    by_subscriber = Window.partitionBy("msisdn").orderBy("moved_at", "path")
+    return (rows.groupBy("msisdn", "moved_at", "path").agg(F.max_by("code", "line_no").alias("new_code"))
+            .withColumn("old_code", F.lag("new_code").over(by_subscriber))
+            .where(F.col("new_code") != F.col("old_code"))
+            .select("msisdn", "path", "moved_at", "old_code", "new_code"))
+
+
 def delivery_diff(history: DataFrame, newest: str, previous: str | None) -> DataFrame:
     """msisdn and change ('added' or 'removed') between two deliveries, by distinct msisdn."""
     def keys(path: str | None, flag: str) -> DataFrame:
@@ -154,5 +168,5 @@ def delivery_diff(history: DataFrame, newest: str, previous: str | None) -> Data
 __all__ = [
     "FeedHeaderError", "ParsedFeed", "changes_from_statuses", "delivery_diff",
     "delivery_statuses", "header_report", "history_rows", "latest_per_subscriber",
-    "loadable_files", "null_profile", "parse_feed", "staging_rows", "status_changes",
+    "loadable_files", "null_profile", "parse_feed", "staging_rows",
 ]

@@ -400,3 +400,8 @@ def subscriber_status_history_job(spark: SparkSession, tables_dir: str,
     log_dir = status_log or run_dir(spark, "subscriber_statuses")
     append_delivery_statuses(feed_lines(spark, tables_dir), log_dir)
     return read_status_changes(spark, log_dir)
+
+
+def subscriber_company_moves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers whose company code changes from one delivery of transfers to the next."""
+    return ops.company_moves(ops.parse_feed(read_table(spark, tables_dir, "transfer_feed_lines")))

@@ -39,3 +39,10 @@ def failed_login_bursts_batch_job(spark: SparkSession, tables_dir: str) -> DataF
     flagged = cred.flag_attempts(read_table(spark, tables_dir, "login_attempts"),
                                  read_table(spark, tables_dir, "credentials"))
     return cred.failed_bursts(flagged)
+
+
+def request_login_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the user of each logged report request had logged in before it."""
+    flagged = cred.flag_attempts(read_table(spark, tables_dir, "login_attempts"),
+                                 read_table(spark, tables_dir, "credentials"))
+    return cred.last_logins(read_table(spark, tables_dir, "report_requests"), flagged)

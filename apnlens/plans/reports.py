@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from apnlens.functions.time import utc_day
 from apnlens.operators import access, report_quality
-from apnlens.operators.request_matching import match_estimates, request_outcomes
+from apnlens.operators.request_matching import (
+    APN, collapsed, grant_usage, match_estimates, request_outcomes, search_keys,
+)
 from apnlens.session import run_dir
 from apnlens.sinks.csv_export import write_bom_csv
 from apnlens.sources.tables import read_table
@@ -43,6 +45,12 @@ def user_entitled_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFr
     return report_quality.user_coverage(reports, ent)
 
 
+def company_usage_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data volume and sessions per day of every company that a user may see."""
+    reports, ent = _tables(spark, tables_dir, "apn_reports", "entitlements")
+    return report_quality.company_usage(reports, ent)
+
+
 # Report table quality -----------------------------------------------------------------------
 
 def report_duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +124,8 @@ def per_user_entitled_export_job(spark: SparkSession, tables_dir: str,
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, reports, gate, ent = _tables(
         spark, tables_dir, "report_requests", "apn_reports", "gate_reports", "entitlements")
-    return request_outcomes(requests, reports, gate, ent)
+    keys = search_keys(reports, gate)
+    return request_outcomes(requests, keys, collapsed(keys, APN, access.CODE), access.granted_codes(ent))
 
 
 def request_batch_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,3 +165,8 @@ def approx_request_match_counts_job(spark: SparkSession, tables_dir: str) -> Dat
     requests, reports = _tables(spark, tables_dir, "report_requests", "apn_reports")
     return match_estimates(requests, reports).select(
         "request_id", F.col("matched").cast("double").alias("match_estimate"))
+
+
+def grant_usage_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and when requests last used each grant, so that unused ones can be withdrawn."""
+    return grant_usage(*_tables(spark, tables_dir, "report_requests", "apn_reports", "entitlements"))

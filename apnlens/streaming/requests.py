@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from apnlens.operators.access import granted_codes
-from apnlens.operators.request_matching import key_counts, outcomes_from_counts
+from apnlens.functions.criteria import REPORT_KEYS
+from apnlens.operators.access import CODE, granted_codes
+from apnlens.operators.request_matching import APN, collapsed, request_outcomes, search_keys
 from apnlens.sinks.committed import read_log
 from apnlens.streaming.triggers import BatchSink, apply_trigger
 
@@ -21,15 +22,15 @@ def start_request_status(requests: DataFrame, reports: DataFrame, gate: DataFram
 
     The report tables are static for the life of the query, so their counts per search key
     and the grants are computed once and checkpointed to the shared folder; each micro-batch
-    joins only its own requests to them.
+    counts only the keys that its own requests ask for.
     """
-    report_counts = key_counts(reports).checkpoint()
-    gate_counts = key_counts(gate).checkpoint()
+    keys = collapsed(search_keys(reports, gate), *REPORT_KEYS).checkpoint()
+    apn_codes = collapsed(keys, APN, CODE).checkpoint()
     grants = granted_codes(entitlements).checkpoint()
     sink = BatchSink(requests.sparkSession, sink_log, checkpoint, StructType.fromDDL(STATUS_SCHEMA))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        out = outcomes_from_counts(batch, report_counts, gate_counts, grants).select(
+        out = request_outcomes(batch, keys, apn_codes, grants).select(
             "request_id", "user_name", "status")
         sink.write(out, batch_id)
 

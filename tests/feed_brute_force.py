@@ -47,8 +47,8 @@ def _null(v):
     return None if v == "" or v in NULL_TOKENS else v
 
 
-def read_files(tables_dir: str) -> list[ParsedFile]:
-    table = pq.read_table(f"{tables_dir}/feed_lines.parquet").to_pylist()
+def read_files(tables_dir: str, folder: str = "feed_lines") -> list[ParsedFile]:
+    table = pq.read_table(f"{tables_dir}/{folder}.parquet").to_pylist()
     by_path: dict[str, list] = {}
     for row in table:
         by_path.setdefault(row["path"], []).append(row)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from apnlens.functions.feed_schema import DEFAULT_LABEL, FEED_COLUMNS, STAGING_COLUMNS
+from apnlens.functions.feed_schema import DEFAULT_LABEL, FEED_COLUMNS, NULL_TOKENS, STAGING_COLUMNS
 from apnlens.plans import feed
 from tests.compare import multiset
 from tests.feed_brute_force import history, label_of, read_files, staging_rows
@@ -128,6 +128,22 @@ def test_latest_upsert_and_status_history(spark, case, scratch):
     assert multiset(feed.read_status_changes(spark, status_log).collect()) == multiset(changes)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_company_moves(spark, data_root, scale):
+    tables_dir = os.path.join(data_root, scale)
+    moves, last = [], {}
+    for f in read_files(tables_dir, "transfer_feed_lines"):  # oldest first
+        codes = {}
+        for _, values in f.kept if f.loadable else []:
+            msisdn, code = f.value(values, "msisdn"), (f.value(values, "economic_code_") or "").strip(" ")
+            if msisdn and code and code not in NULL_TOKENS:
+                codes[msisdn] = code
+        moves += [(m, f.path, f.second, last[m], c) for m, c in codes.items() if last.get(m, c) != c]
+        last |= codes
+    assert moves
+    assert multiset(feed.subscriber_company_moves_job(spark, tables_dir).collect()) == multiset(moves)
+
+
 def test_late_delivery_lands_in_order(spark, scratch):
     # Made-up deliveries: b is newer than a but is applied first.
     header = ",".join(FEED_COLUMNS)

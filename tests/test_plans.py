@@ -48,6 +48,14 @@ def test_search_filters_reach_the_scan(spark, tables_dir):
     assert "EqualTo(user_name,ebr.ops)" in plan
 
 
+def test_request_matching_reads_each_report_table_twice(spark, tables_dir):
+    df = reports.request_batch_status_job(spark, tables_dir)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    for table in ("apn_reports", "gate_reports"):
+        assert 1 <= sum("FileScan" in line and table in line for line in final.splitlines()) <= 2
+
+
 def test_newest_delivery_is_read_alone(spark, tables_dir):
     lines = feed.feed_lines(spark, tables_dir)
     plan = plan_of(feed.snapshot_rows(lines))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from apnlens.operators import access
 from apnlens.operators.records import assemble_records, file_headers, parsed_records, surviving_records
-from apnlens.operators.request_matching import request_outcomes
+from apnlens.operators.request_matching import APN, collapsed, request_outcomes, search_keys
 from tests.lines import lines_df
 
 KEYS = ("msisdn_nsk", "actual_apn_v", "economic_code_n", "kit_number_v")
@@ -83,9 +83,9 @@ def test_request_outcomes_match_brute_force(spark):
         [(i, None, u, *c) for i, u, *c in requests],
         "request_id bigint, requested_at timestamp, user_name string, msisdn_nsk string, "
         "actual_apn_v string, economic_code_n string, kit_number_v string")
-    out = request_outcomes(req_df, spark.createDataFrame(rows, SCHEMA),
-                           spark.createDataFrame(gate, SCHEMA),
-                           spark.createDataFrame(grants, "user_name string, economic_code_n bigint"))
+    keys = search_keys(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(gate, SCHEMA))
+    held = access.granted_codes(spark.createDataFrame(grants, "user_name string, economic_code_n bigint"))
+    out = request_outcomes(req_df, keys, collapsed(keys, APN, access.CODE), held)
     got = {r["request_id"]: (r["status"], r["matched_rows"], r["entitled_rows"], r["gate_entitled_rows"])
            for r in out.collect()}
     expected = {r[0]: _brute(rows, gate, grants, r) for r in requests}
