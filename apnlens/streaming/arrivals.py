@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from apnlens.sinks.committed import read_log
+from apnlens.sinks.committed import read_entry_before, read_log
 from apnlens.streaming.triggers import BatchSink, apply_trigger
 
 ARRIVAL_SCHEMA = "path string, arrived_at timestamp, modified_second timestamp, became_target boolean"
 
+#: Each batch also stores the greatest (modified_second, path) so far, for the next batch to start from.
+LOG_SCHEMA = ARRIVAL_SCHEMA + ", target struct<modified_second: timestamp, path: string>"
+
 
 def _key() -> F.Column:
     return F.struct(F.col("modified_second"), F.col("path"))
@@ -49,17 +52,23 @@ def start_arrival_log(arrivals: DataFrame, sink_log: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """``arrivals`` is a stream of (path, arrived_at, modified_at), one row per new file."""
     spark = arrivals.sparkSession
-    sink = BatchSink(spark, sink_log, checkpoint, StructType.fromDDL(ARRIVAL_SCHEMA))
+    schema = StructType.fromDDL(LOG_SCHEMA)
+    sink = BatchSink(spark, sink_log, checkpoint, schema)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        logged = read_arrival_log(spark, sink_log)
-        top = logged.agg(F.max(_key()).alias("k")).first()["k"]
-        before = (top["modified_second"], top["path"]) if top else None
-        sink.write(mark_targets(batch, before), batch_id)
+        if batch.isEmpty():
+            return
+        last = read_entry_before(spark, sink_log, "b", sink.key(batch_id), schema).select("target").first()
+        before = tuple(last["target"]) if last else None
+        newest = batch.select(F.date_trunc("second", "modified_at").alias("modified_second"), "path") \
+            .agg(F.max(_key())).first()[0]
+        target = max(filter(None, (before, tuple(newest))))
+        sink.write(mark_targets(batch, before).withColumn("target", F.struct(
+            F.lit(target[0]).cast("timestamp").alias("modified_second"), F.lit(target[1]).alias("path"))), batch_id)
 
     writer = arrivals.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
 
 
 def read_arrival_log(spark: SparkSession, sink_log: str) -> DataFrame:
-    return read_log(spark, sink_log, "b", StructType.fromDDL(ARRIVAL_SCHEMA))
+    return read_log(spark, sink_log, "b", StructType.fromDDL(LOG_SCHEMA)).drop("target")

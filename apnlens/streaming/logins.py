@@ -1,8 +1,9 @@
 """Login streams: flag each attempt as it arrives, and watch for bursts of failures.
 
-Late rows are accepted however late they are: no watermark drops them. Deduplication of
-re-logged attempts and the per-window counts keep their state in the state store (RocksDB),
-which grows with distinct attempts and with (user, window) pairs that saw a failure.
+Late rows are accepted however late they are. Both streams only append, without any state:
+re-logged attempts are identical rows, so readers count each ``attempt_id`` once. Spark's Parquet
+file sink commits every micro-batch exactly once in its own metadata log, and compacts that log
+as it grows. Use one sink path per checkpoint.
 """
 
 from __future__ import annotations
@@ -10,27 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from apnlens.operators.credentials import credential_keys, flag_attempts
-from apnlens.sinks.committed import read_log
-from apnlens.streaming.triggers import BatchSink, apply_trigger
+from apnlens.functions.time import utc_day
+from apnlens.operators.credentials import distinct_attempts, failed_bursts, flag_attempts
+from apnlens.streaming.triggers import apply_trigger
 
 AUDIT_SCHEMA = "attempt_id bigint, attempted_at timestamp, user_name string, matched boolean"
-BURST_SCHEMA = ("user_name string, window_start timestamp, window_end timestamp, failed bigint, "
-                "batch_id bigint")
 
 
 def start_login_audit(attempts: DataFrame, credentials: DataFrame, sink_path: str,
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Flag every distinct attempt against the directory as it arrives.
-
-    Append-only, so it writes through Spark's Parquet file sink, which commits each micro-batch
-    exactly once in its own metadata log (compacted by Spark as it grows); read the result with
-    ``read_login_audit``. Use one sink path per checkpoint.
-    """
-    flagged = flag_attempts(attempts.dropDuplicates(["attempt_id"]),
-                            credentials.select("user_name", "secret_digest"))
+    """Flag every attempt against the directory as it arrives; see ``read_login_audit``."""
+    flagged = flag_attempts(attempts, credentials)
     writer = (flagged.select("attempt_id", "attempted_at", "user_name", "matched")
               .writeStream.format("parquet").outputMode("append")
               .option("path", sink_path).option("checkpointLocation", checkpoint))
@@ -38,39 +30,26 @@ def start_login_audit(attempts: DataFrame, credentials: DataFrame, sink_path: st
 
 
 def read_login_audit(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The committed rows of the audit sink (files of unfinished batches are ignored)."""
-    return spark.read.schema(StructType.fromDDL(AUDIT_SCHEMA)).parquet(sink_path)
-
-
-def start_failed_bursts(attempts: DataFrame, credentials: DataFrame, sink_log: str,
-                        checkpoint: str, window: str = "10 minutes",
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Count distinct failed attempts per user and tumbling window; every micro-batch appends
-    the counts it changed to a changelog."""
-    keys = credential_keys(credentials).withColumn("_known", F.lit(True))
-    failed = (attempts.join(keys, ["user_name", "secret_digest"], "left")
-              .where(F.col("_known").isNull())
-              .select("attempt_id", "attempted_at", "user_name")
-              .dropDuplicates(["attempt_id"]))
-    counts = (failed.groupBy("user_name", F.window("attempted_at", window).alias("w"))
-              .agg(F.count(F.lit(1)).alias("failed")))
+    """Every committed attempt once (files of unfinished batches are ignored)."""
+    return distinct_attempts(spark.read.schema(AUDIT_SCHEMA).parquet(sink_path))
 
-    sink = BatchSink(attempts.sparkSession, sink_log, checkpoint, StructType.fromDDL(BURST_SCHEMA))
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("user_name", F.col("w.start").alias("window_start"),
-                           F.col("w.end").alias("window_end"), "failed",
-                           F.lit(batch_id).cast("bigint").alias("batch_id"))
-        sink.write(out, batch_id)
-
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
+def start_failed_bursts(attempts: DataFrame, credentials: DataFrame, sink_path: str,
+                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep failed attempts in a folder for each UTC day; see ``read_failed_bursts``."""
+    failed = flag_attempts(attempts, credentials).where(~F.col("matched"))
+    writer = (failed.select("attempt_id", "attempted_at", "user_name", "matched",
+                            utc_day(F.col("attempted_at")).alias("day"))
+              .writeStream.format("parquet").outputMode("append").partitionBy("day")
+              .option("path", sink_path).option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
 
 
-def read_failed_bursts(spark: SparkSession, sink_log: str, threshold: int = 5) -> DataFrame:
-    """Current bursts: the latest count of every (user, window) reaching ``threshold``."""
-    changes = read_log(spark, sink_log, "b", StructType.fromDDL(BURST_SCHEMA))
-    latest = (changes.groupBy("user_name", "window_start", "window_end")
-              .agg(F.max_by("failed", "batch_id").alias("failed")))
-    return latest.where(F.col("failed") >= threshold)
+def read_failed_bursts(spark: SparkSession, sink_path: str, window: str = "10 minutes",
+                       threshold: int = 5, since: str | None = None) -> DataFrame:
+    """Users with at least ``threshold`` distinct failed attempts in one tumbling window, as of
+    now. With ``since`` (a date), only the folders of that day and later ones are read."""
+    failed = spark.read.schema(AUDIT_SCHEMA + ", day date").parquet(sink_path)
+    if since is not None:
+        failed = failed.where(F.col("day") >= F.lit(since).cast("date"))
+    return failed_bursts(failed, window, threshold)
