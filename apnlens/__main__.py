@@ -20,6 +20,8 @@ import sys
 from apnlens.functions.criteria import REPORT_KEYS
 from apnlens.functions.feed_schema import DEFAULT_LABEL
 from apnlens.session import build_session
+from apnlens.sinks.csv_export import write_bom_csv
+from apnlens.sinks.jdbc import DatabaseTable
 from apnlens.sources.landing import read_landing_lines
 
 
@@ -41,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--label", default=DEFAULT_LABEL)
     refresh.add_argument("--interval", default="600 seconds")
     refresh.add_argument("--quarantine", help="also store each load's skipped records here")
+    for loading in (load, refresh):
+        loading.add_argument("--database", help="JDBC URL; --staging then names a table there")
     convert = sub.add_parser("convert")
     convert.add_argument("--landing", required=True)
     convert.add_argument("--dest", required=True)
@@ -53,7 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     export = sub.add_parser("export")
     status = sub.add_parser("status")
     for search in (export, status):
-        search.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
+        tables = search.add_mutually_exclusive_group(required=True)
+        tables.add_argument("--tables", help="folder of <name>.parquet tables")
+        tables.add_argument("--database", help="JDBC URL of the database with apn_reports and entitlements")
+        search.add_argument("--gate-database", help="JDBC URL of the database with gate_reports, if another")
         search.add_argument("--user", required=True)
         for key in REPORT_KEYS:
             search.add_argument("--" + key, default="")
@@ -65,8 +72,17 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"apnlens-{args.command}")
-    from apnlens.plans import feed, reports
+    from apnlens.plans import database_reports, feed, reports
     from apnlens.streaming import refresh
+    if args.command in ("status", "export") and args.database:
+        tables = database_reports.search_tables(spark, args.database, args.gate_database or args.database, args.user,
+                                                {key: getattr(args, key) for key in REPORT_KEYS})
+        if args.command == "status":
+            print(*tables.status().first(), sep="\t")
+        else:
+            write_bom_csv(tables.released() if args.gate else tables.entitled(), args.dest)
+            print(args.dest)
+        return 0
     if args.command == "status":
         criteria = {key: getattr(args, key) for key in REPORT_KEYS}
         row = reports.report_status_check_job(spark, args.tables, user=args.user,
@@ -79,8 +95,11 @@ def main(argv: list[str] | None = None) -> int:
         job(spark, args.tables, user=args.user, criteria=criteria, dest=args.dest)
         print(args.dest)
         return 0
+    staging = getattr(args, "staging", None)
+    if getattr(args, "database", None):
+        staging = DatabaseTable(args.database, staging)
     if args.command == "refresh":
-        refresh.start_snapshot_refresh(spark, args.landing, args.staging, args.checkpoint,
+        refresh.start_snapshot_refresh(spark, args.landing, staging, args.checkpoint,
                                        label=args.label, interval=args.interval,
                                        quarantine_table=args.quarantine)
         spark.streams.awaitAnyTermination()
@@ -90,7 +109,7 @@ def main(argv: list[str] | None = None) -> int:
         row = feed.latest_file(landing).first()
         print(row["path"], row["modified_at"].isoformat(), row["line_count"])
     elif args.command == "load-snapshot":
-        print(feed.load_snapshot(landing, args.staging, args.label, args.quarantine))
+        print(feed.load_snapshot(landing, staging, args.label, args.quarantine))
     elif args.command == "convert":
         print(feed.convert_newest_to_parquet(landing, args.dest))
     elif args.command == "append-history":

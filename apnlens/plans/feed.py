@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -27,6 +27,7 @@ from apnlens.operators.records import dropped_records, feed_values, file_headers
 from apnlens.session import run_dir
 from apnlens.sinks.committed import (current_version, partition_values, read_log,
                                      replace_table, write_once)
+from apnlens.sinks.jdbc import DatabaseTable, truncate_reload
 from apnlens.sources.landing import list_landing_files, read_landing_lines
 from apnlens.sources.tables import read_table
 
@@ -65,7 +66,7 @@ class Landing:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
         """A folder of files: the listing reads no contents; paths are full URIs."""
-        files = list_landing_files(spark, folder).select("path", "modified_at")
+        files = list_landing_files(spark, folder)
         return cls(files, lambda paths: read_landing_lines(spark, folder, paths=paths),
                    persist_reads=True)
 
@@ -113,12 +114,16 @@ def latest_file(lines: "Landing | DataFrame") -> DataFrame:
         "path", "modified_at", "modified_second", "line_count")
 
 
-def _newest_path(landing: Landing) -> str:
-    files = landing.files.withColumn("modified_second", modified_second())
-    row = newest_file(files).select("path").first()
+def newest_delivery(landing: Landing) -> Row:
+    """The newest delivery as listed: path, modified_at and, from a folder, length."""
+    row = newest_file(landing.files.withColumn("modified_second", modified_second())).first()
     if row is None:
         raise FileNotFoundError("the landing folder holds no delivery")
-    return row["path"]
+    return row
+
+
+def _newest_path(landing: Landing) -> str:
+    return newest_delivery(landing)["path"]
 
 
 def _parsed_with_header(lines: DataFrame) -> tuple[ops.ParsedFeed, list[str]]:
@@ -142,9 +147,10 @@ def snapshot_rows(lines: "Landing | DataFrame", label: str = DEFAULT_LABEL) -> D
     return _snapshot_from(landing.lines([_newest_path(landing)]), label)
 
 
-def load_snapshot(lines: "Landing | DataFrame", staging_table: str, label: str = DEFAULT_LABEL,
-                  quarantine_table: str | None = None) -> str:
-    """Replace the staging table with the cleaned newest delivery; returns the new version.
+def load_snapshot(lines: "Landing | DataFrame", staging_table: "str | DatabaseTable",
+                  label: str = DEFAULT_LABEL, quarantine_table: str | None = None) -> str:
+    """Replace the staging table with the cleaned newest delivery; returns the new version, or
+    the name of a database table (see ``truncate_reload`` for what a load does there).
 
     The header is validated before anything is written, and the new version becomes current
     only once fully committed, so an unreadable or incomplete delivery leaves staging as it was.
@@ -153,7 +159,12 @@ def load_snapshot(lines: "Landing | DataFrame", staging_table: str, label: str =
     """
     landing = as_landing(lines)
     with _held(landing.lines([_newest_path(landing)]), landing) as newest:
-        version = replace_table(_snapshot_from(newest, label), staging_table)
+        rows = _snapshot_from(newest, label)
+        if isinstance(staging_table, DatabaseTable):
+            truncate_reload(rows, staging_table.url, staging_table.name, properties=staging_table.properties)
+            version = staging_table.name
+        else:
+            version = replace_table(rows, staging_table)
         if quarantine_table:
             replace_table(bad_lines(newest), quarantine_table)
         return version

@@ -7,11 +7,13 @@ import pytest
 
 from apnlens.functions.feed_schema import FEED_COLUMNS, STAGING_COLUMNS
 from apnlens.operators.feed import FeedHeaderError
+from apnlens.plans.database_reports import search_tables
 from apnlens.plans.feed import snapshot_rows
 from apnlens.sinks.jdbc import table_row_count, truncate_reload
 from apnlens.sources.jdbc import read_jdbc_table
 from apnlens.streaming.arrivals import mark_targets
 from tests.lines import lines_df
+from tests.test_plans import plan_of
 
 
 def _url():
@@ -111,3 +113,23 @@ def test_command_line_status(data_root, capsys):
     assert main(["status", "--tables", os.path.join(data_root, "sf0.001"), "--user", "nobody",
                  "--actual_apn_v", "internet"]) == 0
     assert capsys.readouterr().out.strip().split("\t")[0] == "denied"
+
+
+def test_database_search_compares_text_exactly(spark, capsys):
+    from apnlens.__main__ import main
+    url = _url()
+    text = "actual_apn_v VARCHAR(99), kit_number_v VARCHAR(99)"
+    rows = [(1, "internet", 7, "k"), (2, "internet ", 7, "k"), (3, "INTERNET", 7, "k"), (4, "internet", 8, "k")]
+    for table in ("apn_reports", "gate_reports"):
+        spark.createDataFrame(rows, "msisdn_nsk long, actual_apn_v string, economic_code_n long, kit_number_v string") \
+            .write.option("createTableColumnTypes", text).jdbc(url, table)
+    spark.createDataFrame([("u", 7), ("u ", 8)], "user_name string, economic_code_n long") \
+        .write.option("createTableColumnTypes", "user_name VARCHAR(99)").jdbc(url, "entitlements")
+    search = search_tables(spark, url, url, "u", {"actual_apn_v": "internet"})
+    assert [r["msisdn_nsk"] for r in search.entitled().collect()] == [1]
+    assert sorted(r["msisdn_nsk"] for r in search.released().collect()) == [1, 4]
+    assert "LessThanOrEqual(actual_apn_v,internet)" in plan_of(search.entitled())
+    with pytest.raises(ValueError):
+        search_tables(spark, url, url, "u", {})
+    assert main(["status", "--database", url, "--user", "u' OR '1'='1", "--actual_apn_v", "internet"]) == 0
+    assert capsys.readouterr().out.startswith("denied\t")
