@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
+#: Templates of at most so many word pairs are notices of a sentence.
+NOTICE = 20
+
 #: Licence notices and short licence texts by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -40,15 +46,69 @@ def word_pairs(text: str) -> Counter:
     return Counter(zip(words, words[1:]))
 
 
+class Passages:
+    """Finds the run of words that is most like one of some texts, wherever it begins and ends."""
+
+    def __init__(self, templates: list[tuple[str, Counter]], least: float):
+        self._least = least
+        self._names = [name for name, _ in templates]
+        self._sizes = [pairs.total() for _, pairs in templates]
+        self._pairs = {pair: i for i, pair in enumerate(dict.fromkeys(p for _, pairs in templates for p in pairs))}
+        self._times = np.zeros((len(templates), len(self._pairs)), np.int32)
+        for times, (_, pairs) in zip(self._times, templates):
+            times[[self._pairs[pair] for pair in pairs]] = list(pairs.values())
+        # A run can only be alike enough if it shares so many pairs with the template.
+        self._shared = np.array([math.ceil(size * least / (2 - least) - 1e-9) for size in self._sizes])
+
+    def find(self, words: list[str]) -> tuple[float, str] | None:
+        """The likeness and name of the best match; equal ones go to the earlier run, then the longer template."""
+        pairs = np.fromiter(map(self._pairs.get, zip(words, words[1:]), repeat(-1)), np.int64)
+        at = np.flatnonzero(pairs >= 0)
+        pairs = pairs[at]
+        known, counts = np.unique(pairs, return_counts=True)
+        shared = np.minimum(self._times[:, known], counts).sum(axis=1)
+        best = None
+        for t in np.flatnonzero((shared >= self._shared) & (shared > 0)).tolist():
+            found = self._closest(at, pairs, t, best[0] if best else self._least)
+            if found and (best is None or (found[0], -found[1], self._sizes[t]) > best[:3]):
+                best = (found[0], -found[1], self._sizes[t], self._names[t])
+        return best and (best[0], best[3])
+
+    def _closest(self, at: np.ndarray, pairs: np.ndarray, t: int, least: float) -> tuple[float, int] | None:
+        """The likeness and first word of the run most like template ``t``, if at least ``least``."""
+        size, own = self._sizes[t], self._times[t][pairs]
+        at, pairs, own = at[own > 0], pairs[own > 0], own[own > 0]
+        # A pair counts as often as in the template: not where the run holds that many earlier ones.
+        order = np.argsort(pairs, kind="stable")
+        earlier = np.arange(len(at)) - own[order]
+        full = np.full(len(at), -1)
+        full[order] = np.where((earlier >= 0) & (pairs[order[earlier]] == pairs[order]), order[earlier], -1)
+        shared = math.ceil(size * least / (2 - least) - 1e-9)
+        longest = math.floor(size * (2 - least) / least + 1e-9)
+        best = None
+        # The best run begins and ends with shared pairs.
+        for i in np.flatnonzero(at[shared - 1:] - at[:len(at) - shared + 1] < longest).tolist():
+            end = np.searchsorted(at, at[i] + longest)
+            alike = 2 * np.cumsum(full[i:end] < i) / (at[i:end] - at[i] + 1 + size)
+            top = float(alike.max())
+            if top >= least and (best is None or top > best[0]):
+                best = (top, int(at[i]))
+                if top == 1:
+                    break
+        return best
+
+
 class Templates:
     """Licence templates by the number of their word pairs."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...], least: float):
         self._least = least
         self._by_size: dict[int, list[tuple[str, Counter]]] = defaultdict(list)
-        for name, text in templates:
-            pairs = word_pairs(text)
-            self._by_size[pairs.total()].append((name, pairs))
+        known = [(name, word_pairs(text)) for name, text in templates]
+        self._passages = Passages([(name, pairs) for name, pairs in known if pairs.total() > NOTICE], least)
+        for name, pairs in known:
+            if pairs.total() <= NOTICE:
+                self._by_size[pairs.total()].append((name, pairs))
         # 2 min(a, b) / (a + b) bounds the likeness of texts with a and b pairs.
         self._sizes = [(size * least / (2 - least), size * (2 - least) / least, size) for size in sorted(self._by_size)]
         self._smallest = self._sizes[0][0] if self._sizes else float("inf")
@@ -68,8 +128,8 @@ class Templates:
         return best
 
     def find(self, text: str) -> dict | None:
-        """The best match of any line, any block between empty lines, or the whole text."""
-        best = None
+        """The best match of any line or block between empty lines with a notice, or of any passage with a longer text."""
+        best = self._passages.find(WORD.findall(text.lower()))
         units = text.split("\n")
         if len(units) > 1:
             units += [block for block in re.split(r"\n\s*\n", text) if "\n" in block]
@@ -81,10 +141,11 @@ class Templates:
 
 
 def licence(text: Column, least: float = 0.8, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> Column:
-    """The licence that a line, paragraph or the whole of each text states: ``licence, likeness``.
+    """The licence that each text states: ``licence, likeness``.
 
-    ``likeness`` is the Dice coefficient over word pairs, at least ``least``; equal ones go to the
-    earlier line and template. Null where no template is that similar, and for null texts.
+    Notices are looked for in lines and paragraphs, longer licence texts in passages of any length,
+    whatever lines and paragraphs they are cut into. ``likeness`` is the Dice coefficient over word
+    pairs, at least ``least``. Null where no template is that similar, and for null texts.
     """
     known = Templates(templates, least)
 

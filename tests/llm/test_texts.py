@@ -161,3 +161,12 @@ def test_licences():
     wrapped = TEMPLATES[4][1].replace(", ", ",\n")
     assert known.find(f"Preface\n\n{wrapped}\n\nCode") == {"licence": "MIT", "likeness": 1.0}
     assert known.find("") is None and known.find("A licensed work under review by the version control team") is None
+
+
+def test_licence_text_in_paragraphs():
+    known = Templates(TEMPLATES, 0.8)
+    text = TEMPLATES[4][1].replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    assert text.count("\n\n") == 2
+    assert known.find(f"MIT License\n\nCopyright (c) 2024 Jane Doe\n\n{text}\n") == {"licence": "MIT", "likeness": 1.0}
+    assert known.find(f"{ITEM}\n\n{text}\n\n{ITEM}") == {"licence": "MIT", "likeness": 1.0}
+    assert known.find(text.split("\n\n")[2]) is None
