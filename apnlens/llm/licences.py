@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import repeat
 
 import numpy as np
@@ -17,6 +17,11 @@ WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 #: Templates of at most so many word pairs are notices of a sentence.
 NOTICE = 20
 
+#: Words of notices that don't tell which licence is meant; a match has to hold all others.
+COMMON = frozenset("""a an and available code distributed document documentation file in international is it library
+licence license licensed made of or program project published released software source terms the this to under unported v
+version work""".split())
+
 #: Licence notices and short licence texts by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -46,51 +51,71 @@ def word_pairs(text: str) -> Counter:
     return Counter(zip(words, words[1:]))
 
 
-class Passages:
-    """Finds the run of words that is most like one of some texts, wherever it begins and ends."""
+class Templates:
+    """Finds the run of words that is most like a licence template, wherever it begins and ends.
 
-    def __init__(self, templates: list[tuple[str, Counter]], least: float):
+    The run begins and ends with word pairs of the template. For a notice, it also holds all words
+    that tell which licence is meant, so 'licensed under the terms of its owner' is none.
+    """
+
+    def __init__(self, templates: tuple[tuple[str, str], ...], least: float):
+        known = [word_pairs(text) for _, text in templates]
         self._least = least
         self._names = [name for name, _ in templates]
-        self._sizes = [pairs.total() for _, pairs in templates]
-        self._pairs = {pair: i for i, pair in enumerate(dict.fromkeys(p for _, pairs in templates for p in pairs))}
-        self._times = np.zeros((len(templates), len(self._pairs)), np.int32)
-        for times, (_, pairs) in zip(self._times, templates):
-            times[[self._pairs[pair] for pair in pairs]] = list(pairs.values())
-        # A run can only be alike enough if it shares so many pairs with the template.
-        self._shared = np.array([math.ceil(size * least / (2 - least) - 1e-9) for size in self._sizes])
-
-    def find(self, words: list[str]) -> tuple[float, str] | None:
-        """The likeness and name of the best match; equal ones go to the earlier run, then the longer template."""
+        self._sizes = [pairs.total() for pairs in known]
+        self._telling = [set(WORD.findall(text.lower())) - COMMON if size <= NOTICE else set()
+                         for (_, text), size in zip(templates, self._sizes)]
+        self._pairs = {pair: i for i, pair in enumerate(dict.fromkeys(p for pairs in known for p in pairs))}
+        self._times = np.zeros((len(self._pairs), len(known)), np.int16)
+        for t, pairs in enumerate(known):
+            self._times[[self._pairs[pair] for pair in pairs], t] = list(pairs.values())
+        self._shared = np.array([max(1, fewest_shared(size, least)) for size in self._sizes])
+
+    def find(self, text: str) -> dict | None:
+        """The best match in the text; equal ones go to the earlier run of words, then to the longer template."""
+        words = WORD.findall(text.lower())
         pairs = np.fromiter(map(self._pairs.get, zip(words, words[1:]), repeat(-1)), np.int64)
         at = np.flatnonzero(pairs >= 0)
+        if not len(at):
+            return None
         pairs = pairs[at]
         known, counts = np.unique(pairs, return_counts=True)
-        shared = np.minimum(self._times[:, known], counts).sum(axis=1)
+        shared = np.minimum(self._times[known], counts[:, None]).sum(axis=0)
         best = None
-        for t in np.flatnonzero((shared >= self._shared) & (shared > 0)).tolist():
-            found = self._closest(at, pairs, t, best[0] if best else self._least)
+        for t in np.flatnonzero(shared >= self._shared).tolist():
+            found = self._closest(words, at, pairs, t, best[0] if best else self._least)
             if found and (best is None or (found[0], -found[1], self._sizes[t]) > best[:3]):
                 best = (found[0], -found[1], self._sizes[t], self._names[t])
-        return best and (best[0], best[3])
+        return best and {"licence": best[3], "likeness": best[0]}
 
-    def _closest(self, at: np.ndarray, pairs: np.ndarray, t: int, least: float) -> tuple[float, int] | None:
+    def _closest(self, words: list[str], at: np.ndarray, pairs: np.ndarray, t: int, least: float) -> tuple[float, int] | None:
         """The likeness and first word of the run most like template ``t``, if at least ``least``."""
-        size, own = self._sizes[t], self._times[t][pairs]
+        size, own = self._sizes[t], self._times[pairs, t]
         at, pairs, own = at[own > 0], pairs[own > 0], own[own > 0]
+        shared = fewest_shared(size, least)
+        longest = math.floor(size * (2 - least) / least + 1e-9)
+        # The best run begins and ends with shared pairs.
+        starts = np.flatnonzero(at[shared - 1:] - at[:max(0, len(at) - shared + 1)] < longest)
+        if not len(starts):
+            return None
         # A pair counts as often as in the template: not where the run holds that many earlier ones.
         order = np.argsort(pairs, kind="stable")
         earlier = np.arange(len(at)) - own[order]
         full = np.full(len(at), -1)
         full[order] = np.where((earlier >= 0) & (pairs[order[earlier]] == pairs[order]), order[earlier], -1)
-        shared = math.ceil(size * least / (2 - least) - 1e-9)
-        longest = math.floor(size * (2 - least) / least + 1e-9)
+        # From each start, the run has to reach the next place of every telling word.
+        reach = at[starts]
+        for word in self._telling[t]:
+            places = np.array([i for i, w in enumerate(words) if w == word] + [len(words)])
+            reach = np.maximum(reach, places[np.searchsorted(places, at[starts])])
         best = None
-        # The best run begins and ends with shared pairs.
-        for i in np.flatnonzero(at[shared - 1:] - at[:len(at) - shared + 1] < longest).tolist():
-            end = np.searchsorted(at, at[i] + longest)
+        for i, needed in zip(starts.tolist(), reach.tolist()):
+            begin, end = np.searchsorted(at, (needed - 1, at[i] + longest))
+            begin = max(begin, i)
+            if begin >= end:
+                continue
             alike = 2 * np.cumsum(full[i:end] < i) / (at[i:end] - at[i] + 1 + size)
-            top = float(alike.max())
+            top = float(alike[begin - i:].max())
             if top >= least and (best is None or top > best[0]):
                 best = (top, int(at[i]))
                 if top == 1:
@@ -98,54 +123,18 @@ class Passages:
         return best
 
 
-class Templates:
-    """Licence templates by the number of their word pairs."""
-
-    def __init__(self, templates: tuple[tuple[str, str], ...], least: float):
-        self._least = least
-        self._by_size: dict[int, list[tuple[str, Counter]]] = defaultdict(list)
-        known = [(name, word_pairs(text)) for name, text in templates]
-        self._passages = Passages([(name, pairs) for name, pairs in known if pairs.total() > NOTICE], least)
-        for name, pairs in known:
-            if pairs.total() <= NOTICE:
-                self._by_size[pairs.total()].append((name, pairs))
-        # 2 min(a, b) / (a + b) bounds the likeness of texts with a and b pairs.
-        self._sizes = [(size * least / (2 - least), size * (2 - least) / least, size) for size in sorted(self._by_size)]
-        self._smallest = self._sizes[0][0] if self._sizes else float("inf")
-
-    def best(self, text: str) -> tuple[float, str] | None:
-        """The most similar template, if the Dice coefficient of the word pairs is high enough."""
-        words = WORD.findall(text.lower())
-        size, best = len(words) - 1, None
-        fitting = [own for low, high, own in self._sizes if low <= size <= high]
-        if fitting:
-            pairs = Counter(zip(words, words[1:]))
-            for own in fitting:
-                for name, template in self._by_size[own]:
-                    alike = 2 * sum(min(n, template[pair]) for pair, n in pairs.items() if pair in template) / (size + own)
-                    if alike >= self._least and (best is None or alike > best[0]):
-                        best = (alike, name)
-        return best
-
-    def find(self, text: str) -> dict | None:
-        """The best match of any line or block between empty lines with a notice, or of any passage with a longer text."""
-        best = self._passages.find(WORD.findall(text.lower()))
-        units = text.split("\n")
-        if len(units) > 1:
-            units += [block for block in re.split(r"\n\s*\n", text) if "\n" in block]
-        for unit in units:
-            # n word pairs take more than 2 n characters.
-            if len(unit) > 2 * self._smallest and (found := self.best(unit)) and (best is None or found[0] > best[0]):
-                best = found
-        return best and {"licence": best[1], "likeness": best[0]}
+def fewest_shared(size: int, least: float) -> int:
+    """How many of a template's ``size`` pairs a run shares at least if its Dice coefficient is ``least``."""
+    return math.ceil(size * least / (2 - least) - 1e-9)
 
 
 def licence(text: Column, least: float = 0.8, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> Column:
     """The licence that each text states: ``licence, likeness``.
 
-    Notices are looked for in lines and paragraphs, longer licence texts in passages of any length,
-    whatever lines and paragraphs they are cut into. ``likeness`` is the Dice coefficient over word
-    pairs, at least ``least``. Null where no template is that similar, and for null texts.
+    Each template is compared with runs of words of any place and length, so notices within a
+    sentence and texts over several paragraphs are found. ``likeness`` is the Dice coefficient over
+    word pairs, at least ``least``; equal ones go to the earlier run. Null where no template is that
+    similar, and for null texts.
     """
     known = Templates(templates, least)
 

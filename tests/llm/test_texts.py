@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from apnlens.llm.licences import TEMPLATES, Templates
+from apnlens.llm.licences import TEMPLATES, Templates, word_pairs
 from apnlens.llm.piece_bpe import Pieces
 from apnlens.llm.simhash import bucket_links, sorted_links, text_fingerprint
 from apnlens.llm.tiling import Items
@@ -170,3 +170,32 @@ def test_licence_text_in_paragraphs():
     assert known.find(f"MIT License\n\nCopyright (c) 2024 Jane Doe\n\n{text}\n") == {"licence": "MIT", "likeness": 1.0}
     assert known.find(f"{ITEM}\n\n{text}\n\n{ITEM}") == {"licence": "MIT", "likeness": 1.0}
     assert known.find(text.split("\n\n")[2]) is None
+
+
+@pytest.mark.parametrize("text, name", [
+    ("Copyright 2024 Jane Doe. Licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ("Released under the MIT License. See LICENSE for details.", "MIT"),
+    (f"{ITEM}. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    (f"{ITEM}, licensed under the Apache License,\nVersion 2.0; {ITEM}", "Apache-2.0"),
+    ("This project is licensed under the terms of its owner.", None),
+    ("This work is licensed under the GNU General Public License, version 7.", None)])
+def test_licence_notices_within_sentences(text, name):
+    found = Templates(TEMPLATES, 0.8).find(text)
+    assert (found and found["licence"]) == name
+
+
+def test_licence_is_the_best_of_all_runs():
+    picked = random.Random(5)
+    templates = (("A", "red blue red green blue red"), ("B", "green green blue white red blue white"))
+    known = Templates(templates, 0.6)
+    for _ in range(1000):
+        words = picked.choices(["red", "blue", "green", "white", "grey"], k=picked.randint(0, 25))
+        best = 0
+        for start, end in product(range(len(words)), range(2, len(words) + 1)):
+            run = words[start:end]
+            for _, text in templates:
+                own, other = word_pairs(" ".join(run)), word_pairs(text)
+                if len(run) > 1 and set(text.split()) <= set(run) and {tuple(run[:2]), tuple(run[-2:])} <= set(other):
+                    best = max(best, 2 * (own & other).total() / (own.total() + other.total()))
+        found = known.find(" ".join(words))
+        assert (found["likeness"] if found else 0) == (best if best >= 0.6 else 0), words
