@@ -12,13 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from apnlens.llm.licence_texts import common_templates
+
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 #: Templates of at most so many word pairs are notices of a sentence.
 NOTICE = 20
 
 #: Words of notices that don't tell which licence is meant; a match has to hold all others.
-COMMON = frozenset("""a an and available code distributed document documentation file in international is it library
+COMMON = frozenset("""a an and available code distributed document documentation file in international is it
 licence license licensed made of or program project published released software source terms the this to under unported v
 version work""".split())
 
@@ -42,6 +44,7 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *common_templates(),
 )
 
 

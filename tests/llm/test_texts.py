@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from apnlens.llm.licence_texts import BSD_DISCLAIMER
 from apnlens.llm.licences import TEMPLATES, Templates, word_pairs
 from apnlens.llm.piece_bpe import Pieces
 from apnlens.llm.simhash import bucket_links, sorted_links, text_fingerprint
@@ -184,6 +185,25 @@ def test_licence_notices_within_sentences(text, name):
     assert (found and found["licence"]) == name
 
 
+@pytest.mark.parametrize("text, name", [
+    ("Released under the BSD License.", "BSD-3-Clause"),
+    ("Released under the 2-clause BSD license.", "BSD-2-Clause"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+     "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+     "the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+     f"conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n\n{BSD_DISCLAIMER}",
+     "BSD-2-Clause"),
+    ("You may copy this under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+     "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+    ("Licensed under CC0 1.0", "CC0-1.0"), ("Licensed under CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"), ("Licensed under CC BY 3.0", "CC-BY-3.0"),
+    ("Released under the Unlicense.", "Unlicense"), ("# SPDX-License-Identifier: GPL-2.0-or-later\n", "GPL-2.0"),
+    ("This project is licensed under the Acme License.", None)])
+def test_common_licences(text, name):
+    found = Templates(TEMPLATES, 0.8).find(text)
+    assert (found and found["licence"]) == name
+
+
 def test_licence_is_the_best_of_all_runs():
     picked = random.Random(5)
     templates = (("A", "red blue red green blue red"), ("B", "green green blue white red blue white"))
