@@ -17,6 +17,8 @@ TRACKING = r"(?i)(?<=[?&])(?:utm_[^=&]*|ref|fbclid|gclid)(?:=[^&]*)?(?:&|$)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["'][^"'>]*\burl\s*=\s*([^"'\s>]+)"""
 
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+
 
 def after_scheme(url: Column) -> Column:
     """What follows the first ``://``; empty where there is none or the URL is null."""
@@ -45,18 +47,40 @@ def plain_address(url: Column) -> Column:
                     F.regexp_replace(url_path(url), r"/$", ""), F.regexp_replace(query, r"[?&]$", ""))
 
 
+def without_dots(path: Column) -> Column:
+    """A path from its first slash, with ``.`` and ``..`` followed."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part:
+                       F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                       .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.concat(F.lit("/"), F.array_join(kept, "/"))
+
+
+def link_target(link: Column, page: Column) -> Column:
+    """The address that a link on a page leads to; null for empty links and ones like ``mailto:``."""
+    site = F.regexp_extract(page, r"^[^:/?#]*://[^/?#]*", 0)
+    path = F.regexp_extract(link, r"^[^?#]*", 0)
+    rest = F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(page), r"^/(.*/)", 1))
+    return F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), link) \
+        .when((link == "") | (site == "") | link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), F.lit(None)) \
+        .when(link.startswith("//"), F.concat(F.regexp_extract(page, r"^[^:]*:", 0), link)) \
+        .when(link.startswith("#"), F.concat(F.regexp_extract(page, r"^[^#]*", 0), link)) \
+        .when(link.startswith("?"), F.concat(site, url_path(page), link)) \
+        .when(link.startswith("/"), F.concat(site, without_dots(path), rest)) \
+        .otherwise(F.concat(site, without_dots(F.concat(folder, path)), rest))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``source, target``: the redirects and canonical links that pages declare in their HTML.
 
-    Targets may be absolute or start with a slash; others are left out.
+    Relative targets start from the page's address, or from the ``<base>`` that it declares.
     """
-    declared = pages.select(F.col(url).alias("source"), F.explode(F.array(
-        F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))).alias("target"))
-    site = F.regexp_extract("source", r"^[^:]*://[^/?#]*", 0)
-    target = F.when(F.col("target").rlike(r"^//"), F.concat(F.regexp_extract("source", r"^[^:]*:", 0), "target")) \
-        .when(F.col("target").startswith("/"), F.concat(site, "target")) \
-        .when(F.locate("://", "target") > 0, F.col("target"))
-    return declared.select("source", target.alias("target")).dropna().distinct()
+    declared = pages.select(F.col(url).alias("source"), F.regexp_extract(html, BASE, 1).alias("base"), F.explode(F.array(
+        F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))).alias("target")).where("target != ''")
+    base = F.coalesce(link_target(F.col("base"), F.col("source")), F.col("source"))
+    return declared.withColumn("base", base) \
+        .select("source", link_target(F.col("target"), F.col("base")).alias("target")).dropna().distinct()
 
 
 def fitting_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:

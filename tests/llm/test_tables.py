@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from apnlens.llm.simhash import first_of_each_group, near_copy_groups
 from apnlens.llm.tiling import benchmark_leaks, without_leaks
 from apnlens.llm.token_counts import token_count
 from apnlens.llm.token_files import read_token_files, write_token_files
-from apnlens.llm.url_filter import judge_pages
+from apnlens.llm.url_filter import judge_pages, page_links
 from apnlens.llm.vantage import nearest_neighbours
 
 #: Columns that share names with what the operators return or use inside.
@@ -170,6 +171,22 @@ def test_url_rules(spark):
     assert {r["verdict"] for r in freed} == {"allow"}
 
 
+def test_relative_links(spark):
+    # Made-up pages; targets as Python's urljoin gives them.
+    links = ["page.html", "../es/x", "../../../x", "./", "..", "a/./b/../c?d=../e#f", "?q=1", "#top", "/a/../b", "//cdn.org/y", "http://z.org/../k",
+             "x?to=http://z.org/", "mailto:a@b.c"]
+    pages = [f"https://site.org{path}" for path in ("", "/", "/en/a/page?x=/1/2#/3", "/en/a/")]
+    rows = [(page, f'<link rel="canonical" href="{link}">') for page in pages for link in links]
+    found = {tuple(r) for r in page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found == {(page, link if "://z.org/.." in link else urljoin(page, link))
+                     for page in pages for link in links[:-1]}
+    based = [("https://site.org/a/b", '<base href="/c/d/"><meta http-equiv="refresh" content="0; url=../e">')]
+    assert page_links(spark.createDataFrame(based, "url string, html string")).first()["target"] == "https://site.org/c/e"
+    blocked = judge_pages(spark.createDataFrame([(1, "https://site.org/en/a", '<link rel="canonical" href="../es/x">')],
+                                                "page_id long, url string, html string"), [("block", "site.org/es/")])
+    assert blocked.first()["verdict"] == "block"
+
+
 @pytest.mark.parametrize("factor", [1.0, 1.15])
 def test_nearest_neighbours(spark, factor):
     picked = np.random.default_rng(2)
