@@ -73,6 +73,13 @@ class Templates:
         for t, pairs in enumerate(known):
             self._times[[self._pairs[pair] for pair in pairs], t] = list(pairs.values())
         self._shared = np.array([max(1, fewest_shared(size, least)) for size in self._sizes])
+        # Longer texts begin and end as the template does, so that the end of one and the start of the next are none.
+        self._opens, self._closes = (np.tile(np.array(self._sizes) <= NOTICE, (len(self._pairs), 1)) for _ in range(2))
+        for t, (_, text) in enumerate(templates):
+            words = WORD.findall(text.lower())
+            order = [self._pairs[pair] for pair in zip(words, words[1:])]
+            self._opens[order[:len(order) - self._shared[t] + 1], t] = True
+            self._closes[order[self._shared[t] - 1:], t] = True
 
     def find(self, text: str) -> dict | None:
         """The best match in the text; equal ones go to the earlier run of words, then to the longer template."""
@@ -98,7 +105,8 @@ class Templates:
         shared = fewest_shared(size, least)
         longest = math.floor(size * (2 - least) / least + 1e-9)
         # The best run begins and ends with shared pairs.
-        starts = np.flatnonzero(at[shared - 1:] - at[:max(0, len(at) - shared + 1)] < longest)
+        opens, closes = self._opens[pairs, t], self._closes[pairs, t]
+        starts = np.flatnonzero((at[shared - 1:] - at[:max(0, len(at) - shared + 1)] < longest) & opens[:max(0, len(at) - shared + 1)])
         if not len(starts):
             return None
         # A pair counts as often as in the template: not where the run holds that many earlier ones.
@@ -117,7 +125,7 @@ class Templates:
             begin = max(begin, i)
             if begin >= end:
                 continue
-            alike = 2 * np.cumsum(full[i:end] < i) / (at[i:end] - at[i] + 1 + size)
+            alike = 2 * np.cumsum(full[i:end] < i) / (at[i:end] - at[i] + 1 + size) * closes[i:end]
             top = float(alike[begin - i:].max())
             if top >= least and (best is None or top > best[0]):
                 best = (top, int(at[i]))

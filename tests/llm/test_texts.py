@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from apnlens.llm.licence_texts import BSD_DISCLAIMER
+from apnlens.llm.licence_texts import BSD_DISCLAIMER, TEXTS
 from apnlens.llm.licences import TEMPLATES, Templates, word_pairs
 from apnlens.llm.piece_bpe import Pieces
 from apnlens.llm.simhash import bucket_links, sorted_links, text_fingerprint
@@ -204,6 +204,12 @@ def test_common_licences(text, name):
     assert (found and found["licence"]) == name
 
 
+def test_licence_texts_in_a_row():
+    known = Templates(TEMPLATES, 0.8)
+    text = dict(TEXTS)["BSD-3-Clause"].replace("copyright holder nor", "Example Institute for Made-up Studies in the Far North nor")
+    assert known.find(text)["licence"] == known.find(f"{text}\n\n{text}")["licence"] == "BSD-3-Clause"
+
+
 def test_licence_is_the_best_of_all_runs():
     picked = random.Random(5)
     templates = (("A", "red blue red green blue red"), ("B", "green green blue white red blue white"))
