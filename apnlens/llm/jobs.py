@@ -6,21 +6,26 @@ folder of tokenizer definitions; by default the environment variable TOKENIZER_D
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apnlens.llm.importance import draw_like
 from apnlens.llm.licences import licence
+from apnlens.llm.minhash import similar_text_groups
 from apnlens.llm.piece_bpe import decode_pieces, encode_pieces, ids_digest
 from apnlens.llm.quality import Votes, fit_quality, quality_score
 from apnlens.llm.sharding import balanced_shards
 from apnlens.llm.simhash import near_copy_groups
+from apnlens.llm.storage import written
 from apnlens.llm.tiling import benchmark_leaks
 from apnlens.llm.token_counts import token_count
 from apnlens.llm.token_files import read_token_files, write_token_files
 from apnlens.llm.url_filter import judge_pages
 from apnlens.llm.vantage import nearest_neighbours
+from apnlens.llm.vector_codes import compress_vectors
 from apnlens.session import run_dir
 from apnlens.sources.tables import read_table
 
@@ -117,3 +122,25 @@ def piece_round_trip(docs: DataFrame, model: bytes) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         ids_digest(F.col("ids"), model).alias("ids_sha256"),
         F.sha2(decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vector_codes_job(spark: SparkSession, tables: str) -> DataFrame:
+    """A short code for every vector, its error, the error of all vectors with its label, and a
+    checksum of the codebooks."""
+    codes, books = compress_vectors(read_table(spark, tables, "embeddings"))
+    codes = written(codes.select("vec_id", "code", "error", "label"), "vector_codes")
+    by_label = codes.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    listed = b"" if books is None else ",".join(map(str, books.ravel().tolist())).encode()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("own_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(listed).hexdigest()).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark's texts."""
+    return draw_like(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), percent=25)
+
+
+def similar_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs; the first of each group is kept."""
+    groups = similar_text_groups(read_table(spark, tables, "documents"), shingle=2)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
