@@ -135,20 +135,23 @@ def star_links(shared: DataFrame, classes: DataFrame, sets: DataFrame, percent:
 def stray_links(shared: DataFrame, classes: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """All links between texts of one bucket that ``components`` doesn't join yet.
 
-    Only texts outside a bucket's largest component are compared with the others.
+    Only texts outside a bucket's largest component are compared with the others, and two texts
+    that share several buckets meet in the first one alone.
     """
     placed = shared.select("bucket", "class").join(components.withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("component", F.coalesce("component", "class"))
     largest = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")) \
         .where("parts > 1").select("bucket", "largest")
-    open_ = placed.join(largest, "bucket").join(classes.select("class", "size", "marks"), "class") \
+    open_ = placed.join(largest, "bucket").join(classes.select("class", "size", "marks", "bands"), "class") \
         .withColumn("stray", F.col("component") != F.col("largest")).drop("largest")
     open_ = written(open_, "open_buckets")
+    first_shared = F.filter("one.bands", lambda band, i: band == F.col("two.bands")[i])[0]
     pairs = open_.where("stray").alias("one").join(
         open_.alias("two"), (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.component") != F.col("two.component"))
-        & (~F.col("two.stray") | (F.col("one.class") < F.col("two.class"))) & may_link("one", "two", percent)) \
-        .select(F.col("one.class").alias("a"), F.col("two.class").alias("b")).distinct()
+        & (~F.col("two.stray") | (F.col("one.class") < F.col("two.class"))) & may_link("one", "two", percent)
+        & (first_shared == F.col("one.bucket"))) \
+        .select(F.col("one.class").alias("a"), F.col("two.class").alias("b"))
     return written(confirmed(pairs, sets, percent), "links")
 
 
