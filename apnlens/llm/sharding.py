@@ -28,7 +28,7 @@ def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     whole = totals.agg(F.sum("part_size")).first()[0] or 1
 
     def shard_at(before: Column) -> Column:
-        return F.floor(before.cast("decimal(30,0)") * shards / F.lit(whole)).cast("int")
+        return F.call_function("div", before.cast("decimal(30,0)") * shards, F.lit(whole)).cast("int")
 
     first, last = shard_at(F.col("size_before")), shard_at(F.col("size_before") + F.col("part_size") - 1)
     cut_parts = size_before(placed, "size", totals.where(first != last)) \

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WORD = re.compile(r"\w+")
+#: Characters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003134f"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 LEAKS = T.ArrayType(T.StructType([
@@ -67,7 +69,10 @@ def greedy_tiles(doc_at: np.ndarray, item_at: np.ndarray, shortest: int) -> list
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items with the hashes of their word runs, sorted."""
+    """Benchmark items with the hashes of their word runs, sorted.
+
+    Items of fewer words than such a run are kept in ``shorter``, by their own length each.
+    """
 
     vocabulary: dict[str, int]
     words: list[np.ndarray]
@@ -76,9 +81,15 @@ class Items:
     item: np.ndarray
     at: np.ndarray
     shortest: int
+    shorter: list[Items]
 
     @classmethod
     def of(cls, texts: list[tuple[int, str]], shortest: int) -> Items:
+        by_length: dict[int, list[tuple[int, str]]] = {}
+        for item, text in texts:
+            by_length.setdefault(min(len(WORD.findall(text.lower())), shortest), []).append((item, text))
+        texts = by_length.get(shortest, [])
+        shorter = [cls.of(by_length[length], length) for length in range(1, shortest) if length in by_length]
         vocabulary: dict[str, int] = {}
         words = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall(text.lower())], np.int64)
                  for _, text in texts]
@@ -87,10 +98,13 @@ class Items:
         item = np.repeat(np.arange(len(words)), list(map(len, hashes))) if words else np.zeros(0, np.int64)
         at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(own)) for own in hashes)])
         order = np.argsort(flat, kind="stable")
-        return cls(vocabulary, words, [i for i, _ in texts], flat[order], item[order], at[order], shortest)
+        return cls(vocabulary, words, [i for i, _ in texts], flat[order], item[order], at[order], shortest, shorter)
 
     def leaks(self, text: str, coverage: float) -> list[dict]:
         """The items of which tiles cover at least the share ``coverage``."""
+        return sum((items.leaks(text, coverage) for items in self.shorter), self._own_leaks(text, coverage))
+
+    def _own_leaks(self, text: str, coverage: float) -> list[dict]:
         if not len(self.hashes):
             return []
         words = np.fromiter(map(self.vocabulary.get, WORD.findall(text.lower()), repeat(0)), np.int64)
@@ -159,7 +173,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     Words are compared without case and punctuation. A document holds an item if greedy string
     tiling covers at least ``coverage`` of the item's words with matches of ``shortest`` or more
     words; their order doesn't matter, so passages with moved sentences are found. Items shorter
-    than ``shortest`` words match nothing. Null and empty texts hold nothing. Repeated documents
+    than ``shortest`` words have to occur as a whole. In scripts without spaces, such as Chinese,
+    each character counts as a word. Null and empty texts hold nothing. Repeated documents
     each give their rows. The documents are read once for each ``block_bytes`` of benchmark text.
     """
     found = None

@@ -190,6 +190,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                          zip(count.to_pylist(), control.to_pylist(), data.to_pylist())], pa.binary())
 
     starts = size_before(files, "n_tokens", part_totals(files, "n_tokens"))
-    return files.withColumn("ids", unpacked("n_tokens", "control", "data")) \
-        .join(starts.select("place", F.col("before").alias("start")), "place") \
-        .select("key", "start", "n_tokens", "ids")
+    return files.join(starts.select("place", F.col("before").alias("start")), "place") \
+        .select("key", "start", "n_tokens", unpacked("n_tokens", "control", "data").alias("ids"))

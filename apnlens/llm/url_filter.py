@@ -40,11 +40,12 @@ def plain_address(url: Column) -> Column:
     """The address that variants of one page share.
 
     Scheme, ``www.`` or ``m.`` before the host, fragment, tracking parameters and a closing slash
-    are left out. It holds no ``://``, so it never equals a URL.
+    are left out. It holds no ``://``, so it never equals a URL. URLs without ``://`` have none.
     """
     query = F.regexp_replace(F.regexp_extract(after_scheme(url), r"^[^?#]*(\?[^#]*)", 1), TRACKING, "")
-    return F.concat(F.regexp_replace(url_host(url), r"^(?:www|m)\.", ""),
-                    F.regexp_replace(url_path(url), r"/$", ""), F.regexp_replace(query, r"[?&]$", ""))
+    return F.when(F.locate("://", url) > 0, F.concat(
+        F.regexp_replace(url_host(url), r"^(?:www|m)\.", ""), F.regexp_replace(url_path(url), r"/$", ""),
+        F.regexp_replace(query, r"[?&]$", "")))
 
 
 def without_dots(path: Column) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 LEAF = 128
+#: What rounding may add to a distance, in parts of the vectors' lengths.
+SLACK = 1e-7
 
 
 @dataclass
@@ -107,6 +109,11 @@ class _Search:
         both = np.hstack((self.scores[own], scores))
         places = np.hstack((self.found[own], np.broadcast_to(np.arange(low, high), scores.shape)))
         best = np.argpartition(-both, self.k - 1, axis=1)[:, :self.k]
+        last = np.take_along_axis(both, best, axis=1).min(axis=1)
+        level = np.flatnonzero((last > -np.inf) & (np.count_nonzero(both >= last[:, None], axis=1) > self.k))
+        if len(level):  # more points are level with the last place than fit: the smallest ids stay
+            least = self.tree.ids[self.tree.first[:-1]][places[level]]
+            best[level] = np.lexsort((least, -both[level]), axis=1)[:, :self.k]
         self.scores[own] = np.take_along_axis(both, best, axis=1)
         self.found[own] = np.take_along_axis(places, best, axis=1)
         return scores
@@ -125,7 +132,7 @@ class _Search:
         inside = away * 2 <= inner_most + outer_least
         self.visit(inner, low + 1, middle, own[inside])
         self.visit(outer, middle, high, own[~inside])
-        worst = self.distance(own, self.scores.min(axis=1)[own])
+        worst = self.distance(own, self.scores.min(axis=1)[own]) + SLACK * np.sqrt(self.squares[own])
         self.visit(outer, middle, high, own[inside & ((outer_least - away) * self.factor <= worst)])
         self.visit(inner, low + 1, middle, own[~inside & ((away - inner_most) * self.factor <= worst)])
 

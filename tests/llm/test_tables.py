@@ -93,6 +93,22 @@ def test_balanced_shards(spark, docs, empty, tmp_path):
     assert balanced_shards(docs, 3).count() == len(ROWS)
 
 
+def test_shards_equal_plain_sums(spark):
+    picked = random.Random(6)
+    sizes = [picked.choice([0, 1, 50, 9000, 400000]) for _ in range(230)] + [0]
+    docs = spark.range(len(sizes)).select(F.col("id").alias("doc_id"), F.repeat(
+        F.lit("x"), F.lit(sizes)[F.col("id").cast("int")]).alias("text")).repartition(9)
+    total, before, wanted, slots = sum(sizes) + len(sizes), 0, [], {}
+    assert total > 16 << 20
+    for key, size in enumerate(sizes):
+        shard = before * 8 // total
+        wanted.append((key, shard, slots.setdefault(shard, 0)))
+        slots[shard] += 1
+        before += size + 1
+    found = balanced_shards(docs, 8).select("doc_id", "shard", "slot").orderBy("doc_id").collect()
+    assert list(map(tuple, found)) == wanted and max(slots) == 7
+
+
 def test_token_files(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
@@ -171,6 +187,34 @@ def test_url_rules(spark):
     assert {r["verdict"] for r in freed} == {"allow"}
 
 
+def test_addresses_without_scheme_are_not_linked(spark):
+    # Made-up pages; the first names a blocked address as its own.
+    pages = [(1, "notes.txt", '<link rel="canonical" href="https://bad.net/es/1">'), (2, "mailto:a@b.c", None), (3, "other", ""), (4, "", "")]
+    found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "net/es/")])
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "allow", 3: "allow", 4: "allow"}
+
+
+def test_verdicts_follow_links_as_a_plain_search_does(spark):
+    picked = random.Random(12)
+    # Made-up sites: one in eight is blocked by a rule, one in eight allowed.
+    urls = [f"https://{picked.choice(['bad', 'good', *'abcdef'])}.org/p{i}" for i in range(300)]
+    links = {url: picked.choice(urls) for url in picked.sample(urls, 190)}
+    pages = [(i, url, f'<link rel="canonical" href="{links[url]}">' if url in links else None) for i, url in enumerate(urls)]
+    found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                        [("block", "bad.org/"), ("allow", "good.org/")])
+    near = {url: {links.get(url, url)} | {source for source, target in links.items() if target == url} for url in urls}
+    for row in found.collect():
+        reached, to_do = set(), [urls[row["page_id"]]]
+        while to_do:
+            url = to_do.pop()
+            if url not in reached:
+                reached.add(url)
+                to_do.extend(near[url])
+        blocked, allowed = (any(f"/{name}.org" in url for url in reached) for name in ("bad", "good"))
+        own = urls[row["page_id"]]
+        assert row["verdict"] == ("block" if "/bad.org" in own or blocked and not allowed else "allow")
+
+
 def test_relative_links(spark):
     # Made-up pages; targets as Python's urljoin gives them.
     links = ["page.html", "../es/x", "../../../x", "./", "..", "a/./b/../c?d=../e#f", "?q=1", "#top", "/a/../b", "//cdn.org/y", "http://z.org/../k",
@@ -210,3 +254,15 @@ def test_nearest_neighbours(spark, factor):
     assert hits == total if factor == 1 else hits >= 0.9 * total
     assert [(r["vec_id"], r["score"]) for r in found if r["query_id"] == 5020] == [(5006, 6.0)]
     assert nearest_neighbours(table.limit(0), F.lit(True)).isEmpty()
+
+
+def test_neighbours_of_equal_score_are_the_smallest_ids(spark):
+    picked = np.random.default_rng(9)
+    points = np.unique(picked.integers(-2, 3, (1500, 6)), axis=0)
+    points = picked.permutation(points[np.any(points != 0, axis=1)])
+    table = spark.createDataFrame([(i, own) for i, own in enumerate(points.astype(float).tolist())], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 20 == 0, shard_rows=300, block_rows=30).collect()
+    for query in range(0, len(points), 20):
+        scores = points @ points[query]
+        order = [i for i in np.lexsort((np.arange(len(points)), -scores)).tolist() if i != query][:20]
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == order

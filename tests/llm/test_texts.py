@@ -35,6 +35,13 @@ def mixed(parts: list[str], count: int, longest: int) -> list[str]:
     return ["".join(picked.choices(parts, k=picked.randint(1, longest))) for _ in range(count)]
 
 
+def test_items_of_one_word_and_without_spaces():
+    items = Items.of([(1, "Xylophone"), (2, "水は百度で沸騰する"), (3, "水は")], 5)
+    assert [leak["item_id"] for leak in items.leaks("a xylophone, then", 0.8)] == [1]
+    assert sorted(leak["item_id"] for leak in items.leaks("それは水は百度で沸騰するから", 0.8)) == [2, 3]
+    assert items.leaks("xylophones 水 は", 1.1) == [] and [leak["item_id"] for leak in items.leaks("水 は", 0.8)] == [3]
+
+
 def test_pieces_equal_the_library():
     import sentencepiece
 
@@ -144,7 +151,8 @@ def test_tiling_finds_moved_sentences():
     assert (moved["item_id"], moved["coverage"]) == (3, 1.0)
     assert [(t["item_word"], t["words"]) for t in moved["tiles"]] == [(10, 6), (0, 10)]
     assert items.leaks(first, 0.8) == [] and items.leaks(first, 0.6)[0]["coverage"] == 10 / 16
-    assert items.leaks("", 0.8) == items.leaks("too short", 0.8) == items.leaks("a b c d e f", 0.8) == []
+    assert items.leaks("", 0.8) == items.leaks("too", 0.8) == items.leaks("a b c d e f", 0.8) == []
+    assert items.leaks("far too short", 0.8) == [{"item_id": 4, "coverage": 1.0, "tiles": [{"doc_word": 1, "item_word": 0, "words": 2}]}]
     assert Items.of([], 5).leaks(ITEM, 0.8) == []
 
 
