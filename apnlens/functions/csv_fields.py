@@ -31,7 +31,8 @@ def open_after(line: Column, inside: bool) -> Column:
 
 def raw_fields(record: Column) -> Column:
     """The record split into fields, still quoted as in the file."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -49,11 +50,6 @@ def clean_value(field: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Co
     return F.when((text == "") | text.isin(*null_tokens), F.lit(None)).otherwise(text)
 
 
-def field_values(record: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """All field values of a record as an array (see ``clean_value``)."""
-    return F.transform(raw_fields(record), lambda f: clean_value(f, null_tokens))
-
-
 def header_names(record: Column) -> Column:
     """Column names of a header record, after removing a leading byte-order mark."""
     text = F.regexp_replace(record, "^" + BOM, "")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from apnlens.functions.feed_schema import (FEED_COLUMNS, FILE_DATE, NULL_TOKENS, STAGING_COLUMNS,
                                            delivery_label, filled)
 from apnlens.operators.landing_files import landing_files
-from apnlens.operators.records import (assemble_records, extra_columns, file_headers,
+from apnlens.operators.lookups import lookup
+from apnlens.operators.records import (MOST_HEADERS, assemble_records, extra_columns, file_headers,
                                        missing_feed_columns, parsed_records, surviving_records,
                                        value_by_name)
 
@@ -28,8 +29,8 @@ class ParsedFeed:
     """Lazy views of parsed deliveries."""
 
     files: DataFrame    # path, modified_at, modified_second, line_count
-    headers: DataFrame  # path, header, header_count, has_bom
-    parsed: DataFrame   # path, line_no, record, fields, field_count, header, header_count
+    headers: DataFrame  # path, modified_second, header, header_count, has_bom, feed_positions
+    parsed: DataFrame   # path, line_no, record, raw, field_count, and the columns of headers
 
     @property
     def surviving(self) -> DataFrame:
@@ -37,7 +38,7 @@ class ParsedFeed:
 
 
 def parse_feed(lines: DataFrame) -> ParsedFeed:
-    headers = file_headers(lines)
+    headers = lookup(file_headers(lines), MOST_HEADERS)
     return ParsedFeed(landing_files(lines), headers, parsed_records(assemble_records(lines), headers))
 
 
@@ -58,10 +59,9 @@ def header_report(feed: ParsedFeed) -> DataFrame:
                     (F.size(missing_feed_columns(header)) == 0).alias("loadable")))
 
 
-def loadable_files(feed: ParsedFeed) -> DataFrame:
-    """Files whose header holds all 20 feed columns, with their delivery-order columns."""
-    complete = feed.headers.where(F.size(missing_feed_columns(F.col("header"))) == 0)
-    return feed.files.join(complete.select("path"), "path", "left_semi")
+def loadable(parsed: DataFrame) -> DataFrame:
+    """Records, or headers, of files whose header holds all 20 feed columns."""
+    return parsed.where(F.forall("feed_positions", lambda position: position > 0))
 
 
 def staging_rows(parsed: DataFrame, label: str | None) -> DataFrame:
@@ -77,10 +77,9 @@ def staging_rows(parsed: DataFrame, label: str | None) -> DataFrame:
 def history_rows(feed: ParsedFeed) -> DataFrame:
     """Rows of every loadable delivery: path, line_no, modified_second, then the staging columns
     with FileDate from each file name."""
-    rows = feed.surviving.join(loadable_files(feed).select("path", "modified_second"), "path")
-    return rows.select("path", "line_no", "modified_second",
-                       *[filled(c, value_by_name(c)) for c in FEED_COLUMNS],
-                       delivery_label(F.col("path")).alias(FILE_DATE))
+    return loadable(feed.surviving).select("path", "line_no", "modified_second",
+                                           *[filled(c, value_by_name(c)) for c in FEED_COLUMNS],
+                                           delivery_label(F.col("path")).alias(FILE_DATE))
 
 
 def null_profile(feed: ParsedFeed) -> DataFrame:
@@ -141,7 +140,7 @@ def company_moves(feed: ParsedFeed) -> DataFrame:
     a subscriber's last record counts.
     """
     code = F.trim(value_by_name("economic_code_"))
-    rows = (feed.surviving.join(loadable_files(feed).select("path", "modified_second"), "path")
+    rows = (loadable(feed.surviving)
             .select("path", "line_no", F.col("modified_second").alias("moved_at"),
                     value_by_name("msisdn").alias("msisdn"),
                     F.when((code != "") & ~code.isin(*NULL_TOKENS), code).alias("code"))
@@ -168,5 +167,5 @@ def delivery_diff(history: DataFrame, newest: str, previous: str | None) -> Data
 __all__ = [
     "FeedHeaderError", "ParsedFeed", "changes_from_statuses", "delivery_diff",
     "delivery_statuses", "header_report", "history_rows", "latest_per_subscriber",
-    "loadable_files", "null_profile", "parse_feed", "staging_rows",
+    "loadable", "null_profile", "parse_feed", "staging_rows",
 ]

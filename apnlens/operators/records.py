@@ -2,17 +2,16 @@
 
 A record starts on a line that is neither inside a quoted value nor blank; a quoted value left
 open at the end of a line continues on the next one. A quote opens a value only at the start of a
-field; elsewhere it is text. Whether a line leaves a value open depends on whether it began inside
-one, so each line has two answers. Lines with one answer for both settle the state; between them it
-flips with every line whose answers are the opposite of its beginning. The state before a line thus
-follows from the last settling line and a running count of flips. It is found in two levels, so no
-file is ever funnelled through one task: within blocks of ``block_lines`` by a window over the
-block, and across blocks, only for files that have several, from one small row per block. The same
-scheme finds the first line of the record each continuation line belongs to (a running maximum);
-its carry across blocks is only computed when some block starts inside a quoted value.
-
-Single-line records - nearly all of them - are emitted where they are; only the lines of
-multi-line records are grouped to be joined.
+field; elsewhere it is text.
+
+Almost every record is one line and is parsed where it lies. Which lines are not follows from the
+lines with quotes alone, since others change nothing. Whether a line leaves a value open depends on
+whether it began inside one, so each has two answers. Lines with one answer for both settle the
+state; between them it turns over with every line whose answers are the opposite of its beginning.
+The state before a line thus follows from the last settling line and a running count of turns.
+It is found without the lines' text and in two levels, so no file is ever funnelled through one
+task: within blocks of ``block_lines``, and across blocks from one small row for each. Only the
+lines of records that span several lines are moved, to be joined.
 
 Parsing rules: a line may end in CRLF or LF; line 0, minus a leading U+FEFF, is the header; blank lines outside quotes are
 skipped; a record with more fields than its file's header is dropped (see ``dropped_records``);
@@ -24,17 +23,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apnlens.functions.csv_fields import clean_value, field_values, header_names, open_after, raw_fields
+from apnlens.functions.csv_fields import clean_value, header_names, open_after, raw_fields
 from apnlens.functions.feed_schema import BOM, FEED_COLUMNS
+from apnlens.operators.landing_files import modified_second
+from apnlens.operators.lookups import lookup
 
 BLOCK_LINES = 1 << 20
-
-
-def _earlier_blocks(blocks: DataFrame, value: str, how: str) -> DataFrame:
-    """Per (path, block): the sum or max of ``value`` over the file's earlier blocks."""
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    agg = F.sum(value) if how == "sum" else F.max(value)
-    return blocks.select("path", "block", agg.over(earlier).alias("carry"))
+#: Most files whose headers, of about a kilobyte each, go to every executor.
+MOST_HEADERS = 50_000
 
 
 def without_cr(line: Column) -> Column:
@@ -42,106 +38,92 @@ def without_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def _with_flips(lines: DataFrame) -> DataFrame:
-    """Add what the state before each line follows from, within its block: ``settled``, the state
-    that the last settling line implies for the block's start, and ``flips`` since that start.
-    ``settled_after`` and ``flips_after`` include the line itself."""
-    outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
-    order = Window.partitionBy("path", "block").orderBy("line_no")
-    up_to, before = (order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
-    counted = lines.withColumn("flips_after", F.sum((outside & ~inside).cast("int")).over(up_to))
-    settles = F.when(outside == inside, F.struct(
-        "line_no", ((outside.cast("int") + F.col("flips_after")) % 2).alias("state")))
-    return counted.select(
-        "*", F.max(settles).over(before)["state"].alias("settled"),
-        F.max(settles).over(up_to)["state"].alias("settled_after"),
-        (F.col("flips_after") - (outside & ~inside).cast("int")).alias("flips"))
-
-
-def _open_blocks(lines: DataFrame) -> list[tuple[str, int]]:
-    """Blocks that start inside a quoted value, as (path, block), of files with several blocks.
-    One small row per block reaches the driver."""
-    last = F.max_by(F.struct("settled_after", "flips_after"), "line_no")
-    several = lines.where(F.col("block") > 0).select("path").distinct()
-    stats = (_with_flips(lines.join(several, "path", "left_semi"))
-             .groupBy("path", "block").agg(last.alias("last")).orderBy("path", "block").collect())
-    opened, path, state = [], None, 0
-    for row in stats:
-        if row["path"] != path:
-            path, state = row["path"], 0
-        if state:
-            opened.append((path, row["block"]))
-        settled, flips = row["last"]
-        state = ((state if settled is None else settled) + flips) % 2
-    return opened
+def _with_state(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Add to ``rows`` (``settles``: the state after a row that doesn't depend on the one before,
+    else null; ``turns``: 1 if the row turns the state over) what the state after each row follows
+    from: ``settled``, the state at the group's start that the last settling row is as good as (null
+    if there is none yet), and ``turned``, the turns since that start. ``settled_before`` leaves the
+    row itself out."""
+    so_far = Window.partitionBy(*group).orderBy(order)
+    up_to, before = (so_far.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    counted = rows.withColumn("turned", F.sum("turns").over(up_to))
+    anchor = F.when(F.col("settles").isNotNull(), F.struct(order, ((F.col("settles") + F.col("turned")) % 2).alias("state")))
+    return counted.select("*", F.max(anchor).over(up_to)["state"].alias("settled"),
+                          F.max(anchor).over(before)["state"].alias("settled_before"))
+
+
+def _state_at_start(placed: DataFrame) -> DataFrame:
+    """path, block, start: whether each block begins inside a quoted value (1) or not (0), from
+    ``_with_state`` of its lines."""
+    last = placed.groupBy("path", "block").agg(F.max_by(F.struct("settled", "turned"), "line_no").alias("last"))
+    blocks = _with_state(last.select(
+        "path", "block", ((F.col("last.settled") + F.col("last.turned")) % 2).alias("settles"),
+        F.when(F.col("last.settled").isNull(), F.col("last.turned")).otherwise(0).alias("turns")), ["path"], "block")
+    return blocks.select("path", "block", _state_before(F.lit(0)).alias("start"))
+
+
+def _state_before(start: Column) -> Column:
+    """The state before a row of ``_with_state`` whose group begins in the state ``start``."""
+    return (F.coalesce("settled_before", start) + F.col("turned") - F.col("turns")) % 2
+
+
+def long_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """path, start, end: first and last line of every record that spans several lines. ``end`` is null
+    if a file ends inside a quoted value, which then holds the rest of the file."""
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    quoted = lines.where(F.contains("line", F.lit('"'))).select(
+        "path", "line_no", F.floor(F.col("line_no") / F.lit(block_lines)).alias("block"),
+        open_after(F.col("line"), False).cast("int").alias("from_outside"),
+        open_after(F.col("line"), True).cast("int").alias("from_inside"))
+    placed = _with_state(quoted.withColumns({
+        "settles": F.when(outside == inside, outside), "turns": (outside > inside).cast("int")}), ["path", "block"], "line_no")
+    several_blocks = not lines.where(F.col("line_no") >= block_lines).isEmpty()
+    if several_blocks:
+        placed = placed.join(_state_at_start(placed), ["path", "block"])
+    before = _state_before(F.col("start") if several_blocks else F.lit(0))
+    changes = placed.withColumn("opens", before == 0) \
+        .where(F.when(F.col("opens"), outside == 1).otherwise(inside == 0))
+
+    in_block, in_file = (Window.partitionBy(*group).orderBy("line_no") for group in (["path", "block"], ["path"]))
+    paired = changes.select("path", "line_no", "opens", F.lead("line_no").over(in_block).alias("end"),
+                            F.lag("line_no").over(in_block).alias("earlier"))
+    if several_blocks:
+        # Openings and closings take turns, so at most one of each is left alone in a block.
+        alone = F.when(F.col("opens"), F.col("end").isNull()).otherwise(F.col("earlier").isNull())
+        paired = paired.where(~alone).unionByName(paired.where(alone).withColumn("end", F.lead("line_no").over(in_file)))
+    return paired.where("opens").select("path", F.col("line_no").alias("start"), "end")
 
 
 def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """path, line_no (of the record's first line), record (its lines joined by '\\n').
 
-    Block statistics are computed eagerly (one small row per block); the records themselves
-    are lazy.
+    The lines of records that span several lines are found at once; the records themselves are lazy.
     """
+    ends = lines.groupBy("path").agg(F.max("line_no").alias("last_line"))
+    members = lookup(long_records(lines, block_lines).join(ends, "path").select(
+        "path", F.explode(F.sequence("start", F.coalesce("end", "last_line"))).alias("line_no"),
+        F.col("start").alias("record_no")))
     line = F.col("line")
-    base = lines.select("path", "line_no", "line", (F.col("line_no") / F.lit(block_lines)).cast("long").alias("block"),
-                        open_after(line, False).alias("open_from_outside"),
-                        open_after(line, True).alias("open_from_inside"))
-    opened = []
-    if not lines.where(F.col("line_no") >= block_lines).isEmpty():
-        opened = _open_blocks(base.drop("line"))
-    carry = F.lit(0)
-    if opened:
-        keys = F.create_map(*[x for p, b in opened for x in (F.lit(f"{p}\u0000{b}"), F.lit(1))])
-        carry = F.coalesce(F.element_at(keys, F.concat_ws("\u0000", "path", F.col("block").cast("string"))),
-                           F.lit(0))
-    in_block = Window.partitionBy("path", "block").orderBy("line_no")
-    scanned = _with_flips(base)
-    open_before = (F.coalesce("settled", carry) + F.col("flips")) % 2 == 1
-    open_after_line = F.when(open_before, F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
-    blank = line.rlike(r"^[ \t]*\r?\z")
-    starts = scanned.select(
-        "path", "block", "line_no", "line",
-        (~open_before & ~blank).alias("is_start"),
-        open_before.alias("continues"),
-        open_after_line.alias("stays_open"))
-
-    singles = (starts.where(F.col("is_start") & ~F.col("stays_open"))
-               .select("path", "line_no", without_cr(F.col("line")).alias("record")))
-
-    start_no = F.when(F.col("is_start"), F.col("line_no"))
-    multi = starts.where((F.col("is_start") & F.col("stays_open")) | F.col("continues"))
-    running = F.max(start_no).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    if opened:
-        # Some block starts inside a quoted value: its first lines belong to a record that
-        # began in an earlier block, whose start is carried in per block.
-        start_carry = _earlier_blocks(
-            starts.groupBy("path", "block").agg(F.max(start_no).alias("last_start")),
-            "last_start", "max")
-        multi = (multi.join(start_carry, ["path", "block"], "left")
-                 .withColumn("record_no", F.coalesce(running, F.col("carry"))))
-    else:
-        multi = multi.withColumn("record_no", running)
-    grouped = (multi.where(F.col("record_no").isNotNull())
-               .groupBy("path", "record_no")
-               .agg(without_cr(F.array_join(F.transform(
-                   F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                   lambda s: s["line"]), "\n")).alias("record"))
-               .select("path", F.col("record_no").cast("int").alias("line_no"), "record"))
-    return singles.unionByName(grouped)
+    single = (lines.where(~line.rlike(r"^[ \t]*\r?\z")).join(members, ["path", "line_no"], "left_anti")
+              .select("path", "line_no", without_cr(line).alias("record")))
+    several = (lines.join(members, ["path", "line_no"]).groupBy("path", "record_no")
+               .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
+               .select("path", F.col("record_no").alias("line_no"),
+                       without_cr(F.array_join(F.col("lines.line"), "\n")).alias("record")))
+    return single.unionByName(several)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: path, header (names on line 0), header_count, has_bom, and
+    """One row per file: path, modified_second, header (names on line 0), header_count, has_bom, and
     feed_positions (1-based position of each feed column in the header, 0 if absent).
 
-    Reads line 0 of each file only (a filter pushed into the scan), so it is cheap to compute
-    on its own, and small enough for the adaptive planner to broadcast.
+    Reads line 0 of each file only, a filter that reaches the scan.
     """
     head = lines.where(F.col("line_no") == 0).withColumn("line", without_cr(F.col("line")))
     header = header_names(F.col("line"))
     positions = F.array(*[F.array_position(header, F.lit(c)).cast("int") for c in FEED_COLUMNS])
     return head.select(
-        "path",
+        "path", modified_second().alias("modified_second"),
         header.alias("header"),
         F.size(header).alias("header_count"),
         F.col("line").startswith(BOM).alias("has_bom"),
@@ -149,15 +131,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def parsed_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data records with fields: path, line_no, record, raw (fields as in the file), fields
-    (values), field_count, header, header_count. Picking columns with ``value_by_name`` or
-    ``value_at`` reads ``raw`` and cleans only the fields picked."""
-    data = (records.where(F.col("line_no") > 0)
-            .withColumn("raw", raw_fields(F.col("record")))
-            .select("path", "line_no", "record", "raw",
-                    field_values(F.col("record")).alias("fields"),
-                    F.size("raw").alias("field_count")))
-    return data.join(headers.select("path", "header", "header_count", "feed_positions"), "path")
+    """Data records with their fields as in the file (``raw``) and their file's ``headers``.
+    ``value_by_name`` and ``value_at`` read ``raw`` and clean only the fields picked."""
+    data = records.where(F.col("line_no") > 0).withColumn("raw", raw_fields(F.col("record"))) \
+        .withColumn("field_count", F.coalesce(F.size("raw"), F.lit(0)))
+    return data.join(headers, "path")
 
 
 def surviving_records(parsed: DataFrame) -> DataFrame:
@@ -177,12 +155,12 @@ def value_by_name(name: str) -> Column:
         position = F.col("feed_positions")[FEED_COLUMNS.index(name)]
     else:
         position = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    return clean_value(F.when(position > 0, F.try_element_at(F.col("raw"), position)))
+    return clean_value(F.get("raw", position - 1))
 
 
 def value_at(index: int) -> Column:
     """The record's value at 0-based ``index``; null beyond a short record."""
-    return clean_value(F.try_element_at(F.col("raw"), F.lit(index + 1)))
+    return clean_value(F.get("raw", F.lit(index)))
 
 
 def feed_values(parsed: DataFrame, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:

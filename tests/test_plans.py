@@ -62,6 +62,16 @@ def test_newest_delivery_is_read_alone(spark, tables_dir):
     assert "EqualTo(path,landing/" in plan
 
 
+def test_single_line_records_are_parsed_where_they_lie(spark, tables_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(feed.feed_records_all_job(spark, tables_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 1 and "record_no" in moved[0]      # only lines of records that span several
+
+
 def test_projection_is_pruned(spark, tables_dir):
     plan = plan_of(reports.approx_distinct_subscribers_per_code_job(spark, tables_dir))
     assert "ReadSchema: struct<msisdn_nsk:bigint,economic_code_n:bigint>" in plan

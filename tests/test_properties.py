@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from apnlens.operators import access
-from apnlens.operators.records import assemble_records, file_headers, parsed_records, surviving_records
+from apnlens.operators.records import assemble_records, file_headers, parsed_records, surviving_records, value_at
 from apnlens.operators.request_matching import APN, collapsed, request_outcomes, search_keys
 from tests.lines import lines_df
 
@@ -118,7 +118,7 @@ def test_csv_round_trip(spark, table):
     writer.writerows(table)
     lines = lines_df(spark, {"f.csv": (buffer.getvalue(), 0)})
     parsed = surviving_records(parsed_records(assemble_records(lines), file_headers(lines)))
-    got = Counter(tuple(r["fields"]) for r in parsed.select("fields").collect())
+    got = Counter(map(tuple, parsed.select(*map(value_at, range(3))).collect()))
     # Empty fields read back as null.
     expected = Counter(tuple(v if v != "" else None for v in row) for row in table)
     assert got == expected
