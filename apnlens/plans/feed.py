@@ -161,7 +161,7 @@ def load_snapshot(lines: "Landing | DataFrame", staging_table: "str | DatabaseTa
     with _held(landing.lines([_newest_path(landing)]), landing) as newest:
         rows = _snapshot_from(newest, label)
         if isinstance(staging_table, DatabaseTable):
-            truncate_reload(rows, staging_table.url, staging_table.name, properties=staging_table.properties)
+            truncate_reload(rows, staging_table)
             version = staging_table.name
         else:
             version = replace_table(rows, staging_table)

@@ -4,12 +4,13 @@ import datetime
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from apnlens.functions.feed_schema import FEED_COLUMNS, STAGING_COLUMNS
 from apnlens.operators.feed import FeedHeaderError
 from apnlens.plans.database_reports import search_tables
 from apnlens.plans.feed import snapshot_rows
-from apnlens.sinks.jdbc import table_row_count, truncate_reload
+from apnlens.sinks.jdbc import DatabaseTable, append_rows, execute_statements, table_row_count, truncate_reload
 from apnlens.sources.jdbc import read_jdbc_table
 from apnlens.streaming.arrivals import mark_targets
 from tests.lines import lines_df
@@ -36,17 +37,19 @@ def test_reload_replaces_rows_and_refuses_bad_input_first(spark):
     old.write.option("createTableColumnTypes", types).jdbc(url, "STAGING", mode="errorifexists")
     header = ",".join(FEED_COLUMNS)
     good = lines_df(spark, {"d/a.csv": (header + "\n" + ",".join(["1"] * 20) + "\n", 100)})
-    assert truncate_reload(snapshot_rows(good), url, "STAGING", num_partitions=2) == 1
+    staging = DatabaseTable(url, "STAGING")
+    assert truncate_reload(snapshot_rows(good), staging, num_partitions=2) == 1
     # A made-up delivery whose header misnames a feed column.
     broken = lines_df(spark, {"d/b.csv": (header.replace("msisdn", "msisdn_no") + "\n1\n", 200)})
     with pytest.raises(FeedHeaderError):
-        truncate_reload(snapshot_rows(broken), url, "STAGING")
+        truncate_reload(snapshot_rows(broken), staging)
     assert table_row_count(spark, url, "STAGING") == 1
     kept = read_jdbc_table(spark, url, "STAGING").first()
     assert kept["msisdn"] == "1" and kept["FileDate"] == "20230810_20230811"
     too_long = lines_df(spark, {"d/c.csv": (header + "\n" + ",".join(["9" * 300] * 20) + "\n", 300)})
     with pytest.raises(Exception):
-        truncate_reload(snapshot_rows(too_long), url, "STAGING")   # VARCHAR(200) still enforced
+        truncate_reload(snapshot_rows(too_long), staging)   # VARCHAR(200) still enforced
+    assert read_jdbc_table(spark, url, "STAGING").collect() == [kept]
 
 
 def test_arrival_targets_with_ties_and_carry(spark):
@@ -81,16 +84,38 @@ def test_command_line_load(spark, scratch):
 
 
 def test_append_keeps_repeats_and_named_columns(spark):
-    from apnlens.sinks.jdbc import append_rows
-    url = _url()
-    spark.createDataFrame([(0, "seed")], "k bigint, v string").write.jdbc(url, "A", mode="errorifexists")
+    table = DatabaseTable(_url(), "A")
+    spark.createDataFrame([(0, "seed")], "k bigint, v string").write.jdbc(table.url, table.name, mode="errorifexists")
     extra = spark.createDataFrame([("x", 1, "ignored"), ("x", 1, "ignored")], "v string, k bigint, z string")
-    assert append_rows(extra, url, "A", columns=["k", "v"]) == 2
-    assert append_rows(extra, url, "A", columns=["k", "v"]) == 2
-    got = sorted(tuple(r) for r in read_jdbc_table(spark, url, "A").collect())
+    assert append_rows(extra, table, columns=["k", "v"]) == 2
+    assert append_rows(extra, table, columns=["k", "v"]) == 2
+    got = sorted(tuple(r) for r in read_jdbc_table(spark, table.url, table.name).collect())
     assert got == [(0, "seed")] + [(1, "x")] * 4
 
 
+def test_a_load_that_fails_half_way_leaves_the_table_as_it_was(spark):
+    table = DatabaseTable(_url(), "B")
+    execute_statements(spark, table.url, ["CREATE TABLE B (k BIGINT CHECK (k < 90), v VARCHAR(9))", "INSERT INTO B VALUES (5, 'old')"])
+    rows = spark.range(100).selectExpr("id AS k", "'new' AS v")
+    for load in (truncate_reload, append_rows):
+        with pytest.raises(Exception, match="constraint"):
+            load(rows, table)
+        assert [tuple(r) for r in read_jdbc_table(spark, table.url, "B").collect()] == [(5, "old")]
+    assert truncate_reload(rows.where("k < 90"), table) == 90
+    assert table_row_count(spark, table.url, "B") == 90
+    assert table_row_count(spark, table.url, "SYS.SYSTABLES WHERE TABLETYPE = 'T'") == 1   # no second table is left
+
+
+def test_rows_that_a_repeated_task_wrote_twice_arrive_once(spark, monkeypatch):
+    table = DatabaseTable(_url(), "C")
+    execute_statements(spark, table.url, ["CREATE TABLE C (k BIGINT, v VARCHAR(9))"])
+    rows = spark.range(50).selectExpr("id % 7 AS k", "'x' AS v")
+    save = DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, *args: (save(writer, *args), save(writer, *args)))
+    assert append_rows(rows, table) == 50
+    assert sorted(r[0] for r in read_jdbc_table(spark, table.url, "C").collect()) == sorted(i % 7 for i in range(50))
+
+
 def test_command_line_export(spark, data_root, scratch):
     import glob
     import os
