@@ -9,8 +9,8 @@ Only metadata reaches the driver: the listing, the newest path, a few headers.
 
 from __future__ import annotations
 
-import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,15 +18,15 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from apnlens.functions.feed_schema import (DEFAULT_LABEL, FEED_COLUMNS, STAGING_COLUMNS)
 from apnlens.operators import feed as ops
 from apnlens.operators.landing_files import landing_files, modified_second, newest_file
+from apnlens.operators.lookups import lookup
 from apnlens.operators.records import dropped_records, feed_values, file_headers, value_at
 from apnlens.session import run_dir
-from apnlens.sinks.committed import (current_version, partition_values, read_log,
-                                     replace_table, write_once)
+from apnlens.sinks.committed import current_version, read_log, replace_table, write_once
 from apnlens.sinks.jdbc import DatabaseTable, truncate_reload
 from apnlens.sources.landing import list_landing_files, read_landing_lines
 from apnlens.sources.tables import read_table
@@ -44,31 +44,32 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass(frozen=True)
 class Landing:
     """A landing folder as a listing (path, modified_at) plus a reader of numbered lines for
-    chosen deliveries, so jobs that need one or a few files read only those.
+    chosen deliveries, so jobs that need one or a few files read only those. ``lines`` takes a list
+    of paths, ``lines_of`` a table of any number of deliveries.
 
     ``persist_reads`` marks sources whose lines are costly to recompute (text files, numbered
     on every read); jobs keep such lines persisted while they work on them."""
 
     files: DataFrame
-    read: Callable[[list[str] | None], DataFrame]
+    lines: Callable[[list[str]], DataFrame]
+    lines_of: Callable[[DataFrame], DataFrame]
     persist_reads: bool = False
 
-    def lines(self, paths: list[str] | None = None) -> DataFrame:
-        return self.read(paths)
-
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Landing":
         """Deliveries kept as a table of numbered lines."""
         files = lines.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
-        return cls(files, lambda paths: lines if paths is None
-                   else lines.where(F.col("path").isin(paths)))
+        return cls(files, lambda paths: lines.where(F.col("path").isin(paths)),
+                   lambda chosen: lines.join(chosen, "path", "left_semi"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
         """A folder of files: the listing reads no contents; paths are full URIs."""
-        files = list_landing_files(spark, folder)
-        return cls(files, lambda paths: read_landing_lines(spark, folder, paths=paths),
-                   persist_reads=True)
+        def read(paths: list[str]) -> DataFrame:
+            return read_landing_lines(spark, folder, paths=paths)
+
+        return cls(list_landing_files(spark, folder), read,
+                   lambda chosen: read([r["path"] for r in chosen.select("path").collect()]), persist_reads=True)
 
 
 @contextmanager
@@ -209,65 +210,60 @@ def null_token_profile(lines: DataFrame) -> DataFrame:
     return ops.null_profile(ops.parse_feed(lines))
 
 
-def _delivery_key(row) -> str:
-    """Stable id of one delivery: its path and modification time."""
-    return hashlib.sha1(f"{row['path']}|{row['modified_at'].isoformat()}".encode()).hexdigest()[:20]
+#: What identifies a delivery: a file that changes counts as another one.
+DELIVERY = "path string, modified_at timestamp"
 
 
-def _run_key(keys: list[str]) -> str:
-    return hashlib.sha1("|".join(sorted(keys)).encode()).hexdigest()[:20]
+def _handled(spark: SparkSession, log: str) -> DataFrame:
+    """path, modified_at of the deliveries that a log has taken in."""
+    return read_log(spark, log, "r", DELIVERY + ", is_delivery boolean").where("is_delivery").drop("is_delivery")
 
 
 @contextmanager
-def _pending(source: "Landing | DataFrame", log: str) -> Iterator[tuple[list, list[str], DataFrame]]:
-    """Deliveries not yet recorded in ``log``, chosen from the listing alone and then read:
-    yields (loadable ones oldest first, paths of those lacking feed columns, their numbered
-    lines, held for the duration of the block)."""
+def _new_deliveries(source: "Landing | DataFrame", log: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The deliveries that ``log`` hasn't taken in (path, modified_at), chosen from the listing alone,
+    and their numbered lines, held for the duration of the block."""
     landing = as_landing(source)
-    spark = landing.files.sparkSession
-    done = set(partition_values(spark, log, "r", "delivery")) | set(
-        partition_values(spark, log, "m", "delivery"))
-    todo = [r for r in _listing(landing) if _delivery_key(r) not in done]
-    with _held(landing.lines([r["path"] for r in todo]), landing) as lines:
-        headers = _headers(lines) if todo else {}
-        pending = [r for r in todo if headers.get(r["path"]) and not _missing(headers[r["path"]])]
-        skipped = [r["path"] for r in todo if r not in pending]
-        yield pending, skipped, lines
+    handled = _handled(landing.files.sparkSession, log)
+    new = lookup(landing.files.select("path", "modified_at").join(handled, ["path", "modified_at"], "left_anti"))
+    with _held(landing.lines_of(new), landing) as lines:
+        yield new, lines
+
+
+def _take_in(deliveries: DataFrame, log: str, rows: DataFrame | None = None) -> None:
+    """Store ``rows`` and the fact that ``deliveries`` are handled, in one commit: either both are
+    there after a crash or neither."""
+    entry = deliveries.withColumn("is_delivery", F.lit(True))
+    if rows is not None:
+        entry = entry.unionByName(rows.withColumn("is_delivery", F.lit(False)), allowMissingColumns=True)
+    write_once(entry, log, "r", uuid.uuid4().hex)
 
 
-def _with_delivery(rows: DataFrame, pending: list) -> DataFrame:
-    """Add the delivery key of each row's path (a literal map over the pending deliveries)."""
-    keys = F.create_map(*[x for r in pending for x in (F.lit(r["path"]), F.lit(_delivery_key(r)))])
-    return rows.withColumn("delivery", F.element_at(keys, F.col("path")))
+def _stored_rows(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
+    return read_log(spark, log, "r", StructType(schema.fields + [StructField("is_delivery", BooleanType())])) \
+        .where("NOT is_delivery").drop("is_delivery")
 
 
 def append_history(lines: "Landing | DataFrame", history_log: str) -> tuple[list[str], list[str]]:
     """Append every delivery not yet in the history, each stamped with the dates in its own
-    file name; repeated rows stay. One commit per run, partitioned by delivery key; keys
-    already committed are skipped, so each delivery (path and modification time) is written
-    once, also across restarts. Deliveries lacking feed columns are skipped and reported.
-    Returns (appended paths oldest first, skipped paths)."""
-    with _pending(lines, history_log) as (pending, skipped, read):
-        for path in skipped:
-            log.warning("history skips %s: feed columns missing", path)
-        if pending:
-            mine = read.where(F.col("path").isin([r["path"] for r in pending]))
-            rows = ops.history_rows(ops.parse_feed(mine)).select("path", *STAGING_COLUMNS)
-            keys = [_delivery_key(r) for r in pending]
-            write_once(_with_delivery(rows, pending), history_log, "r", _run_key(keys),
-                       partition_by=("delivery",))
-            _mark_done(read.sparkSession, history_log, keys)
-        return [r["path"] for r in pending], skipped
-
-
-def _mark_done(spark: SparkSession, log: str, keys: list[str]) -> None:
-    """Record deliveries as handled, including those that contributed no rows."""
-    marks = spark.createDataFrame([(k, 1) for k in keys], "delivery string, done int")
-    write_once(marks, log, "m", _run_key(keys), partition_by=("delivery",))
+    file name; repeated rows stay. One commit per run takes in all new deliveries, so each (path and
+    modification time) is written once, also across restarts. Deliveries lacking feed columns give
+    no rows and are reported once. Returns (appended paths oldest first, skipped paths)."""
+    with _new_deliveries(lines, history_log) as (new, read):
+        if new.isEmpty():
+            return [], []
+        feed = ops.parse_feed(read)
+        _take_in(new, history_log, ops.history_rows(feed).select("path", *STAGING_COLUMNS))
+        complete = ops.loadable(feed.headers).select("path", F.lit(True).alias("complete"))
+        found = new.join(complete, "path", "left").orderBy(modified_second(), "path").collect()
+        skipped = [r["path"] for r in found if not r["complete"]]
+        if skipped:
+            log.warning("history skips deliveries without all feed columns: %s", skipped)
+        return [r["path"] for r in found if r["complete"]], skipped
 
 
 def read_history(spark: SparkSession, history_log: str) -> DataFrame:
-    return read_log(spark, history_log, "r", HISTORY_SCHEMA)
+    return _stored_rows(spark, history_log, HISTORY_SCHEMA)
 
 
 def history(lines: DataFrame) -> DataFrame:
@@ -303,20 +299,16 @@ def merge_latest_subscribers(lines: "Landing | DataFrame", current_table: str, a
     line_no), so merging is a ``max_by`` per msisdn, and re-applying a delivery (after a crash
     between the merge and its record in ``applied_log``) changes nothing.
     """
-    with _pending(lines, applied_log) as (pending, _, read):
+    with _new_deliveries(lines, applied_log) as (new, read):
         spark = read.sparkSession
         existing = current_version(spark, current_table)
-        if not pending:
-            if existing is None:
-                raise FileNotFoundError("no loadable delivery to merge")
+        if existing and new.isEmpty():
             return existing
-        mine = read.where(F.col("path").isin([r["path"] for r in pending]))
-        candidates = history(mine).select(*ORDER_COLUMNS, *STAGING_COLUMNS)
+        candidates = history(read).select(*ORDER_COLUMNS, *STAGING_COLUMNS)
         if existing:
             candidates = candidates.unionByName(spark.read.parquet(existing))
-        version = replace_table(ops.latest_per_subscriber(candidates, keep=ORDER_COLUMNS),
-                                current_table)
-        _mark_done(spark, applied_log, [_delivery_key(r) for r in pending])
+        version = replace_table(ops.latest_per_subscriber(candidates, keep=ORDER_COLUMNS), current_table)
+        _take_in(new, applied_log)
         return version
 
 
@@ -327,22 +319,17 @@ STATUS_SCHEMA = StructType([StructField("msisdn", StringType()), StructField("pa
 
 def append_delivery_statuses(lines: "Landing | DataFrame", status_log: str) -> list[str]:
     """Record each new delivery's per-subscriber mvpn_status, once per delivery (also across
-    restarts); returns the paths applied."""
-    with _pending(lines, status_log) as (pending, _, read):
-        if pending:
-            mine = read.where(F.col("path").isin([r["path"] for r in pending]))
-            keys = [_delivery_key(r) for r in pending]
-            write_once(_with_delivery(ops.delivery_statuses(history(mine)), pending), status_log,
-                       "r", _run_key(keys), partition_by=("delivery",))
-            _mark_done(read.sparkSession, status_log, keys)
-        return [r["path"] for r in pending]
+    restarts); returns the paths taken in."""
+    with _new_deliveries(lines, status_log) as (new, read):
+        if not new.isEmpty():
+            _take_in(new, status_log, ops.delivery_statuses(history(read)))
+        return [r["path"] for r in new.orderBy(modified_second(), "path").collect()]
 
 
 def read_status_changes(spark: SparkSession, status_log: str) -> DataFrame:
     """The change history over every delivery recorded so far. Being a view over the
     per-delivery statuses, it stays right when a late delivery with an older mtime arrives."""
-    statuses = read_log(spark, status_log, "r", STATUS_SCHEMA)
-    return ops.changes_from_statuses(statuses)
+    return ops.changes_from_statuses(_stored_rows(spark, status_log, STATUS_SCHEMA))
 
 
 # Jobs over the feed_lines table ------------------------------------------------------------------

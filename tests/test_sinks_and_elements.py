@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apnlens.operators.elements import new_elements, upsert_elements
+from apnlens.plans import elements as plans
 from apnlens.sinks.committed import (current_version, logged_keys, read_current, read_log,
                                      replace_table, write_once)
 from apnlens.sinks.csv_export import write_bom_csv
@@ -107,6 +108,27 @@ def test_upsert_updates_known_and_inserts_new(spark):
     assert out[2]["name"] == "r2" and out[3]["ne_type"] is None
 
 
+def test_elements_that_arrive_during_an_insert_wait_for_the_next(spark, scratch, monkeypatch):
+    registry, incoming = os.path.join(scratch, "registry"), os.path.join(scratch, "incoming")
+
+    def arrive(*ids):
+        plans.add_elements(spark.createDataFrame([("n", f"e{i}", "c", "t", i, "f", "0") for i in ids], INC), incoming)
+
+    plans.add_elements(_registry(spark, [1, 2]), registry)
+    arrive(2, 3)
+    arrive(4)
+    first = os.listdir(registry)
+    monkeypatch.setattr(plans.elements, "new_elements", lambda *tables: (arrive(5), new_elements(*tables))[1])
+    grown = plans.register_new_elements(spark, registry, incoming)
+    assert sorted(r["neid"] for r in grown.collect()) == [1, 2, 3, 4]
+    assert [r["neid"] for r in plans.read_incoming(spark, incoming).collect()] == [5]
+    assert set(first) < set(os.listdir(registry))       # the older rows weren't written again
+    monkeypatch.undo()
+    assert plans.register_new_elements(spark, registry, incoming).count() == 5
+    assert plans.read_incoming(spark, incoming).isEmpty()
+    assert plans.register_new_elements(spark, registry, incoming).count() == 5
+
+
 def test_batch_sink_belongs_to_one_checkpoint(spark, scratch):
     from apnlens.streaming.triggers import BatchSink
     log = os.path.join(scratch, "sink")
