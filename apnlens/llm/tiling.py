@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import heapq
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 #: Characters of scripts that put no spaces between words; each counts as a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003134f"
 WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
-BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 LEAKS = T.ArrayType(T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("coverage", T.DoubleType()),
@@ -25,45 +26,61 @@ LEAKS = T.ArrayType(T.StructType([
         T.StructField("words", T.IntegerType())])))]))
 
 
-def running_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
-    """Karp-Rabin hashes of every run of ``width`` numbers."""
-    hashes = np.zeros(max(0, len(numbers) - width + 1), np.uint64)
-    for i in range(width):
-        hashes = hashes * BASE + numbers[i:i + len(hashes)].astype(np.uint64)
-    return hashes
-
-
-def greedy_tiles(doc_at: np.ndarray, item_at: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
-    """The tiles that cover an item with passages of a document: (document word, item word, words).
-
-    ``doc_at`` and ``item_at`` are the positions of equal runs of ``shortest`` words. Runs that
-    follow one another are joined into the longest matches. Then, again and again, the longest
-    match whose words are all free is marked in both texts; matches that are partly taken go on
-    with what is left of them, if that has ``shortest`` words. Ties go to the earlier item word.
+def run_hashes(numbers: np.ndarray, widths: list[int]) -> list[np.ndarray]:
+    """Karp-Rabin hashes of every run of each of the ``widths``, all from one running sum."""
+    factors = np.array([[BASE], [INVERSE]], np.uint64).repeat(len(numbers) + 1, axis=1)
+    factors[:, 0] = 1
+    powers, back = np.cumprod(factors, axis=1, dtype=np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(numbers.astype(np.uint64) * powers[:-1])))
+    return [(sums[width:] - sums[:len(sums) - width]) * back[:len(sums) - width] if width <= len(numbers)
+            else np.zeros(0, np.uint64) for width in widths]
+
+
+def equal_runs(text: np.ndarray, item: np.ndarray, text_free: np.ndarray, item_free: np.ndarray,
+               width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``width`` free words begin that the text and the item share (by their hashes)."""
+    (of_text,), (of_item,) = run_hashes(text, [width]), run_hashes(item, [width])
+    taken = (np.concatenate(([0], np.cumsum(~free))) for free in (text_free, item_free))
+    text_at, item_at = (np.flatnonzero(before[width:] == before[:-width]) for before in taken)
+    item_at = item_at[np.argsort(of_item[item_at], kind="stable")]
+    low, high = (np.searchsorted(of_item[item_at], of_text[text_at], side) for side in ("left", "right"))
+    times = high - low
+    seed = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+    return np.repeat(text_at, times), item_at[seed]
+
+
+def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
+    """The tiles that cover an item with passages of a text: (text word, item word, words).
+
+    Again and again, the longest match whose words are all free is marked in both; ties go to the
+    earlier item word, then to the earlier text word. Matches are looked for from long runs to short
+    ones of ``shortest`` words, each time half as long, among the words that are still free. So a
+    repetitive text, where short runs match nearly everywhere, is covered before those are tried.
     """
-    order = np.lexsort((item_at, doc_at - item_at))
-    doc_at, item_at = doc_at[order], item_at[order]
-    opens = np.flatnonzero(np.concatenate(([True], (np.diff(item_at) != 1) | (np.diff(doc_at) != 1))))
-    lengths = np.diff(np.append(opens, len(item_at))) + shortest - 1
-    matches = list(zip((-lengths).tolist(), item_at[opens].tolist(), doc_at[opens].tolist()))
-    heapq.heapify(matches)
-    first = int(doc_at.min())
-    doc_taken = np.zeros(int(doc_at.max()) + shortest - first, bool)
-    item_taken = np.zeros(int(item_at.max()) + shortest, bool)
+    text_free, item_free = np.ones(len(text), bool), np.ones(len(item), bool)
+    width = min(len(text), len(item))
     tiles = []
-    while matches:
-        length, i, d = heapq.heappop(matches)
-        length = -length
-        own, other = item_taken[i:i + length], doc_taken[d - first:d - first + length]
-        taken = own | other
-        if not taken.any():
-            own[:] = other[:] = True
-            tiles.append((d, i, length))
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate(([True], taken, [True]))))
-        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            if end - start >= shortest:
-                heapq.heappush(matches, (start - end, i + start, d + start))
+    while width >= shortest:
+        text_at, item_at = equal_runs(text, item, text_free, item_free, width)
+        order = np.lexsort((item_at, text_at - item_at))
+        text_at, item_at = text_at[order], item_at[order]
+        while len(item_at):
+            opens = np.flatnonzero((np.diff(item_at, prepend=-2) != 1) | (np.diff(text_at, prepend=-2) != 1))
+            runs = np.diff(np.append(opens, len(item_at)))
+            longest = opens[runs == runs.max()]
+            best = longest[np.lexsort((text_at[longest], item_at[longest]))[0]]
+            t, i, length = int(text_at[best]), int(item_at[best]), int(runs.max()) + width - 1
+            differ = np.flatnonzero(text[t:t + length] != item[i:i + length])
+            if len(differ):  # different runs with one hash
+                kept = (text_at - item_at != t - i) | (item_at > i + differ[0]) | (item_at + width <= i + differ[0])
+            else:
+                tiles.append((t, i, length))
+                text_free[t:t + length] = item_free[i:i + length] = False
+                kept = ((text_at >= t + length) | (text_at + width <= t)) & ((item_at >= i + length) | (item_at + width <= i))
+            text_at, item_at = text_at[kept], item_at[kept]
+        if width == shortest or not item_free.any():
+            break
+        width = max(shortest, width // 2)
     return tiles
 
 
@@ -79,7 +96,6 @@ class Items:
     ids: list[int]
     hashes: np.ndarray
     item: np.ndarray
-    at: np.ndarray
     shortest: int
     shorter: list[Items]
 
@@ -93,12 +109,11 @@ class Items:
         vocabulary: dict[str, int] = {}
         words = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall(text.lower())], np.int64)
                  for _, text in texts]
-        hashes = [running_hashes(own, shortest) for own in words]
+        hashes = [run_hashes(own, [shortest])[0] for own in words]
         flat = np.concatenate([np.zeros(0, np.uint64), *hashes])
         item = np.repeat(np.arange(len(words)), list(map(len, hashes))) if words else np.zeros(0, np.int64)
-        at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(own)) for own in hashes)])
         order = np.argsort(flat, kind="stable")
-        return cls(vocabulary, words, [i for i, _ in texts], flat[order], item[order], at[order], shortest, shorter)
+        return cls(vocabulary, words, [i for i, _ in texts], flat[order], item[order], shortest, shorter)
 
     def leaks(self, text: str, coverage: float) -> list[dict]:
         """The items of which tiles cover at least the share ``coverage``."""
@@ -108,39 +123,33 @@ class Items:
         if not len(self.hashes):
             return []
         words = np.fromiter(map(self.vocabulary.get, WORD.findall(text.lower()), repeat(0)), np.int64)
-        at = np.flatnonzero(np.convolve(words == 0, np.ones(self.shortest, np.int64), "valid") == 0) \
-            if len(words) >= self.shortest else words[:0]
-        if not len(at):
-            return []
-        hashes = sum_of_runs(words, at, self.shortest)
-        low = np.searchsorted(self.hashes, hashes, "left")
-        times = np.searchsorted(self.hashes, hashes, "right") - low
-        doc_at = np.repeat(at, times)
-        if not len(doc_at):
-            return []
-        seed = np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(doc_at))
-        item, item_at = self.item[seed], self.at[seed]
+        hashes, = run_hashes(words, [self.shortest])
+        low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        at = np.flatnonzero(high > low)
         found = []
-        for i in np.unique(item).tolist():
-            own, pairs = self.words[i], item == i
-            d, p = doc_at[pairs], item_at[pairs]
-            same = np.all([words[d + k] == own[p + k] for k in range(self.shortest)], axis=0)
-            if not same.any():
-                continue
-            tiles = greedy_tiles(d[same], p[same], self.shortest)
-            share = sum(length for *_, length in tiles) / len(own)
-            if share >= coverage:
+        for i, own in self._seeds(hashes[at], at, low[at], high[at]):
+            # Only the text from the first to the last run that the item may share can hold it.
+            first, last = int(own[0]), int(own[-1]) + self.shortest
+            item = self.words[i]
+            if len(own) * self.shortest < coverage * len(item):
+                continue  # too few runs to cover enough of it
+            tiles = greedy_tiles(words[first:last], item, self.shortest)
+            share = sum(length for *_, length in tiles) / len(item)
+            if tiles and share >= coverage:
                 found.append({"item_id": self.ids[i], "coverage": share, "tiles": [
-                    {"doc_word": a, "item_word": b, "words": n} for a, b, n in sorted(tiles)]})
+                    {"doc_word": first + a, "item_word": b, "words": n} for a, b, n in sorted(tiles)]})
         return found
 
-
-def sum_of_runs(words: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-    """``running_hashes`` of the runs that begin at ``at`` only."""
-    hashes = np.zeros(len(at), np.uint64)
-    for i in range(width):
-        hashes = hashes * BASE + words[at + i].astype(np.uint64)
-    return hashes
+    def _seeds(self, hashes: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item that may share runs with a text, and where those begin in the text."""
+        different, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+        times = high[first] - low[first]
+        entry = np.repeat(low[first] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item, run = self.item[entry], np.repeat(np.arange(len(different)), times)
+        for i in np.unique(item).tolist():
+            shared = np.zeros(len(different), bool)
+            shared[run[item == i]] = True
+            yield i, at[shared[number]]
 
 
 def leaked_items(text: Column, items: Items, coverage: float) -> Column:

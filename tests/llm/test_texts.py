@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import time
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -15,7 +17,7 @@ from apnlens.llm.licence_texts import BSD_DISCLAIMER, TEXTS
 from apnlens.llm.licences import TEMPLATES, Templates, word_pairs
 from apnlens.llm.piece_bpe import Pieces
 from apnlens.llm.simhash import bucket_links, sorted_links, text_fingerprint
-from apnlens.llm.tiling import Items
+from apnlens.llm.tiling import Items, greedy_tiles
 from apnlens.llm.token_counts import ForwardTrie
 from apnlens.llm.token_files import ByteTokenizer, pack, unpack
 from apnlens.llm.words import WordTable, slices
@@ -144,6 +146,43 @@ def test_bucket_links_connect_what_all_pairs_connect():
 ITEM = "one two three four five six seven eight nine ten. eleven twelve thirteen fourteen fifteen sixteen"
 
 
+def plain_tiles(text: list[int], item: list[int], shortest: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling by trying every pair of places again for each tile."""
+    text, item, tiles = list(text), list(item), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for t in range(len(text)):
+                n = 0
+                while i + n < len(item) and t + n < len(text) and item[i + n] == text[t + n]:
+                    n += 1
+                best = min(best, (-n, i, t))
+        length, i, t = -best[0], *best[1:]
+        if length < shortest:
+            return tiles
+        tiles.append((t, i, length))
+        text[t:t + length], item[i:i + length] = [-1] * length, [-2] * length
+
+
+def test_tiles_equal_plain_tiling():
+    picked = random.Random(3)
+    for _ in range(200):
+        text, item = ([picked.randint(1, picked.choice([1, 2, 5])) for _ in range(picked.randint(1, 18))] for _ in range(2))
+        shortest = picked.randint(1, 5)
+        assert greedy_tiles(np.array(text), np.array(item), shortest) == plain_tiles(text, item, shortest)
+
+
+def test_repetitive_texts_are_tiled_quickly():
+    items = Items.of([(1, "0 " * 200), (2, "0 1 " * 90)], 5)
+    start = time.process_time()
+    tracemalloc.start()
+    assert [(leak["item_id"], leak["coverage"]) for leak in items.leaks("0 " * 500_000, 0.8)] == [(1, 1.0)]
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+    assert [leak["item_id"] for leak in items.leaks("0 1 " * 250_000, 0.8)] == [2]
+    assert time.process_time() - start < 10
+
+
 def test_tiling_finds_moved_sentences():
     items = Items.of([(3, ITEM), (4, "too short"), (5, "")], 5)
     first, second = ITEM.split(". ")
