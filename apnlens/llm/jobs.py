@@ -113,15 +113,19 @@ def token_files_job(spark: SparkSession, tables: str, tokenizers: str | None = N
 
 def piece_round_trip_job(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, with checksums of the ids and of the decoded text."""
-    return piece_round_trip(read_table(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
+    return piece_round_trip(read_table(spark, tables, "documents"),
+                            tokenizer_file("piece_bpe_32k.model", tokenizers)).drop("ids")
 
 
 def piece_round_trip(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of each row of ``docs``."""
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` of each row of ``docs``.
+
+    ``ids`` are little-endian unsigned 32-bit integers, as ``decode_pieces`` takes them.
+    """
     return docs.select("doc_id", encode_pieces(F.col("text"), model).alias("ids")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         ids_digest(F.col("ids"), model).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"), "ids")
 
 
 def vector_codes_job(spark: SparkSession, tables: str) -> DataFrame:
