@@ -2,6 +2,9 @@
 
 ``STAGES`` lists the steps. Each takes the session, the documents that the step before kept and the
 folder of tables, and returns a DataFrame; all but the last return documents with their columns.
+
+Null and empty texts are documents like others: the classifier scores them, and they count as copies
+of each other. Of repeated rows one stays. Empty tables give an empty corpus.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token counts of the kept documents, with checksums of their ids and decoded texts."""
+    """The token ids of the kept documents, with their count and checksums of ids and decoded texts."""
     return piece_round_trip(docs, tokenizer_file("piece_bpe_32k.model", None))
 
 
