@@ -21,7 +21,7 @@ from apnlens.llm.sharding import balanced_shards
 from apnlens.llm.simhash import near_copy_groups
 from apnlens.llm.storage import written
 from apnlens.llm.tiling import benchmark_leaks
-from apnlens.llm.token_counts import token_count
+from apnlens.llm.token_counts import piece_scores, token_count
 from apnlens.llm.token_files import read_token_files, write_token_files
 from apnlens.llm.url_filter import judge_pages
 from apnlens.llm.vantage import nearest_neighbours
@@ -80,9 +80,9 @@ def document_quality_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def token_counts_job(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
-    """The number of unigram tokens of every document."""
-    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
-    return read_table(spark, tables, "documents").select("doc_id", token_count(F.col("text"), model).alias("n_tokens"))
+    """The number of unigram tokens of every document, by probabilities learnt from all documents."""
+    model, docs = tokenizer_file("piece_bpe_32k.model", tokenizers), read_table(spark, tables, "documents")
+    return docs.select("doc_id", token_count(F.col("text"), model, piece_scores(docs, model)).alias("n_tokens"))
 
 
 def near_copies_job(spark: SparkSession, tables: str) -> DataFrame:

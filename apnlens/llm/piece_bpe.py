@@ -164,8 +164,7 @@ class Pieces:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, word by word: no piece runs from one word into the next."""
-        return [ids for run in slices(texts)
-                for ids in self.words.joined(split_at_spaces(run, f"^ |  | $|^$|{SPACE}", _split))]
+        return [ids for run in slices(texts) for ids in self.words.joined(words_of(run))]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, without the space that encoding puts first."""
@@ -178,6 +177,12 @@ class Pieces:
         return hashlib.sha256(padded[padded > 0][:-1]).hexdigest()
 
 
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, which together hold every character of it: each stands for itself with
+    a space put before it."""
+    return split_at_spaces(texts, f"^ |  | $|^$|{SPACE}", _split)
+
+
 def _split(text: str) -> list[str]:
     """A text cut at its spaces; further spaces are put before the word that follows them."""
     if not text:

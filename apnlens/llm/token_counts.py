@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apnlens.llm.piece_bpe import SPACE, pieces, words_of
 from apnlens.llm.words import WordTable, slices
 
-SPACE = "▁"
-
 #: More than any character's code, to number a state and a character together.
 CHARACTERS = 0x110000
 
+#: Longer words, in characters, are cut up first, since each further level of the trie has its cost.
+LONG = 200
+
 
 class ForwardTrie:
     """Counts the pieces of words in a trie, whose nodes hold the best score of their prefix.
@@ -29,7 +30,7 @@ class ForwardTrie:
 
     def __init__(self, scores: dict[str, float], unknown: float):
         self._unknown = unknown
-        steps, ends = {}, [-np.inf]
+        steps, ends, inside = {}, [-np.inf], set()
         for piece, score in scores.items():
             state = 0
             for character in piece:
@@ -37,6 +38,9 @@ class ForwardTrie:
                 if state == len(ends):
                     ends.append(-np.inf)
             ends[state] = score
+            inside.update(ord(a) * CHARACTERS + ord(b) for a, b in zip(piece, piece[1:]))
+        self._inside = np.array(sorted(inside), np.int64)
+        self._next, self._ends = steps, ends
         self._steps = np.array(sorted(steps), np.int64)
         self._states = np.array([steps[step] for step in sorted(steps)], np.int64)
         self._scores = np.array(ends)
@@ -44,6 +48,49 @@ class ForwardTrie:
     def tokens(self, words: list[str]) -> list[int]:
         """The tokens of each word.
 
+        Long words are cut wherever no piece has the two characters side by side. That changes no
+        result, and the parts share the trie with the other words.
+        """
+        long = [i for i, word in enumerate(words) if len(word) > LONG]
+        if not long:
+            return self._shared(words)
+        parts = {i: self._apart(words[i]) for i in long}
+        different = list({part for cut in parts.values() for part in cut})
+        short = [part for part in different if len(part) <= LONG]
+        known = dict(zip(short, self._shared(short)))
+        known.update((part, self._alone(part)) for part in different if len(part) > LONG)
+        counts = self._shared(["" if i in parts else word for i, word in enumerate(words)])
+        for i, cut in parts.items():
+            counts[i] = sum(map(known.__getitem__, cut))
+        return counts
+
+    def _apart(self, word: str) -> list[str]:
+        """A word cut where no piece can run across."""
+        codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        cuts = np.flatnonzero(~np.isin(codes[:-1] * CHARACTERS + codes[1:], self._inside)) + 1
+        return [word[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)])]
+
+    def _alone(self, word: str) -> int:
+        """The tokens of one word, scored character by character."""
+        best, fewest, begun = 0.0, 0, []
+        for character in word:
+            code, spelt = ord(character), len(character.encode("utf-8", "surrogatepass"))
+            begun.append((0, best, fewest))
+            best, fewest = best + spelt * self._unknown, fewest + spelt
+            going = []
+            for state, score, tokens in begun:
+                state = self._next.get(state * CHARACTERS + code)
+                if state is not None:
+                    going.append((state, score, tokens))
+                    total = score + self._ends[state]
+                    if total > best or (total == best and tokens + 1 < fewest):
+                        best, fewest = total, tokens + 1
+            begun = going
+        return fewest
+
+    def _shared(self, words: list[str]) -> list[int]:
+        """The tokens of each word.
+
         Sorted words put those with a common prefix side by side, so the trie is built and scored
         level by level, one node for each different prefix. Every node keeps the pieces that are
         begun but not finished there, with the score and tokens before them.
@@ -101,35 +148,54 @@ class ForwardTrie:
 
 
 @lru_cache(maxsize=2)
-def word_counts(model: bytes) -> WordTable:
-    """Token counts of words, kept in each Python worker.
+def word_counts(model: bytes, scores: bytes) -> WordTable:
+    """Token counts of words, kept in each Python worker; see ``token_count``."""
+    ids, scores = pieces(model).ids, np.frombuffer(scores)
+    trie = ForwardTrie({piece: float(scores[i]) for piece, i in ids.items()}, float(scores.min()) - 10)
+    return WordTable(lambda words: trie.tokens([(SPACE + word).replace(" ", SPACE) for word in words]))
 
-    The pieces are those of a SentencePiece model. Their probabilities follow their place in the
-    vocabulary, the n-th having a share in proportion to 1/n, since such models list pieces by
-    frequency and state no probabilities.
-    """
-    import sentencepiece
-
-    vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())
-              if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
-    whole = math.log(sum(1 / n for n in range(1, len(pieces) + 1)))
-    scores = {piece: -math.log(n) - whole for n, piece in enumerate(pieces, 1)}
-    trie = ForwardTrie(scores, min(scores.values()) - 10)
-    return WordTable(lambda words: trie.tokens([SPACE + word if word else "" for word in words]))
 
+def piece_scores(docs: DataFrame, model: bytes, text: str = "text") -> np.ndarray:
+    """The logarithmic probability of each piece of a SentencePiece model, in the order of its ids.
 
-def token_count(text: Column, model: bytes) -> Column:
+    Byte-pair models state no probabilities, so they are learnt from all texts of ``docs``: a piece's
+    share of the pieces that the texts are encoded to, where each piece counts once more than it
+    occurs. Each task adds up its own counts, and only one row for each piece reaches the Spark driver.
+    Without texts all pieces are equally likely.
+    """
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = pieces(model)
+        total = np.zeros(len(own.surfaces), np.int64)
+        for batch in batches:
+            for run in slices(batch.column(0)):
+                ids, numbers = own.words.of(words_of(run).flatten())
+                times = np.repeat(np.bincount(numbers, minlength=len(ids)), [len(x) // 4 for x in ids])
+                np.add.at(total, np.frombuffer(b"".join(ids), "<u4"), times)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["piece", "times"])
+
+    found = docs.select(F.col(text).cast("string")).mapInArrow(counts, "piece long, times long") \
+        .groupBy("piece").agg(F.sum("times").alias("times")).collect()
+    times = np.ones(len(pieces(model).surfaces))
+    for row in found:
+        times[row["piece"]] += row["times"]
+    return np.log(times / times.sum())
+
+
+def token_count(text: Column, model: bytes, scores: np.ndarray) -> Column:
     """How many pieces the most likely cut of each text has; 0 for null and empty texts.
 
-    Words are what white space separates, each with a space mark put before it; white space
-    itself isn't counted.
+    ``scores`` comes from ``piece_scores``. White space counts like other characters: a run of spaces
+    is cut into the pieces that the model has for such runs, and a line break without a piece of its
+    own counts as one byte.
     """
+    learnt = scores.astype(float).tobytes()
+
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        table, totals = word_counts(model), [np.zeros(0, np.int64)]
+        table, totals = word_counts(model, learnt), [np.zeros(0, np.int64)]
         for run in slices(texts):
-            words = pc.utf8_split_whitespace(run)
+            words = words_of(run)
             results, numbers = table.of(words.flatten())
             before = np.concatenate(([0], np.cumsum(np.array(results, np.int64)[numbers])))
             totals.append(np.diff(before[words.offsets.to_numpy()]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from urllib.parse import urljoin
@@ -17,7 +18,7 @@ from apnlens.llm.quality import quality_score
 from apnlens.llm.sharding import balanced_shards, write_shards
 from apnlens.llm.simhash import first_of_each_group, near_copy_groups
 from apnlens.llm.tiling import benchmark_leaks, without_leaks
-from apnlens.llm.token_counts import token_count
+from apnlens.llm.token_counts import piece_scores, token_count
 from apnlens.llm.token_files import read_token_files, write_token_files
 from apnlens.llm.url_filter import judge_pages, page_links
 from apnlens.llm.vantage import nearest_neighbours
@@ -141,13 +142,28 @@ def test_benchmark_leaks(spark, docs, empty):
 
 def test_columns_of_texts(docs, empty):
     model = tokenizer_file("piece_bpe_32k.model", None)
-    row = docs.withColumn("n", token_count(F.col("text"), model)).withColumn("found", licence(F.col("text")))
+    row = docs.withColumn("n", token_count(F.col("text"), model, piece_scores(docs, model))).withColumn("found", licence(F.col("text")))
     counts = {r["doc_id"]: r["n"] for r in row.collect()}
     assert counts[3] == counts[4] == 0 and counts[1] >= 6 and counts[5] >= 40000
     assert piece_round_trip(docs, model).count() == len(ROWS)
     assert piece_round_trip(empty, model).isEmpty()
 
 
+def test_white_space_and_long_words_are_counted(spark, empty):
+    model = tokenizer_file("piece_bpe_32k.model", None)
+    # Made-up rows: plain words, indented code, one long word and one long run of a letter.
+    texts = ["if x", "if x:\n        y", "x" * 1_000_000, "q9" * 500_000, " " * 64, "", None, *["if x"] * 9]
+    docs = documents(spark, list(enumerate(texts)))
+    scores = piece_scores(docs, model)
+    assert abs(sum(math.exp(score) for score in scores) - 1) < 1e-9
+    counts = {r["doc_id"]: r["n"] for r in docs.select("doc_id", token_count(F.col("text"), model, scores).alias("n")).collect()}
+    # A colon, the line break's byte, seven spaces as one piece, and the last word.
+    assert counts[0] == 2 and counts[1] == counts[0] + 4
+    assert 60_000 <= counts[2] <= 1_000_001 and counts[3] >= 500_000
+    assert 4 <= counts[4] <= 8 and counts[5] == counts[6] == 0
+    assert len(set(piece_scores(empty, model))) == 1
+
+
 def test_quality_of_held_out_texts(spark):
     picked = random.Random(11)
     words = ["".join(picked.choices("aeinrst", k=picked.randint(2, 8))) for _ in range(400)]

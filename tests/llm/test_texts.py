@@ -90,6 +90,8 @@ def test_forward_scores_equal_all_cuts():
 
     words = ["a", "é", *mixed(["a", "b", "é"], 300, 9)]
     assert trie.tokens(words) == [brute(word) for word in words]
+    long = mixed(["a", "b", "é", "ab"], 20, 900)
+    assert trie.tokens([*long, "ab"]) == [*trie._shared(long), 1] == [*map(trie._alone, long), 1]
     assert trie.tokens([]) == [] and trie.tokens(["", "ab", "", "a" * 5000]) == [0, 1, 0, 5000]
 
 
