@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from apnlens.functions.time import utc_day
 from apnlens.operators import access, report_quality
+from apnlens.operators.lookups import lookup
 from apnlens.operators.request_matching import (
-    APN, collapsed, grant_usage, match_estimates, request_outcomes, search_keys,
+    APN, collapsed, entitled_request_rows, grant_usage, match_estimates, missing_grants, request_outcomes, search_keys,
 )
 from apnlens.session import run_dir
-from apnlens.sinks.csv_export import write_bom_csv
+from apnlens.sinks.csv_export import write_bom_csv, write_bom_headers
 from apnlens.sources.tables import read_table
 
 # Search used when a job is run without parameters: the operations user looking at the
@@ -171,3 +172,25 @@ def approx_request_match_counts_job(spark: SparkSession, tables_dir: str) -> Dat
 def grant_usage_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often and when requests last used each grant, so that unused ones can be withdrawn."""
     return grant_usage(*_tables(spark, tables_dir, "report_requests", "apn_reports", "entitlements"))
+
+
+def missing_grant_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes whose grant would have lifted denials, so that missing grants can be added."""
+    return missing_grants(*_tables(spark, tables_dir, "report_requests", "gate_reports", "entitlements"))
+
+
+def request_entitled_exports_job(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """One CSV folder per found request with the matching rows that its user may see; returns the rows.
+
+    Rows are range-partitioned on (request, row id), so a request's folder gets few files and a
+    request with very many rows is written by several tasks. The folder of a request without such
+    rows holds a header alone.
+    """
+    requests, reports, ent = _tables(spark, tables_dir, "report_requests", "apn_reports", "entitlements")
+    found = lookup(_outcomes(spark, tables_dir).where("status = 'found'").select("request_id"))
+    rows = entitled_request_rows(requests.join(found, "request_id", "left_semi"), reports, access.granted_codes(ent))
+    folder = dest or run_dir(spark, "request_entitled_exports")
+    spread = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange("request_id", "_row").drop("_row")
+    write_bom_csv(spread, folder, partition_by=("request_id",))
+    write_bom_headers(found.join(rows, "request_id", "left_anti"), reports.columns, folder)
+    return rows
