@@ -42,6 +42,12 @@ def parse_feed(lines: DataFrame) -> ParsedFeed:
     return ParsedFeed(landing_files(lines), headers, parsed_records(assemble_records(lines), headers))
 
 
+def record_counts(feed: ParsedFeed) -> tuple[int, int]:
+    """How many records survive, and how many are dropped for having more fields than their header."""
+    dropped = F.col("field_count") > F.col("header_count")
+    return tuple(feed.parsed.agg(F.count_if(~dropped), F.count_if(dropped)).first())
+
+
 def header_report(feed: ParsedFeed) -> DataFrame:
     """Per file: has_bom, column_count, missing_columns, extra_columns, record_count, loadable."""
     counts = feed.surviving.groupBy("path").agg(F.count(F.lit(1)).alias("record_count"))
