@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--label", default=DEFAULT_LABEL)
     refresh.add_argument("--interval", default="600 seconds")
     refresh.add_argument("--quarantine", help="also store each load's skipped records here")
+    refresh.add_argument("--audit", help="log every load that an arrival causes here")
     for loading in (load, refresh):
         loading.add_argument("--database", help="JDBC URL; --staging then names a table there")
     convert = sub.add_parser("convert")
@@ -101,7 +102,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         refresh.start_snapshot_refresh(spark, args.landing, staging, args.checkpoint,
                                        label=args.label, interval=args.interval,
-                                       quarantine_table=args.quarantine)
+                                       quarantine_table=args.quarantine, audit_log=args.audit)
         spark.streams.awaitAnyTermination()
         return 0
     landing = feed.Landing.from_folder(spark, args.landing)
