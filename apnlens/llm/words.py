@@ -24,7 +24,7 @@ class WordTable(dict):
     def of(self, words: pa.Array) -> tuple[list, np.ndarray]:
         """The results of the different words, and for each word the number of its result."""
         coded = words.dictionary_encode()
-        different = coded.dictionary.to_pylist()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         results = list(map(self.get, different))
         new = [word for word, known in zip(different, results) if known is None]
         if new:

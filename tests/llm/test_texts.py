@@ -6,6 +6,8 @@ import os
 import random
 import time
 import tracemalloc
+from collections.abc import Callable
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -66,6 +68,22 @@ def test_byte_tokens_equal_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_new_words_take_less_time_than_the_library_needs():
+    from tokenizers import Tokenizer
+
+    # Made-up words, nearly all different, so that no table of known words helps.
+    texts = pa.array([" ".join(mixed(["on", "the", "re", "and", "ing", "ble", "sh", "wh", "er", "ü"], 30000, 9))])
+
+    def seconds(encode: Callable[[], object]) -> float:
+        start = time.process_time()
+        encode()
+        return time.process_time() - start
+
+    library = Tokenizer.from_str(definition("byte_bpe_50k.json").decode())
+    ours = min(seconds(partial(ByteTokenizer(definition("byte_bpe_50k.json")).encode, texts)) for _ in range(3))
+    assert ours < min(seconds(lambda: library.encode(texts[0].as_py(), add_special_tokens=False).ids) for _ in range(3))
+
+
 @pytest.mark.parametrize("values", [[], [0], [255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1], list(range(1000))])
 def test_packed_ranks_come_back(values):
     control, data = pack(np.array(values, np.uint32))
