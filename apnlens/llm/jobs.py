@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from apnlens.llm.importance import draw_like
 from apnlens.llm.licences import licence
 from apnlens.llm.minhash import similar_text_groups
-from apnlens.llm.piece_bpe import decode_pieces, encode_pieces, ids_digest
+from apnlens.llm.piece_bpe import round_trip_pieces
 from apnlens.llm.quality import Votes, fit_quality, quality_score
 from apnlens.llm.sharding import balanced_shards
 from apnlens.llm.simhash import near_copy_groups
@@ -122,10 +122,9 @@ def piece_round_trip(docs: DataFrame, model: bytes) -> DataFrame:
 
     ``ids`` are little-endian unsigned 32-bit integers, as ``decode_pieces`` takes them.
     """
-    return docs.select("doc_id", encode_pieces(F.col("text"), model).alias("ids")).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        ids_digest(F.col("ids"), model).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"), "ids")
+    return docs.select("doc_id", round_trip_pieces(F.col("text"), model).alias("pieces")).select(
+        "doc_id", (F.octet_length("pieces.ids") / 4).cast("long").alias("n_tokens"), "pieces.ids_sha256",
+        F.sha2(F.col("pieces.decoded").cast("binary"), 256).alias("decoded_sha256"), "pieces.ids")
 
 
 def vector_codes_job(spark: SparkSession, tables: str) -> DataFrame:

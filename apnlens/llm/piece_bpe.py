@@ -43,9 +43,10 @@ class Pieces:
             raise ValueError("the model has pieces that run over the end of a word")
         self.bytes = {int(names[i][3:-1], 16): i for i in ids if vocabulary.is_byte(i)}
         values = {i: bytes([b]) for b, i in self.bytes.items()}
-        self.surfaces = [values.get(i, b"") if i in special else names[i].replace(SPACE, " ").encode() for i in ids]
-        self.surfaces[self.unknown] = " ⁇ ".encode()
-        self.digits = np.array([f"{i}," for i in ids], "S").view(np.uint8).reshape(len(names), -1)
+        surfaces = [values.get(i, b"") if i in special else names[i].replace(SPACE, " ").encode() for i in ids]
+        surfaces[self.unknown] = " ⁇ ".encode()
+        self.surfaces = pa.array(surfaces, pa.large_binary())
+        self.digits = pa.array([f"{i},".encode() for i in ids], pa.large_binary())
         self._pairs(vocabulary)
         self.words = WordTable(self.encode_words)
 
@@ -168,13 +169,16 @@ class Pieces:
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, without the space that encoding puts first."""
-        text = b"".join(map(self.surfaces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        return text.removeprefix(b" ").decode("utf-8", "each_byte")
+        return entries(self.surfaces, ids).removeprefix(b" ").decode("utf-8", "each_byte")
 
     def digest(self, ids: bytes) -> str:
         """SHA-256 of the decimal ids joined by commas."""
-        padded = self.digits[np.frombuffer(ids, "<u4")].ravel()
-        return hashlib.sha256(padded[padded > 0][:-1]).hexdigest()
+        return hashlib.sha256(entries(self.digits, ids)[:-1]).hexdigest()
+
+
+def entries(table: pa.LargeBinaryArray, ids: bytes) -> bytes:
+    """The entries of ids in a table, joined."""
+    return (table.take(pa.array(np.frombuffer(ids, "<u4"))).buffers()[2] or pa.py_buffer(b"")).to_pybytes()
 
 
 def words_of(texts: pa.Array) -> pa.ListArray:
@@ -223,9 +227,17 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     return decode(ids)
 
 
-def ids_digest(ids: Column, model: bytes) -> Column:
-    """SHA-256 of the decimal ids joined by commas, in lower-case hex."""
-    @F.arrow_udf("string")
-    def digest(batch: pa.Array) -> pa.Array:
-        return pa.array([pieces(model).digest(x or b"") for x in batch.to_pylist()], pa.string())
-    return digest(ids)
+def round_trip_pieces(text: Column, model: bytes) -> Column:
+    """``ids`` and ``decoded`` of each text, as ``encode_pieces`` and ``decode_pieces`` give them, and
+    ``ids_sha256``, the SHA-256 of the decimal ids joined by commas, in lower-case hex.
+
+    Each text is encoded once. Spark would encode it again for every function called on its ids.
+    """
+    @F.arrow_udf("struct<ids: binary, ids_sha256: string, decoded: string>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        own = pieces(model)
+        ids = own.encode(texts)
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.binary()), pa.array(map(own.digest, ids), pa.string()),
+             pa.array(map(own.decode, ids), pa.string())], ["ids", "ids_sha256", "decoded"])
+    return round_trip(text)

@@ -38,8 +38,15 @@ class WordTable(dict):
     def joined(self, words: pa.ListArray) -> list[bytes]:
         """For each list of words, their results joined."""
         results, numbers = self.of(words.flatten())
-        numbers, ends = numbers.tolist(), words.offsets.to_pylist()
-        return [b"".join(map(results.__getitem__, numbers[a:b])) for a, b in zip(ends, ends[1:])]
+        parts = pa.array(results, pa.large_binary()).take(pa.array(numbers))
+        ends = np.append(0, np.cumsum(pc.binary_length(parts)))[words.offsets.to_numpy()].tolist()
+        return cut(parts, ends)
+
+
+def cut(parts: pa.LargeBinaryArray, ends: list[int]) -> list[bytes]:
+    """The bytes of all parts, which lie one after another, cut at the given places."""
+    data = memoryview(parts.buffers()[2] or b"")
+    return [data[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
 def slices(texts: pa.Array, size: int = 8_000_000) -> Iterator[pa.Array]:

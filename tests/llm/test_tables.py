@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -149,6 +150,21 @@ def test_columns_of_texts(docs, empty):
     assert piece_round_trip(empty, model).isEmpty()
 
 
+def test_round_trip_encodes_each_text_once(docs):
+    from sentencepiece import SentencePieceProcessor
+
+    model = tokenizer_file("piece_bpe_32k.model", None)
+    library = SentencePieceProcessor(model_proto=model)
+    found = piece_round_trip(docs, model)
+    assert found._jdf.queryExecution().executedPlan().toString().count("(text#") == 1
+    texts = {key: text or "" for key, text in ROWS if key is not None}
+    for r in found.where("doc_id IS NOT NULL").collect():
+        ids = library.encode(texts[r["doc_id"]])
+        assert np.frombuffer(r["ids"], "<u4").tolist() == ids and r["n_tokens"] == len(ids)
+        assert r["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r["decoded_sha256"] == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
 def test_white_space_and_long_words_are_counted(spark, empty):
     model = tokenizer_file("piece_bpe_32k.model", None)
     # Made-up rows: plain words, indented code, one long word and one long run of a letter.
