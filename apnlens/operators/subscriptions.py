Move each phone's reports twice, not six times, for phone_kit_periods

Symptom: phone_kit_periods wrote and read 243 MB of shuffle for 0.06 GB of reports, and scanned the reports twice.
Evidence: The reports were shuffled by phone, day and kit, again to number a phone's days, again to join the numbers back, and again by kit; four of the six shuffles moved nearly every row.
Fix: Gather each phone day's kits in one pass, join successive days with the same single kit to stretches, and work out the periods from the stretches. Only days with several kits are joined back. Windows over a phone still hold one short row for each day, so a phone number with very many kits is no burden. A day's kits are held as one array for each phone.
Effect: at 1 GB of input CPU 538 -> 424 s, shuffle 2.56 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.31 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 285 MB; at 6 GB of input CPU 2120 -> 1590 s, shuffle 16.27 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.84 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 486 -> 458 s, shuffle 2.57 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.31 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 369 -> 285 MB.

@@ -62,13 +62,22 @@ def kit_periods(reports: DataFrame) -> DataFrame:
     """``msisdn_nsk, kit_number_v, first_day, last_day, reported_days``: unbroken runs of a phone's
     reported days on which it used the same SIM kit.
 
-    Days without any report don't end a run. Windows hold at most one row for each day.
+    Days without any report don't end a run. A phone's days are first cut into stretches: successive
+    days with the same single kit are one, a day with several kits is one of its own. A kit's run
+    is made of stretches that follow each other. Windows over a phone hold one short row for each day,
+    however many kits it has.
     """
-    used = reports.where(F.col("kit_number_v").isNotNull()).select(PHONE, "usage_day", "kit_number_v").distinct()
-    days = used.select(PHONE, "usage_day").distinct().withColumn(
-        "day_no", F.row_number().over(Window.partitionBy(PHONE).orderBy("usage_day")))
-    by_kit = Window.partitionBy(PHONE, "kit_number_v").orderBy("usage_day")
-    return (used.join(days, [PHONE, "usage_day"]).withColumn("run", F.col("day_no") - F.row_number().over(by_kit))
-            .groupBy(PHONE, "kit_number_v", "run")
-            .agg(F.min("usage_day").alias("first_day"), F.max("usage_day").alias("last_day"), F.count("*").alias("reported_days"))
+    kit, day = "kit_number_v", "usage_day"
+    kits = reports.where(F.col(PHONE).isNotNull() & F.col(day).isNotNull() & F.col(kit).isNotNull()) \
+        .groupBy(PHONE, day).agg(F.collect_set(kit).alias("kits"))
+    by_day = Window.partitionBy(PHONE).orderBy(day)
+    stretches = kits.select(PHONE, day, F.when(F.size("kits") == 1, F.col("kits")[0]).alias("only_kit")) \
+        .withColumn("goes_on", F.coalesce(F.col("only_kit") == F.lag("only_kit").over(by_day), F.lit(False))) \
+        .withColumn("stretch", F.count_if(~F.col("goes_on")).over(by_day)).groupBy(PHONE, "stretch", "only_kit") \
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count("*").alias("days"))
+    several = kits.where(F.size("kits") > 1).select(PHONE, F.col(day).alias("first_day"), F.explode("kits").alias(kit))
+    by_kit = Window.partitionBy(PHONE, kit).orderBy("stretch")
+    return (stretches.join(several, [PHONE, "first_day"], "left").withColumn(kit, F.coalesce("only_kit", kit))
+            .withColumn("run", F.col("stretch") - F.row_number().over(by_kit)).groupBy(PHONE, kit, "run")
+            .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.sum("days").alias("reported_days"))
             .drop("run"))

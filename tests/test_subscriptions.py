@@ -2,14 +2,18 @@
 
 import glob
 import os
+import random
 import re
 from collections import defaultdict
+from datetime import date, timedelta
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from apnlens.functions.feed_schema import BOM
+from apnlens.operators.subscriptions import kit_periods
 from apnlens.plans import archive, reports, subscriptions
 from apnlens.sources.tables import read_table
 from tests.compare import multiset
@@ -68,6 +72,51 @@ def test_owner_attribution(spark, tables_dir):
     assert multiset(subscriptions.report_owner_attribution_job(spark, tables_dir).collect()) == multiset(expected)
 
 
+def kit_periods_of(rows):
+    """For each phone and kit, the unbroken runs of the phone's reported days with that kit."""
+    used = defaultdict(lambda: defaultdict(set))
+    for phone, day, kit in rows:
+        if None not in (phone, day, kit):
+            used[phone][day].add(kit)
+    periods = []
+    for phone, kits_on in used.items():
+        for kit in set().union(*kits_on.values()):
+            for has_kit, run in groupby(sorted(kits_on), key=lambda day: kit in kits_on[day]):
+                if has_kit:
+                    days = list(run)
+                    periods.append((phone, kit, days[0], days[-1], len(days)))
+    return sorted(periods)
+
+
+def shuffled_rows(plan):
+    """The rows that each shuffle of a finished plan has written."""
+    name, children = plan.nodeName(), plan.children()
+    inner = [plan.executedPlan()] if name == "AdaptiveSparkPlan" else [plan.plan()] if name.endswith("QueryStage") else []
+    steps = [] if name == "ReusedExchange" else inner + [children.apply(i) for i in range(children.size())]
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+    return own + [rows for step in steps for rows in shuffled_rows(step)]
+
+
+def test_kit_periods(spark):
+    picked = random.Random(4)
+    days = [None, *(date(2026, 1, 1) + timedelta(i) for i in range(0, 60, 2))]
+    rows = [(picked.choice([1, 2, 3, None]), picked.choice(days), picked.choice(["K"] * 6 + ["k", "K ", "", None])) for _ in range(300)]
+    rows += [(9, day, f"kit {i}") for day in days[1:9] for i in range(0, 40, day.day % 3 + 1)] + rows[:50]
+    reports = spark.createDataFrame(rows, "msisdn_nsk bigint, usage_day date, kit_number_v string")
+    periods = kit_periods(reports)
+    assert sorted(map(tuple, periods.collect())) == kit_periods_of(rows)
+    assert kit_periods(reports.limit(0)).isEmpty()
+
+
+def test_kit_periods_move_every_report_only_twice(spark):
+    """Once to its phone and day, once, as one row for each day, to its phone; the rest are stretches."""
+    rows = [(phone, date(2026, 1, 1) + timedelta(i), "K") for phone in range(20) for i in range(100)]
+    periods = kit_periods(spark.createDataFrame(rows, "msisdn_nsk bigint, usage_day date, kit_number_v string"))
+    assert periods.count() == 20
+    periods.collect()
+    assert sum(n >= len(rows) for n in shuffled_rows(periods._jdf.queryExecution().executedPlan())) == 2
+
+
 def type_of(values):
     if not values:
         return "string"
