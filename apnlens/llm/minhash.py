@@ -166,26 +166,31 @@ def similar_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text"
     none). Repeated rows stay; other columns are not looked at.
 
     Texts with equal sets are merged first. Different sets meet in buckets of equal band minima;
-    their signatures' bit counts leave out most pairs, and whole sets decide about the others.
+    their signatures' bit counts leave out most pairs, and whole sets decide about the others. Only
+    sets that share a bucket are needed whole: one document of each is looked up again by a hash of its
+    key and text. Should two documents have the same hash, a set more than needed is read.
     """
-    marked = written(docs.select(F.col(key).alias("key"), signature(F.col(text), shingle).alias("own"))
-                     .select("key", "own.*"), "signatures")
+    row = F.xxhash64(key, text).alias("row")
+    marked = written(docs.select(F.col(key).alias("key"), row, signature(F.col(text), shingle).alias("own"))
+                     .select("key", "row", "own.*"), "signatures")
     classes = written(marked.where("size > 0").groupBy("class").agg(
-        F.min("key").alias("least"), F.first("size").alias("size"), F.first("marks").alias("marks"),
-        F.first("bands").alias("bands")), "shingle_sets")
+        F.min("key").alias("least"), F.min("row").alias("row"), F.first("size").alias("size"),
+        F.first("marks").alias("marks"), F.first("bands").alias("bands")), "shingle_sets")
     members = classes.select("class", F.explode("bands").alias("bucket")).repartition("bucket")
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    # Counting classes, not rows, reads the same columns as the join below, so both use one shuffle.
+    crowded = members.groupBy("bucket").agg(F.count("class").alias("members")).where("members > 1")
     shared = written(members.join(crowded, "bucket"), "shared_buckets")
     popular = shared.groupBy("class").agg(F.sum("members").alias("popularity"))
-    sets = written(docs.select(shingle_set(F.col(text), shingle).alias("own")).select("own.*")
-                   .join(popular.select("class"), "class", "left_semi").dropDuplicates(["class"]), "candidate_sets")
-    shared = shared.select("bucket", "class").join(popular, "class")
+    candidates = written(classes.drop("least").join(popular, "class"), "candidates")
+    texts = docs.select(row, F.col(text).alias("text")).join(candidates.select("row"), "row", "left_semi").distinct()
+    sets = written(texts.select(shingle_set(F.col("text"), shingle).alias("own")).select("own.*"), "candidate_sets")
+    shared = shared.select("bucket", "class").join(candidates.select("class", "popularity"), "class")
 
-    links = star_links(shared, classes, sets, percent)
+    links = star_links(shared, candidates, sets, percent)
     joined = links[0]
     for more in links[1:]:
         joined = joined.unionByName(more)
-    strays = stray_links(shared, classes, sets, connected_components(joined, "a", "b"), percent)
+    strays = stray_links(shared, candidates, sets, connected_components(joined, "a", "b"), percent)
     groups = connected_components(joined.unionByName(strays), "a", "b").withColumnRenamed("node", "class")
     named = classes.select("class", "least").join(groups, "class", "left") \
         .withColumn("component", F.coalesce("component", "class"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from apnlens.llm import minhash
 from apnlens.llm.minhash import shingle_hashes, similar_text_groups
 
 SCHEMA = "doc_id long, text string, class string, size int, bucket long"
@@ -61,6 +62,27 @@ def test_groups_equal_all_pairs(spark):
         assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, wanted))
 
 
+def test_repeated_rows_and_keys(spark):
+    """Made-up copies, some of them as whole rows again, under no key, or under another text's key."""
+    rows = made_up_copies(random.Random(6))[:150]
+    rows += rows[:40] * 3 + [(None, text) for _, text in rows[20:60]] + [(rows[0][0], text) for _, text in rows[60:80]]
+    found = similar_text_groups(table(spark, rows), shingle=2).collect()
+    wanted = [(key, len(shingles(text, 2)), group) for (key, text), group in zip(rows, groups(rows, 2, 80))]
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, wanted))
+
+
+def test_whole_sets_are_made_after_unique_texts_are_left_out(spark, monkeypatch):
+    plans, written = {}, minhash.written
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return written(df, name)
+    monkeypatch.setattr(minhash, "written", noted)
+    similar_text_groups(table(spark, [(1, "a b c"), (2, "a b c d")]), shingle=2)
+    plan = plans["candidate_sets"]      # the last step comes first
+    assert plan.index("ArrowEvalPython") < plan.index("Join LeftSemi")
+
+
 def test_empty_table(spark):
     assert similar_text_groups(table(spark, [])).isEmpty()
     assert similar_text_groups(table(spark, [(1, None)])).collect()[0]["component_id"] == 1
